@@ -21,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A ciphertext is one or more whole 16-byte blocks written as hex, either case.
-HEX_BLOCKS = r"^([0-9A-Fa-f]{32})+$"
+HEX_BLOCKS = r"^([0-9A-Fa-f]{32})+\z"
 
 REDACTION_CONF = "spark.sql.redaction.string.regex"
 

@@ -17,13 +17,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DATETIME_FMT = "yyyy-MM-dd HH:mm:ss"
-DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 COMPACT_FMT = "yyyyMMddHHmmss"
-COMPACT_RE = r"^[0-9]{14}$"
+COMPACT_RE = r"^[0-9]{14}\z"
 DAY_FMT = "yyyyMMdd"
-DAY_RE = r"^[0-9]{8}$"
+DAY_RE = r"^[0-9]{8}\z"
 DATE_FMT = "yyyy-MM-dd"
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -66,12 +66,12 @@ def as_datetime(value: str | _dt.datetime | _dt.date) -> _dt.datetime:
     if isinstance(value, _dt.date):
         return _dt.datetime(value.year, value.month, value.day)
     for fmt, shape in (
-        ("%Y-%m-%d %H:%M:%S", DATETIME_RE),
-        ("%Y-%m-%d", DATE_RE),
-        ("%Y%m%d%H%M%S", COMPACT_RE),
-        ("%Y%m%d", DAY_RE),
+        ("%Y-%m-%d %H:%M:%S", "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"),
+        ("%Y-%m-%d", "[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+        ("%Y%m%d%H%M%S", "[0-9]{14}"),
+        ("%Y%m%d", "[0-9]{8}"),
     ):
-        if isinstance(value, str) and re.match(shape, value):
+        if isinstance(value, str) and re.fullmatch(shape, value):
             return _dt.datetime.strptime(value, fmt)
     raise ValueError(f"not a time: {value!r}")
 

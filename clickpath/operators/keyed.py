@@ -26,8 +26,8 @@ SCORE_COLUMNS = ["row_key", "dimension_id", "ts_second", "user_id", "attr_val"]
 def activity_candidates(events: DataFrame) -> DataFrame:
     """Events with ``qualifies``: a plain decimal user id, a decimal event id and a real time."""
     ts = strict_timestamp(F.col("event_time"))
-    user_ok = F.col("outer_user_id").rlike("^[1-9][0-9]{0,9}$")
-    qualifies = F.coalesce(user_ok & F.col("event_id").rlike("^[0-9]+$") & ts.isNotNull(), F.lit(False))
+    user_ok = F.col("outer_user_id").rlike(r"^[1-9][0-9]{0,9}\z")
+    qualifies = F.coalesce(user_ok & F.col("event_id").rlike(r"^[0-9]+\z") & ts.isNotNull(), F.lit(False))
     return events.select(
         "src_file",
         "line_no",
@@ -187,7 +187,7 @@ def score_rows(scores: DataFrame) -> DataFrame:
 
 def score_qualifies():
     return F.coalesce(
-        F.col("attr_val_id").rlike("^[0-9]{1,5}$")
+        F.col("attr_val_id").rlike(r"^[0-9]{1,5}\z")
         & K.fits(F.col("dimension_id"), K.SMALL_WIDTH)
         & K.fits(F.col("user_id"), K.USER_WIDTH)
         & F.col("ts").isNotNull(),

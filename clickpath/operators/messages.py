@@ -70,7 +70,7 @@ def words(messages: DataFrame) -> DataFrame:
     Null values and values made only of spaces give no words; ``''`` gives one
     empty word, and leading or doubled spaces give empty words.
     """
-    kept = messages.where(F.col("value").isNotNull() & ~F.col("value").rlike("^ +$"))
+    kept = messages.where(F.col("value").isNotNull() & ~F.col("value").rlike(r"^ +\z"))
     return kept.select(F.explode(F.split(F.rtrim("value"), " ", -1)).alias("word"))
 
 

@@ -127,3 +127,146 @@ def device_user_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_event_names_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     prepare(spark)
     return ev.top_event_names(table(spark, data_dir, "event_lines"), k)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): what
+# each job above returns, stated directly, for the tests to compare against.
+
+EVENT_FIELDS_SQL = """
+split AS (SELECT src_file, line_no, line, string_split(line, chr(9)) AS f FROM event_lines),
+ev AS (
+  SELECT src_file, line_no, line, f[2] AS device_id, f[3] AS outer_user_id, f[5] AS event_name,
+         f[6] AS event_id, f[8] AS event_time, f[9] AS event_day
+  FROM split WHERE len(f) >= 9
+)"""
+
+STRICT_EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END"
+)
+
+INGEST_EVENT_LINES_SQL = f"""
+WITH {EVENT_FIELDS_SQL}
+SELECT src_file, line_no, len(f) >= 9 AS valid, len(f)::INTEGER AS n_fields,
+       CASE WHEN len(f) >= 9 THEN f[2] END AS device_id,
+       CASE WHEN len(f) >= 9 THEN f[3] END AS outer_user_id,
+       CASE WHEN len(f) >= 9 THEN f[5] END AS event_name,
+       CASE WHEN len(f) >= 9 THEN f[6] END AS event_id,
+       CASE WHEN len(f) >= 9 THEN f[8] END AS event_time,
+       CASE WHEN len(f) >= 9 THEN f[9] END AS event_day
+FROM split
+"""
+
+INGEST_EVENT_ATTRS_SQL = """
+WITH s AS (SELECT src_file, line_no, string_split(line, chr(9)) AS f FROM event_attr_lines)
+SELECT src_file, line_no, len(f) >= 3 AS valid, CASE WHEN len(f) >= 3 THEN f[3] END AS outer_user_id,
+       f AS fields
+FROM s
+"""
+
+EVENTS_OF_USERS_SQL = f"""
+WITH {EVENT_FIELDS_SQL}
+SELECT src_file, line_no, device_id, outer_user_id, event_name, event_id, event_time, event_day
+FROM ev WHERE outer_user_id IN ('4200017', '10000001', '7')
+"""
+
+EVENT_ATTRS_OF_USERS_SQL = """
+WITH s AS (SELECT src_file, line_no, string_split(line, chr(9)) AS f FROM event_attr_lines)
+SELECT src_file, line_no, f[3] AS outer_user_id, f AS fields
+FROM s WHERE len(f) >= 3 AND f[3] IN ('4200017', '10000001', '7')
+"""
+
+JOIN_EVENT_ATTRS_SQL = """
+WITH el AS (SELECT DISTINCT line FROM event_lines WHERE len(string_split(line, chr(9))) >= 9),
+e AS (SELECT f[2] AS device_id, f[3] AS outer_user_id, f[5] AS event_name, f[6] AS event_id,
+             f[8] AS event_time, f[9] AS event_day
+      FROM (SELECT string_split(line, chr(9)) AS f FROM el)),
+al AS (SELECT DISTINCT line FROM event_attr_lines WHERE len(string_split(line, chr(9))) >= 4),
+a AS (SELECT f[1] AS event_id, f[2] AS attr_name, f[3] AS outer_user_id, f[4] AS attr_value
+      FROM (SELECT string_split(line, chr(9)) AS f FROM al))
+SELECT e.device_id, e.outer_user_id, e.event_name, e.event_id, e.event_time, e.event_day,
+       a.attr_name, a.attr_value
+FROM e LEFT JOIN a ON a.event_id = e.event_id AND a.outer_user_id = e.outer_user_id
+"""
+
+DEDUPE_EVENT_LINES_SQL = f"""
+WITH {EVENT_FIELDS_SQL}
+SELECT any_value(device_id) AS device_id, any_value(outer_user_id) AS outer_user_id,
+       any_value(event_name) AS event_name, any_value(event_id) AS event_id,
+       any_value(event_time) AS event_time, any_value(event_day) AS event_day,
+       count(*) AS n_copies, min(src_file) AS first_src_file
+FROM ev GROUP BY line
+"""
+
+EVENT_REJECT_SUMMARY_SQL = """
+SELECT src_file, count(*) AS n_lines,
+       count(*) FILTER (WHERE len(string_split(line, chr(9))) < 9) AS n_rejected,
+       count(*) FILTER (WHERE line = '') AS n_blank
+FROM event_lines GROUP BY src_file
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH {EVENT_FIELDS_SQL},
+d AS (
+  SELECT src_file, line_no, event_id, event_day,
+         nullif(regexp_extract(src_file, 'dt=([0-9]{{8}})', 1), '') AS delivery_day,
+         CASE WHEN regexp_full_match(event_day, '[0-9]{{8}}') THEN try_strptime(event_day, '%Y%m%d') END AS ed
+  FROM ev
+)
+SELECT src_file, line_no, event_id, event_day, delivery_day,
+       date_diff('day', ed::DATE, try_strptime(delivery_day, '%Y%m%d')::DATE)::INTEGER AS days_late
+FROM d
+WHERE ed IS NOT NULL AND date_diff('day', ed::DATE, try_strptime(delivery_day, '%Y%m%d')::DATE) >= 1
+"""
+
+EVENT_DAY_MISMATCH_SQL = f"""
+WITH {EVENT_FIELDS_SQL},
+t AS (SELECT *, {STRICT_EVENT_TIME_SQL} AS ts FROM ev)
+SELECT src_file, line_no, event_id, event_time, event_day,
+       CASE WHEN ts IS NULL THEN 'bad_time' ELSE 'day_mismatch' END AS reason
+FROM t WHERE ts IS NULL OR strftime(ts, '%Y%m%d') <> event_day
+"""
+
+DAILY_EVENT_COUNTS_SQL = """
+WITH el AS (SELECT DISTINCT line FROM event_lines WHERE len(string_split(line, chr(9))) >= 9),
+e AS (SELECT f[3] AS outer_user_id, f[5] AS event_name, f[9] AS event_day
+      FROM (SELECT string_split(line, chr(9)) AS f FROM el))
+SELECT event_day, event_name, count(*) AS n_events, count(DISTINCT outer_user_id) AS n_users
+FROM e GROUP BY event_day, event_name
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH {EVENT_FIELDS_SQL}
+SELECT event_day, count(DISTINCT outer_user_id) AS n_users, count(DISTINCT device_id) AS n_devices
+FROM ev GROUP BY event_day
+"""
+
+TOP_USERS_BY_EVENTS_SQL = f"""
+WITH {EVENT_FIELDS_SQL},
+c AS (SELECT outer_user_id, count(*) AS n_lines FROM ev GROUP BY outer_user_id),
+r AS (SELECT row_number() OVER (ORDER BY n_lines DESC, outer_user_id ASC)::INTEGER AS rank,
+             outer_user_id, n_lines, n_lines / sum(n_lines) OVER () AS share FROM c)
+SELECT rank, outer_user_id, n_lines, share::DOUBLE AS share FROM r WHERE rank <= 100
+"""
+
+FIRST_SEEN_USERS_SQL = f"""
+WITH {EVENT_FIELDS_SQL}
+SELECT outer_user_id, min({STRICT_EVENT_TIME_SQL}) AS first_time, count(*) AS n_lines
+FROM ev GROUP BY outer_user_id
+"""
+
+DEVICE_USER_LINKS_SQL = f"""
+WITH {EVENT_FIELDS_SQL}
+SELECT device_id, count(DISTINCT outer_user_id) AS n_users,
+       list_sort(list(DISTINCT outer_user_id)) AS user_ids
+FROM ev GROUP BY device_id HAVING count(DISTINCT outer_user_id) >= 2
+"""
+
+TOP_EVENT_NAMES_PER_DAY_SQL = """
+WITH el AS (SELECT DISTINCT line FROM event_lines WHERE len(string_split(line, chr(9))) >= 9),
+e AS (SELECT f[5] AS event_name, f[9] AS event_day FROM (SELECT string_split(line, chr(9)) AS f FROM el)),
+c AS (SELECT event_day, event_name, count(*) AS n_events FROM e GROUP BY event_day, event_name),
+r AS (SELECT event_day, row_number() OVER (PARTITION BY event_day ORDER BY n_events DESC, event_name ASC)::INTEGER
+             AS rank, event_name, n_events FROM c)
+SELECT event_day, rank, event_name, n_events FROM r WHERE rank <= 3
+"""

@@ -118,3 +118,14 @@ def merge_identity_files(spark: SparkSession, data_dir: str, key: str = TRACKER_
     lines = table(spark, data_dir, "property_lines")
     merge_identities(spark, lines, store, key)
     return merge_identities(spark, lines, store, key)
+
+
+# Reference SQL (DuckDB): the property parse, which needs no decryption.
+INGEST_PROPERTY_LINES_SQL = """
+WITH s AS (SELECT src_file, line_no, string_split(line, chr(9)) AS f FROM property_lines)
+SELECT src_file, line_no, len(f) >= 6 AS valid,
+       CASE WHEN len(f) >= 6 THEN f[2] END AS outer_user_id,
+       CASE WHEN len(f) >= 6 THEN f[4] END AS prop_name,
+       CASE WHEN len(f) >= 6 THEN f[6] END AS prop_value
+FROM s
+"""

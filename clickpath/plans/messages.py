@@ -100,3 +100,22 @@ def stream_export_events(spark: SparkSession, data_dir: str, key: str = TRACKER_
     sm.run_to_end(stream_enrich(lines, ids, f"{work}/checkpoint", f"{work}/out", AVAILABLE_NOW))
     return read_enriched(spark, f"{work}/out")
 
+
+
+# Reference SQL (DuckDB) for the jobs whose result needs no JSON parsing.
+
+MESSAGES_FROM_OFFSETS_SQL = """
+SELECT * FROM messages WHERE topic IN ('collect_batch', 'collect_event') AND "offset" >= 20
+"""
+
+ARCHIVE_MESSAGES_SQL = "SELECT * FROM messages"
+
+DEDUPE_MESSAGES_SQL = "SELECT DISTINCT * FROM messages"
+
+RUNNING_WORD_COUNTS_SQL = """
+WITH v AS (SELECT value FROM messages
+           WHERE topic = 'ops_chatter' AND value IS NOT NULL AND NOT regexp_full_match(value, ' +'))
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(rtrim(value, ' '), ' ')) AS word FROM v)
+GROUP BY word
+"""

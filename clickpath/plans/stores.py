@@ -190,3 +190,138 @@ def make_labels(
     records = au.records_in_range(auth_records(spark, data_dir), lo, hi)
     rules = label_rules(spark, data_dir).where(F.col("def_id") == def_id)
     return lb.label_records(records, rules, column)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ACTIVITY_ROWS_SQL = """
+split AS (SELECT src_file, line_no, string_split(line, chr(9)) AS f FROM event_lines),
+ev AS (SELECT src_file, line_no, f[2] AS device_id, f[3] AS outer_user_id, f[5] AS event_name,
+              f[6] AS event_id, f[8] AS event_time FROM split WHERE len(f) >= 9),
+act AS (
+  SELECT src_file, line_no, device_id, outer_user_id, event_name, event_id,
+         try_strptime(event_time, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM ev
+  WHERE regexp_full_match(outer_user_id, '[1-9][0-9]{0,9}')
+    AND regexp_full_match(event_id, '[0-9]+')
+    AND regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+),
+keyed AS (
+  SELECT 'U' || lpad(outer_user_id, 10, '0') || 'U' || 'D' || strftime(ts, '%Y%m%d%H%M%S') || 'D'
+         || 'E' || event_id || 'E' AS row_key, *
+  FROM act
+),
+store AS (
+  SELECT row_key, outer_user_id, event_id, device_id, event_name, ts AS event_time
+  FROM keyed QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY src_file, line_no) = 1
+)"""
+
+WRITE_ACTIVITY_KEYS_SQL = f"WITH {ACTIVITY_ROWS_SQL}\nSELECT * FROM store"
+
+ACTIVITY_BY_USER_RANGE_SQL = (
+    f"WITH {ACTIVITY_ROWS_SQL}\nSELECT * FROM store WHERE outer_user_id::BIGINT BETWEEN 10000000 AND 10000100"
+)
+
+ACTIVITY_BY_USER_TIME_SQL = f"""WITH {ACTIVITY_ROWS_SQL}
+SELECT * FROM store WHERE outer_user_id = '4200017'
+  AND event_time >= TIMESTAMP '2024-03-10 00:00:00' AND event_time < TIMESTAMP '2024-03-20 00:00:01'
+"""
+
+ACTIVITY_BY_USER_DAYS_SQL = f"""WITH {ACTIVITY_ROWS_SQL}
+SELECT * FROM store WHERE outer_user_id = '4200017'
+  AND event_time::DATE BETWEEN DATE '2024-03-10' AND DATE '2024-03-12'
+"""
+
+ACTIVITY_BY_DEVICE_SQL = f"""WITH {ACTIVITY_ROWS_SQL.replace(
+    "SELECT 'U' || lpad(outer_user_id, 10, '0') || 'U' || 'D' || strftime(ts, '%Y%m%d%H%M%S') || 'D'",
+    "SELECT 'V' || device_id || 'V'",
+)}
+SELECT * FROM store WHERE device_id = 'a1f03c77e9d24b10'
+"""
+
+SCORE_ROWS_SQL = """
+store AS (
+  SELECT DISTINCT
+    'I' || lpad(dimension_id::VARCHAR, 5, '0') || 'I' || 'D' || strftime(timezone('UTC', ts), '%Y%m%d%H%M%S') || 'D'
+      || 'U' || lpad(user_id::VARCHAR, 10, '0') || 'U' || 'A' || lpad(attr_val_id::INTEGER::VARCHAR, 5, '0') || 'A'
+      AS row_key,
+    dimension_id, date_trunc('second', timezone('UTC', ts)) AS ts_second, user_id,
+    attr_val_id::INTEGER AS attr_val
+  FROM score_details
+  WHERE regexp_full_match(attr_val_id, '[0-9]{1,5}') AND dimension_id BETWEEN 0 AND 99999
+    AND user_id BETWEEN 0 AND 9999999999 AND ts IS NOT NULL
+)"""
+
+WRITE_SCORE_KEYS_SQL = f"WITH {SCORE_ROWS_SQL}\nSELECT * FROM store"
+
+SCAN_SCORE_DETAILS_SQL = f"""WITH {SCORE_ROWS_SQL}
+SELECT row_key, attr_val FROM store
+WHERE dimension_id = 1 AND ts_second = TIMESTAMP '2024-03-08 00:00:00' AND user_id = 1999999999
+"""
+
+SCAN_KEY_RANGE_SQL = """
+SELECT * FROM auth_records WHERE row_key >= 'D20240310' AND row_key < 'D20240311!'
+"""
+
+AUTH_KEY_TIME_SQL = (
+    "CASE WHEN row_key LIKE 'D%' AND regexp_full_match(substr(row_key, 2, 14), '[0-9]{14}') "
+    "THEN try_strptime(substr(row_key, 2, 14), '%Y%m%d%H%M%S') END"
+)
+
+COUNT_AUTH_RECORDS_SQL = f"""
+SELECT count(*) AS n FROM auth_records
+WHERE {AUTH_KEY_TIME_SQL} BETWEEN TIMESTAMP '2024-03-10 00:00:00' AND TIMESTAMP '2024-03-20 00:00:00'
+"""
+
+AUTH_DAILY_COUNTS_SQL = f"""
+WITH t AS (SELECT *, ({AUTH_KEY_TIME_SQL})::DATE AS day FROM auth_records)
+SELECT day, count(*) AS n_records, count(DISTINCT user_id) AS n_users FROM t
+WHERE day IS NOT NULL GROUP BY day
+"""
+
+LATEST_AUTH_PER_USER_SQL = f"""
+WITH t AS (SELECT *, {AUTH_KEY_TIME_SQL} AS kt FROM auth_records)
+SELECT row_key, user_id, name, id_card, gender, birthday, province, city, auth_time,
+       count(*) OVER (PARTITION BY user_id) AS n_records
+FROM t
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY kt DESC NULLS LAST, row_key DESC) = 1
+"""
+
+VALIDATE_AUTH_RECORDS_SQL = f"""
+WITH t AS (
+  SELECT row_key,
+    CASE WHEN regexp_full_match(birthday, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN try_strptime(birthday, '%Y-%m-%d') END AS bd,
+    coalesce(gender IN ('男', '女'), false) AS gender_ok,
+    CASE WHEN regexp_full_match(auth_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime(auth_time, '%Y-%m-%d %H:%M:%S') END AS atime,
+    {AUTH_KEY_TIME_SQL} AS kt,
+    name
+  FROM auth_records
+),
+r AS (
+  SELECT row_key, list_sort(list_filter([
+      CASE WHEN bd IS NULL THEN 'bad_birthday' END,
+      CASE WHEN NOT gender_ok THEN 'bad_gender' END,
+      CASE WHEN atime IS NULL THEN 'bad_time' END,
+      CASE WHEN atime IS NOT NULL AND atime IS DISTINCT FROM kt THEN 'time_mismatch' END,
+      CASE WHEN name IS NULL OR name = '' THEN 'missing_name' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM t
+)
+SELECT row_key, reasons FROM r WHERE len(reasons) > 0
+"""
+
+LATEST_SCORE_PER_USER_DIMENSION_SQL = """
+WITH m AS (SELECT user_id, dimension_id, max(ts) AS latest_ts FROM score_details GROUP BY ALL)
+SELECT m.user_id, m.dimension_id, timezone('UTC', m.latest_ts) AS latest_ts,
+       list_sort(coalesce(list(DISTINCT s.attr_val_id) FILTER (WHERE s.attr_val_id IS NOT NULL), [])) AS attr_val_ids
+FROM m JOIN score_details s
+  ON s.user_id = m.user_id AND s.dimension_id = m.dimension_id AND s.ts = m.latest_ts
+GROUP BY m.user_id, m.dimension_id, m.latest_ts
+"""
+
+SCORE_VALUE_COUNTS_SQL = """
+SELECT dimension_id, attr_val_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users
+FROM score_details GROUP BY dimension_id, attr_val_id
+"""
