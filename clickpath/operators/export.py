@@ -9,10 +9,10 @@ give two rows), puts the result in one total order, cuts it into pages of
 
 Pages are exact (only the last one is short) without moving every row through
 one task.  :func:`number_rows` range-partitions the records on the sort key,
-sorts each partition, writes them once to the shared folder with their
-partition id and position inside the partition, and then adds the row counts
-of all earlier partitions, taken from a table with one row per partition.  The
-write also cuts the lineage, so a lost executor never re-runs the join.
+sorts each partition, writes them to the shared folder with their partition
+id and position inside the partition, and then adds the row counts of all
+earlier partitions, taken from a table with one row per partition.  The
+writes also cut the lineage, so a lost executor never re-runs the join.
 """
 
 from __future__ import annotations
@@ -82,14 +82,19 @@ def sort_columns(order: list[str]) -> list[Column]:
 def number_rows(spark: SparkSession, df: DataFrame, order: list[str], folder: str | None = None) -> DataFrame:
     """``df`` with ``pos``, its 0-based position in ``order``, computed without a global window.
 
-    Ties in ``order`` get consecutive positions in an unspecified order; rows
-    that tie on every column are identical, so the result does not depend on
-    it.  Returns a DataFrame read back from the shared folder.
+    ``df`` is first stored as is, so that the range partitioner's sampling pass
+    and the shuffle read these compact rows instead of re-running the upstream
+    plan (at scale: parsing raw export text and joining) twice.  Ties in
+    ``order`` get consecutive positions in an unspecified order; rows that tie
+    on every column are identical, so the result does not depend on it.
+    Returns a DataFrame read back from the shared folder.
     """
     folder = folder or new_folder(spark, "numbered")
+    df.write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
     keys = sort_columns(order)
     staged = (
-        df.repartitionByRange(*keys)
+        records.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .select(
             "*",
@@ -97,8 +102,8 @@ def number_rows(spark: SparkSession, df: DataFrame, order: list[str], folder: st
             F.monotonically_increasing_id().alias("_mid"),
         )
     )
-    staged.write.parquet(folder)
-    stored = spark.read.parquet(folder)
+    staged.write.parquet(f"{folder}/ranged")
+    stored = spark.read.parquet(f"{folder}/ranged")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOCAL_BITS)
     # One row per written partition: the bound on what is broadcast.
     counts = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -6,8 +6,9 @@ and every (user, business id) pair of a successful identity.  Each connected
 component is one person, named by its smallest tracker user id.
 
 Components are found by min-label propagation over edge tables, two
-half-steps per round (users to their devices and ids, and back), until no
-label changes.  Edges are de-duplicated first, so a user with a tenth of all
+half-steps per round (users to their devices and ids, and back) followed by
+pointer jumping (a user takes the label of its label), until no label
+changes.  Edges are de-duplicated first, so a user with a tenth of all
 events contributes only their distinct pairs.  Every round writes its labels
 to the shared folder, which cuts the lineage: a lost executor re-runs one
 round, not the whole loop.
@@ -50,11 +51,18 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
     while True:
         node_label = edges.join(labels, "user").groupBy("node").agg(F.min("label").alias("label"))
         offered = edges.join(node_label, "node").groupBy("user").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "user", "left").select(
+        spread = labels.join(offered, "user", "left").select(
             "user",
+            F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
         )
+        # Pointer jumping: a user adopts the label of its label, which is itself
+        # a user; chains of labels then halve every round.
+        target = spread.select(F.col("user").alias("_t"), F.col("label").alias("_tl"))
+        jumped = spread.join(target, F.col("label") == F.col("_t"), "left").select(
+            "user", "_old", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
+        )
+        updated = jumped.select("user", "label", (F.col("label") < F.col("_old")).alias("changed"))
         round_no += 1
         path = f"{folder}/labels-{round_no}"
         updated.write.parquet(path)
