@@ -37,9 +37,15 @@ def parse_envelope(value: Column | str = "value") -> Column:
     return F.from_json(col, ENVELOPE_SCHEMA, JSON_OPTIONS)
 
 
-def is_valid(parsed: Column) -> Column:
-    """True for a value that parsed as one JSON object; false otherwise, never null."""
-    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.lit(False))
+def is_valid(parsed: Column, value: Column | str = "value") -> Column:
+    """True for a value that parsed as one JSON object; false otherwise, never null.
+
+    The parser stops after the first complete object, so text after it
+    (``{"a":1} x``) is caught by requiring the value to end with the object.
+    """
+    raw = F.col(value) if isinstance(value, str) else value
+    ends_with_object = raw.rlike(r"\}\s*\z")
+    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & ends_with_object, F.lit(False))
 
 
 def business_type(parsed: Column) -> Column:

@@ -42,7 +42,7 @@ def validity_by_topic(messages: DataFrame) -> DataFrame:
 def explode_envelopes(messages: DataFrame) -> DataFrame:
     """One row per event carried in the ``data`` array of a valid envelope."""
     parsed = messages.select(
-        "topic", "partition", "offset", parse_envelope("value").alias("_m")
+        "topic", "partition", "offset", "value", parse_envelope("value").alias("_m")
     ).where(is_valid(F.col("_m")))
     items = parsed.select(
         "topic",

@@ -75,6 +75,24 @@ def activity_by_user_days(
     return kd.scan_by_user_day(store, user, lo, hi).select(*kd.ACTIVITY_COLUMNS)
 
 
+def activity_by_date(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-03-10 00:00:00",
+    end: str = "2024-03-10 23:59:59",
+) -> DataFrame:
+    """All activity whose time lies from ``start`` to ``end``, both seconds included.
+
+    Reads the date-layout store: whole ``day`` folders outside the range are
+    pruned, and inside them the key range skips row groups.
+    """
+    lo, hi = as_datetime(start), as_datetime(end)
+    if lo > hi:
+        raise ValueError("start is after end")
+    store = activity_store(spark, data_dir, "date")
+    return kd.scan_by_date(store, lo, hi, "event_time").select(*kd.ACTIVITY_COLUMNS)
+
+
 def score_store(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     path = folder(spark, "score_store")
@@ -233,6 +251,14 @@ SELECT * FROM store WHERE outer_user_id = '4200017'
   AND event_time::DATE BETWEEN DATE '2024-03-10' AND DATE '2024-03-12'
 """
 
+ACTIVITY_BY_DATE_SQL = f"""WITH {ACTIVITY_ROWS_SQL.replace(
+    "SELECT 'U' || lpad(outer_user_id, 10, '0') || 'U' || 'D' || strftime(ts, '%Y%m%d%H%M%S') || 'D'",
+    "SELECT 'D' || strftime(ts, '%Y%m%d%H%M%S') || 'D' || 'U' || lpad(outer_user_id, 10, '0') || 'U'",
+)}
+SELECT * FROM store
+WHERE event_time >= TIMESTAMP '2024-03-10 00:00:00' AND event_time < TIMESTAMP '2024-03-11 00:00:00'
+"""
+
 ACTIVITY_BY_DEVICE_SQL = f"""WITH {ACTIVITY_ROWS_SQL.replace(
     "SELECT 'U' || lpad(outer_user_id, 10, '0') || 'U' || 'D' || strftime(ts, '%Y%m%d%H%M%S') || 'D'",
     "SELECT 'V' || device_id || 'V'",

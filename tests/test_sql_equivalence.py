@@ -32,6 +32,7 @@ CASES = [
     (ps.activity_by_device, ps.ACTIVITY_BY_DEVICE_SQL),
     (ps.activity_by_user_time, ps.ACTIVITY_BY_USER_TIME_SQL),
     (ps.activity_by_user_days, ps.ACTIVITY_BY_USER_DAYS_SQL),
+    (ps.activity_by_date, ps.ACTIVITY_BY_DATE_SQL),
     (ps.write_score_keys, ps.WRITE_SCORE_KEYS_SQL),
     (ps.scan_score_details, ps.SCAN_SCORE_DETAILS_SQL),
     (ps.scan_key_range, ps.SCAN_KEY_RANGE_SQL),

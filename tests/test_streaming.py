@@ -80,14 +80,14 @@ def test_json_validity_cases(spark, scratch):
         '{"businessType":"a"}', "{'businessType':'aaa'}", '{businessType:"u"}', "{}", '{"businessType":null}',
         '{"businessType":5}', '{"businessType":{"x": 1}}', '{"businessType":"a","businessType":"b"}',
         '{"businessType":"a"', "not json", '[{"businessType":"a"}]', "[]", "12", "null", "", None,
-        '{"businessType":" Mixed Case "}',
+        '{"businessType":" Mixed Case "}', '{"businessType":"a"} x', ' {"businessType":"t"}\n',
     ]
     topic = Topic(f"{scratch}/topic")
     topic.append(values)
     out = f"{scratch}/out"
     sm.run_to_end(sm.count_message_types(_stream(spark, topic), f"{scratch}/cp", out, NOW))
     assert _counts(spark, out) == {
-        "a": 1, "aaa": 1, "u": 1, None: 2, "5": 1, '{"x":1}': 1, "b": 1, " Mixed Case ": 1,
+        "a": 1, "aaa": 1, "u": 1, None: 2, "5": 1, '{"x":1}': 1, "b": 1, " Mixed Case ": 1, "t": 1,
     }
 
 
