@@ -73,10 +73,20 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
 
 
 def stitch(spark: SparkSession, events: DataFrame, identities: DataFrame, folder: str | None = None) -> DataFrame:
-    """One row per non-empty tracker user: ``outer_user_id, group_id, group_size``."""
+    """One row per non-empty tracker user: ``outer_user_id, group_id, group_size``.
+
+    Users are those of valid events and of successful identities; a user
+    without edges is a group of one.
+    """
     edges = user_edges(events, identities)
-    users = edges.select("user").unionByName(
-        events.where(F.col("outer_user_id") != "").select(F.col("outer_user_id").alias("user"))
+    users = (
+        events.where(F.col("outer_user_id") != "")
+        .select(F.col("outer_user_id").alias("user"))
+        .unionByName(
+            identities.where(F.col("decrypt_ok") & (F.col("outer_user_id") != "")).select(
+                F.col("outer_user_id").alias("user")
+            )
+        )
     )
     groups = connected_users(spark, users, edges, folder)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))

@@ -111,9 +111,11 @@ def components(data_dir: str) -> dict[str, tuple[str, int]]:
                 union("u:" + u, "d:" + e["device_id"])
     for i in identity_lines(data_dir):
         u, b = i["outer_user_id"], i["biz_user_id"]
-        if i["decrypt_ok"] and u and b:
+        if i["decrypt_ok"] and u:
             users.add(u)
-            union("u:" + u, "b:" + b)
+            find("u:" + u)
+            if b:
+                union("u:" + u, "b:" + b)
     members = defaultdict(list)
     for u in users:
         members[find("u:" + u)].append(u)
