@@ -232,12 +232,6 @@ def events_per_user_quantiles(events: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def with_total(df: DataFrame, total: DataFrame, column: str) -> DataFrame:
-    """Attach a one-row total to every row (a broadcast join on a constant key)."""
-    one = total.select(F.lit(0).alias("_k"), F.col(column))
-    return df.withColumn("_k", F.lit(0)).join(F.broadcast(one), "_k").drop("_k")
-
-
 def top_users(events: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` users with the most lines, their count and their share of all lines.
 
@@ -245,17 +239,14 @@ def top_users(events: DataFrame, k: int = 100) -> DataFrame:
     rows per partition, never a global sort.
     """
     per_user = events.groupBy("outer_user_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    total = per_user.agg(F.sum("n_lines").alias("_total"))
+    total = per_user.select(F.sum("n_lines")).scalar()
     top = per_user.orderBy(F.desc("n_lines"), F.asc("outer_user_id")).limit(k)
     ranked = top.withColumn(
         "rank",
         F.row_number().over(Window.orderBy(F.desc("n_lines"), F.asc("outer_user_id"))).cast("int"),
     )
-    return with_total(ranked, total, "_total").select(
-        "rank",
-        "outer_user_id",
-        "n_lines",
-        (F.col("n_lines") / F.col("_total")).cast("double").alias("share"),
+    return ranked.select(
+        "rank", "outer_user_id", "n_lines", (F.col("n_lines") / total).cast("double").alias("share")
     )
 
 

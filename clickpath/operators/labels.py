@@ -76,16 +76,15 @@ def first_matches(rules: DataFrame) -> DataFrame:
 def label_records(records: DataFrame, rules: DataFrame, column: str = "gender") -> DataFrame:
     """One row per record and defined attribute: ``row_key, user_id, attr_id, attr_val_id``.
 
-    Every record is paired with every attribute id of the (fixed-size) rule
-    table through a broadcast array, then looks up its value with a broadcast
-    null-safe join; records without a match keep a null label.
+    The list of attribute ids (bounded by the fixed-size definition table) is
+    a scalar subquery, exploded beside each record; each (record, attribute)
+    then looks up its value with a broadcast null-safe join, and records
+    without a match keep a null label.
     """
-    attr_ids = rules.agg(F.sort_array(F.collect_set("attr_id")).alias("_ids")).withColumn("_k", F.lit(0))
+    attr_ids = rules.select(F.sort_array(F.collect_set("attr_id"))).scalar()
     winners = first_matches(rules)
-    paired = (
-        records.select("row_key", "user_id", F.col(column).alias("_value"), F.lit(0).alias("_k"))
-        .join(F.broadcast(attr_ids), "_k")
-        .select("row_key", "user_id", "_value", F.explode("_ids").alias("attr_id"))
+    paired = records.select(
+        "row_key", "user_id", F.col(column).alias("_value"), F.explode(attr_ids).alias("attr_id")
     )
     cond = (paired["attr_id"] == winners["attr_id"]) & paired["_value"].eqNullSafe(winners["val_name"])
     return paired.join(F.broadcast(winners), cond, "left").select(
