@@ -91,8 +91,11 @@ def number_rows(spark: SparkSession, df: DataFrame, order: list[str], folder: st
     """
     folder = folder or new_folder(spark, "numbered")
     df.write.parquet(f"{folder}/records")
-    records = spark.read.parquet(f"{folder}/records")
-    keys = sort_columns(order)
+    # A row id taken from the stored files is the same in the sampling pass and
+    # in the shuffle; as the last sort key it splits runs of identical copies,
+    # which would otherwise all fall into one range partition.
+    records = spark.read.parquet(f"{folder}/records").withColumn("_row", F.monotonically_increasing_id())
+    keys = [*sort_columns(order), F.col("_row")]
     staged = (
         records.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
@@ -112,7 +115,7 @@ def number_rows(spark: SparkSession, df: DataFrame, order: list[str], folder: st
     return (
         stored.join(F.broadcast(offsets), "_pid")
         .withColumn("pos", F.col("_offset") + local)
-        .drop("_pid", "_mid", "_offset")
+        .drop("_pid", "_mid", "_offset", "_row")
     )
 
 

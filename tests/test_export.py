@@ -102,3 +102,22 @@ def test_page_sizes(spark, scratch, n):
         v = json.loads(r.value)
         assert v["startDate"] == "" and v["pageNo"] == 1000 and v["businessType"] == "CollectEvent"
         assert all("bizUserId" not in e for e in v["data"])
+
+
+def test_identical_copies_spread_over_range_partitions(spark, scratch):
+    # Made-up records: one record repeated 3,000 times beside 1,000 distinct ones.
+    same = spark.range(3000).selectExpr("'d' as device_id", "'u' as outer_user_id", "'e' as event_name",
+                                        "'1' as event_id", "'2024-03-01 00:00:00' as event_time",
+                                        "'20240301' as event_day", "cast(null as string) as biz_user_id")
+    other = spark.range(1000).selectExpr("'d' as device_id", "'u' as outer_user_id", "'e' as event_name",
+                                         "cast(id + 2 as string) as event_id", "'2024-03-01 00:00:00' as event_time",
+                                         "'20240301' as event_day", "cast(null as string) as biz_user_id")
+    # Adaptive execution would merge these small partitions into one; keep them apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = ex.number_rows(spark, same.unionByName(other), ex.EXPORT_ORDER, f"{scratch}/n")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = spark.read.parquet(f"{scratch}/n/ranged").groupBy("_pid").count().collect()
+    assert len(sizes) > 2 and max(r["count"] for r in sizes) < 3000
+    assert sorted(r.pos for r in numbered.collect()) == list(range(4000))
