@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.text import field_when, tab_fields
 from clickpath.functions.times import DAY_FMT, DAY_RE, strict_date, strict_timestamp
+from clickpath.operators.shaping import computed_once
 
 MIN_EVENT_FIELDS = 9
 MIN_ATTR_FIELDS = 3
@@ -47,7 +48,7 @@ def parse_event_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     split = lines.select("src_file", "line_no", "line", fields.alias("_f"))
     valid = F.size("_f") >= MIN_EVENT_FIELDS
     extra = [F.col("line")] if keep_line else []
-    return split.select(
+    parsed = split.select(
         "src_file",
         "line_no",
         valid.alias("valid"),
@@ -55,6 +56,7 @@ def parse_event_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
         *_event_columns(F.col("_f"), valid),
         *extra,
     )
+    return computed_once(parsed, ["valid", "n_fields", *EVENT_COLUMNS])
 
 
 def valid_events(lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -103,13 +105,14 @@ def parse_attr_lines(lines: DataFrame) -> DataFrame:
     fields = tab_fields("line")
     split = lines.select("src_file", "line_no", fields.alias("fields"))
     valid = F.size("fields") >= MIN_ATTR_FIELDS
-    return split.select(
+    parsed = split.select(
         "src_file",
         "line_no",
         valid.alias("valid"),
         F.when(valid, F.get("fields", 2)).alias("outer_user_id"),
         "fields",
     )
+    return computed_once(parsed, ["valid", "outer_user_id", "fields"])
 
 
 def attribute_pairs(attr_lines: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.crypto import decrypt_failure_reason, decrypt_hex, encrypt_hex
 from clickpath.functions.text import field_when, tab_fields
+from clickpath.operators.shaping import computed_once
 
 MIN_PROPERTY_FIELDS = 6
 APP_USER_ID = "app_user_id"
@@ -29,7 +30,7 @@ def parse_property_lines(lines: DataFrame) -> DataFrame:
     split = lines.select("src_file", "line_no", tab_fields("line").alias("_f"))
     valid = F.size("_f") >= MIN_PROPERTY_FIELDS
     f = F.col("_f")
-    return split.select(
+    parsed = split.select(
         "src_file",
         "line_no",
         valid.alias("valid"),
@@ -37,6 +38,7 @@ def parse_property_lines(lines: DataFrame) -> DataFrame:
         field_when(valid, f, 3).alias("prop_name"),
         field_when(valid, f, 5).alias("prop_value"),
     )
+    return computed_once(parsed, ["valid", "outer_user_id", "prop_name", "prop_value"])
 
 
 def named_property(props: DataFrame, name: str = APP_USER_ID) -> DataFrame:
@@ -53,7 +55,7 @@ def identity_lines(property_lines: DataFrame, name: str = APP_USER_ID) -> DataFr
 def decrypt_identities(lines: DataFrame, key: str | bytes) -> DataFrame:
     """Add ``biz_user_id`` and ``decrypt_ok`` to rows that carry a ``cipher`` column."""
     biz = decrypt_hex(F.col("cipher"), key)
-    return lines.withColumn("biz_user_id", biz).withColumn(
+    return computed_once(lines.withColumn("biz_user_id", biz), ["biz_user_id"]).withColumn(
         "decrypt_ok", F.col("biz_user_id").isNotNull()
     )
 
@@ -78,8 +80,7 @@ def decrypt_failures(property_lines: DataFrame, key: str | bytes) -> DataFrame:
     """Qualifying lines whose ciphertext fails, with ``not_hex``, ``bad_padding`` or ``bad_utf8``."""
     reason = decrypt_failure_reason(F.col("cipher"), key)
     return (
-        identity_lines(property_lines)
-        .withColumn("reason", reason)
+        computed_once(identity_lines(property_lines).withColumn("reason", reason), ["reason"])
         .where(F.col("reason").isNotNull())
         .select("src_file", "line_no", "outer_user_id", "cipher", "reason")
     )

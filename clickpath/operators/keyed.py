@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions import rowkeys as K
 from clickpath.functions.times import COMPACT_FMT, COMPACT_RE, strict_timestamp, ts_literal
+from clickpath.operators.shaping import computed_once
 
 LAYOUTS = ("user_time", "device", "date")
 ACTIVITY_COLUMNS = ["row_key", "outer_user_id", "event_id", "device_id", "event_name", "event_time"]
@@ -28,7 +29,7 @@ def activity_candidates(events: DataFrame) -> DataFrame:
     ts = strict_timestamp(F.col("event_time"))
     user_ok = F.col("outer_user_id").rlike(r"^[1-9][0-9]{0,9}\z")
     qualifies = F.coalesce(user_ok & F.col("event_id").rlike(r"^[0-9]+\z") & ts.isNotNull(), F.lit(False))
-    return events.select(
+    candidates = events.select(
         "src_file",
         "line_no",
         "outer_user_id",
@@ -39,6 +40,7 @@ def activity_candidates(events: DataFrame) -> DataFrame:
         F.when(user_ok, F.col("outer_user_id").cast("bigint")).alias("user"),
         qualifies.alias("qualifies"),
     )
+    return computed_once(candidates, ["event_ts", "user", "qualifies"])
 
 
 def activity_key(layout: str):

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions.messages import business_type, event_items, is_valid, parse_envelope
+from clickpath.operators.shaping import computed_once
 
 
 def with_type(messages: DataFrame) -> DataFrame:
     """Add ``valid`` and ``business_type`` (null for invalid values)."""
     parsed = parse_envelope("value")
-    return messages.withColumn("_m", parsed).select(
+    typed = messages.withColumn("_m", parsed).select(
         "*",
         is_valid(F.col("_m")).alias("valid"),
         F.when(is_valid(F.col("_m")), business_type(F.col("_m"))).alias("business_type"),
     ).drop("_m")
+    return computed_once(typed, ["valid", "business_type"])
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
@@ -41,8 +43,8 @@ def validity_by_topic(messages: DataFrame) -> DataFrame:
 
 def explode_envelopes(messages: DataFrame) -> DataFrame:
     """One row per event carried in the ``data`` array of a valid envelope."""
-    parsed = messages.select(
-        "topic", "partition", "offset", "value", parse_envelope("value").alias("_m")
+    parsed = computed_once(
+        messages.select("topic", "partition", "offset", "value", parse_envelope("value").alias("_m")), ["_m"]
     ).where(is_valid(F.col("_m")))
     items = parsed.select(
         "topic",
