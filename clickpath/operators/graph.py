@@ -72,13 +72,29 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
         labels = stored.select("user", "label")
 
 
+def shared_edges(edges: DataFrame) -> DataFrame:
+    """Edges whose node belongs to at least two users.
+
+    A device or business id seen with one user only never links two users,
+    so it can be dropped before the iterative part; node degrees are one
+    map-side-combined aggregation.
+    """
+    degree = edges.groupBy("node").agg(F.count(F.lit(1)).alias("_users"))
+    shared = degree.where(F.col("_users") >= 2).select("node")
+    return edges.join(shared, "node", "left_semi")
+
+
 def stitch(spark: SparkSession, events: DataFrame, identities: DataFrame, folder: str | None = None) -> DataFrame:
     """One row per non-empty tracker user: ``outer_user_id, group_id, group_size``.
 
-    Users are those of valid events and of successful identities; a user
-    without edges is a group of one.
+    Users are those of valid events and of successful identities.  Only users
+    with an edge to a shared node take part in label propagation; every other
+    user is a group of one.
     """
-    edges = user_edges(events, identities)
+    folder = folder or new_folder(spark, "stitch")
+    edges_path = f"{folder}/shared_edges"
+    shared_edges(user_edges(events, identities)).write.parquet(edges_path)
+    edges = spark.read.parquet(edges_path)
     users = (
         events.where(F.col("outer_user_id") != "")
         .select(F.col("outer_user_id").alias("user"))
@@ -87,8 +103,12 @@ def stitch(spark: SparkSession, events: DataFrame, identities: DataFrame, folder
                 F.col("outer_user_id").alias("user")
             )
         )
+        .distinct()
+    )
+    linked = connected_users(spark, edges.select("user"), edges, f"{folder}/rounds")
+    groups = users.join(linked, "user", "left").select(
+        "user", F.coalesce(F.col("group_id"), F.col("user")).alias("group_id")
     )
-    groups = connected_users(spark, users, edges, folder)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select(
         F.col("user").alias("outer_user_id"), "group_id", "group_size"

@@ -79,7 +79,7 @@ def stitch_identities(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_
     """Users grouped into people through shared devices and business ids; stored and read back."""
     events = ev.valid_events(table(spark, data_dir, "event_lines"))
     work = folder(spark, "stitch")
-    groups = stitch(spark, events, identities(spark, data_dir, key), f"{work}/rounds")
+    groups = stitch(spark, events, identities(spark, data_dir, key), f"{work}/graph")
     groups.write.parquet(f"{work}/user_groups")
     return spark.read.parquet(f"{work}/user_groups")
 
