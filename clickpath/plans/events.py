@@ -8,7 +8,6 @@ DataFrame.  The ingest jobs also store what they parse in the shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpath.operators import events as ev
 from clickpath.plans.common import folder, prepare, table, with_bool_valid
