@@ -86,6 +86,19 @@ def decrypt_failures(property_lines: DataFrame, key: str | bytes) -> DataFrame:
     )
 
 
+def failure_summary(property_lines: DataFrame, key: str | bytes) -> DataFrame:
+    """Per property export file: ``app_user_id`` lines, those that decrypt, and failures by reason."""
+    reason = decrypt_failure_reason(F.col("cipher"), key)
+    lines = computed_once(identity_lines(property_lines).withColumn("reason", reason), ["reason"])
+    return lines.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_decrypted"),
+        F.count(F.when(F.col("reason") == "not_hex", 1)).alias("n_not_hex"),
+        F.count(F.when(F.col("reason") == "bad_padding", 1)).alias("n_bad_padding"),
+        F.count(F.when(F.col("reason") == "bad_utf8", 1)).alias("n_bad_utf8"),
+    )
+
+
 def pseudonymise(df: DataFrame, column: str, key: str | bytes, out: str = "cipher") -> DataFrame:
     """Add ``out``: the deterministic ciphertext of ``column`` (equal ids, equal ciphers)."""
     return df.withColumn(out, encrypt_hex(F.col(column), key))

@@ -46,6 +46,16 @@ def decrypt_failures(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_K
     return idn.decrypt_failures(table(spark, data_dir, "property_lines"), key)
 
 
+def decrypt_failure_summary(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY) -> DataFrame:
+    """Per property export file: identity lines, decrypted lines and failures by reason.
+
+    Tells a data team which delivered files carry broken or foreign-key
+    ciphertexts before their users go missing from the export.
+    """
+    prepare(spark, key)
+    return idn.failure_summary(table(spark, data_dir, "property_lines"), key)
+
+
 def pseudonymise_ids(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY) -> DataFrame:
     """Deterministic ciphertext of each distinct verified business user id."""
     prepare(spark, key)

@@ -54,10 +54,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw export text files as a line table; ``line_no`` is null.
 
-    The text reader splits on ``\\n`` only, so a trailing ``\\r`` stays part of
-    the line, as the export format requires.
+    Lines are split on ``\\n`` only, so a trailing ``\\r`` stays part of the
+    line, as the export format requires (Spark's default would also split on
+    ``\\r\\n``).
     """
-    return spark.read.format("text").load(path).select(
+    return spark.read.format("text").option("lineSep", "\n").load(path).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),

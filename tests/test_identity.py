@@ -117,3 +117,14 @@ def test_key_stays_out_of_plans(spark, sf001):
     plan = df._jdf.queryExecution().toString()
     assert "tb7Qm2xWc9Lp4Rz8" not in plan
     assert "tb7Qm2xWc9Lp4Rz8".encode().hex() not in plan.lower()
+
+
+def test_decrypt_failure_summary(spark, data_dir):
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    order = {"not_hex": 2, "bad_padding": 3, "bad_utf8": 4}
+    for i in brute.identity_lines(data_dir):
+        row = want[i["src_file"]]
+        row[0] += 1
+        row[order[i["reason"]] if i["reason"] else 1] += 1
+    got = {r.src_file: list(r)[1:] for r in pi.decrypt_failure_summary(spark, data_dir).collect()}
+    assert got == dict(want)
