@@ -128,7 +128,7 @@ def top_event_names_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> D
     return ev.top_event_names(table(spark, data_dir, "event_lines"), k)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names): what
+# Expected-result SQL (DuckDB, tables registered as views under their names): what
 # each job above returns, stated directly, for the tests to compare against.
 
 EVENT_FIELDS_SQL = """

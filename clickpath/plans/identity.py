@@ -130,7 +130,7 @@ def merge_identity_files(spark: SparkSession, data_dir: str, key: str = TRACKER_
     return merge_identities(spark, lines, store, key)
 
 
-# Reference SQL (DuckDB): the property parse, which needs no decryption.
+# Expected-result SQL (DuckDB): the property parse, which needs no decryption.
 INGEST_PROPERTY_LINES_SQL = """
 WITH s AS (SELECT src_file, line_no, string_split(line, chr(9)) AS f FROM property_lines)
 SELECT src_file, line_no, len(f) >= 6 AS valid,

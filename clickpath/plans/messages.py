@@ -102,7 +102,7 @@ def stream_export_events(spark: SparkSession, data_dir: str, key: str = TRACKER_
 
 
 
-# Reference SQL (DuckDB) for the jobs whose result needs no JSON parsing.
+# Expected-result SQL (DuckDB) for the jobs whose result needs no JSON parsing.
 
 MESSAGES_FROM_OFFSETS_SQL = """
 SELECT * FROM messages WHERE topic IN ('collect_batch', 'collect_event') AND "offset" >= 20

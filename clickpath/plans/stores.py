@@ -210,7 +210,7 @@ def make_labels(
     return lb.label_records(records, rules, column)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 ACTIVITY_ROWS_SQL = """
 split AS (SELECT src_file, line_no, string_split(line, chr(9)) AS f FROM event_lines),

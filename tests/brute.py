@@ -11,8 +11,9 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from tests.aes_reference import decrypt_status, encrypt_hex
+from tests.aes_plain import decrypt_status, encrypt_hex
 
+# The key under which the test tables store app_user_id values.
 KEY = b"tb7Qm2xWc9Lp4Rz8"
 
 

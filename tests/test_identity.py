@@ -9,7 +9,7 @@ import pytest
 from clickpath.functions.crypto import BadKeyError, check_key
 from clickpath.plans import identity as pi
 from tests import brute
-from tests.aes_reference import decrypt_status
+from tests.aes_plain import decrypt_status
 
 
 @pytest.fixture(params=["sf001", "odd"])

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the regular and the odd tables."""
+"""Each job against its expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
