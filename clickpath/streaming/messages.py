@@ -149,6 +149,22 @@ def dedupe_messages(stream: DataFrame, checkpoint: str, output: str, trigger: di
     return _trigger(writer, trigger).start()
 
 
+def console_preview(agg: DataFrame, checkpoint: str, rows: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of a running aggregate to the console each trigger.
+
+    Only for watching a job by eye: the console sink brings the shown rows to
+    the Spark driver, and never more than ``rows`` of them.
+    """
+    writer = (
+        agg.writeStream.outputMode("complete")
+        .format("console")
+        .option("numRows", rows)
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, trigger).start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and raise its failure, if any."""
     query.awaitTermination()

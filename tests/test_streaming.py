@@ -188,3 +188,10 @@ def test_topic_list_deduplicates(bad):
     from clickpath.sources.messages import topic_list
 
     assert topic_list(f"a,b,a,{bad}") == ["a", "b"] + ([bad] if bad else [])
+
+
+def test_console_preview_runs(spark, scratch, capfd):
+    topic = Topic(f"{scratch}/topic")
+    topic.append(['{"businessType":"a"}'] * 3)
+    agg = sm.running_type_counts(_stream(spark, topic))
+    sm.run_to_end(sm.console_preview(agg, f"{scratch}/cp", rows=5, trigger=NOW))
