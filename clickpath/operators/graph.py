@@ -22,27 +22,37 @@ from pyspark.sql import functions as F
 from clickpath.sources.workspace import new_folder
 
 
+def user_nodes(events: DataFrame, identities: DataFrame) -> DataFrame:
+    """Distinct ``(user, node)`` pairs; ``node`` is ``d:<device>``, ``b:<business id>`` or null.
+
+    Every non-empty tracker user of a valid event or a successful identity
+    appears, with a null node when the event's device or the decrypted id is
+    empty, so one table yields both the user list and the edges.
+    """
+    from_events = events.where(F.col("outer_user_id") != "").select(
+        F.col("outer_user_id").alias("user"),
+        F.when(F.col("device_id") != "", F.concat(F.lit("d:"), "device_id")).alias("node"),
+    )
+    from_ids = identities.where(F.col("decrypt_ok") & (F.col("outer_user_id") != "")).select(
+        F.col("outer_user_id").alias("user"),
+        F.when(F.col("biz_user_id") != "", F.concat(F.lit("b:"), "biz_user_id")).alias("node"),
+    )
+    return from_events.unionByName(from_ids).distinct()
+
+
 def user_edges(events: DataFrame, identities: DataFrame) -> DataFrame:
     """Distinct ``(user, node)`` edges; ``node`` is ``d:<device>`` or ``b:<business id>``."""
-    devices = events.where(
-        (F.col("outer_user_id") != "") & (F.col("device_id") != "")
-    ).select(F.col("outer_user_id").alias("user"), F.concat(F.lit("d:"), "device_id").alias("node"))
-    ids = identities.where(
-        F.col("decrypt_ok") & (F.col("outer_user_id") != "") & (F.col("biz_user_id") != "")
-    ).select(F.col("outer_user_id").alias("user"), F.concat(F.lit("b:"), "biz_user_id").alias("node"))
-    return devices.unionByName(ids).distinct()
+    return user_nodes(events, identities).where(F.col("node").isNotNull())
 
 
 def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``user, group_id``: the smallest user id of each user's connected component.
 
     ``users`` lists every user node (one column ``user``); users without edges
-    form components of their own.
+    form components of their own.  ``edges`` should be a stored table: every
+    round reads it again.
     """
     folder = folder or new_folder(spark, "components")
-    edges_path = f"{folder}/edges"
-    edges.write.parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
     labels = users.select("user").distinct().withColumn("label", F.col("user"))
     round_no = 0
     path = f"{folder}/labels-{round_no}"
@@ -89,22 +99,16 @@ def stitch(spark: SparkSession, events: DataFrame, identities: DataFrame, folder
 
     Users are those of valid events and of successful identities.  Only users
     with an edge to a shared node take part in label propagation; every other
-    user is a group of one.
+    user is a group of one.  The inputs are read once, into a stored table of
+    (user, node) pairs.
     """
     folder = folder or new_folder(spark, "stitch")
+    user_nodes(events, identities).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
     edges_path = f"{folder}/shared_edges"
-    shared_edges(user_edges(events, identities)).write.parquet(edges_path)
+    shared_edges(pairs.where(F.col("node").isNotNull())).write.parquet(edges_path)
     edges = spark.read.parquet(edges_path)
-    users = (
-        events.where(F.col("outer_user_id") != "")
-        .select(F.col("outer_user_id").alias("user"))
-        .unionByName(
-            identities.where(F.col("decrypt_ok") & (F.col("outer_user_id") != "")).select(
-                F.col("outer_user_id").alias("user")
-            )
-        )
-        .distinct()
-    )
+    users = pairs.select("user").distinct()
     linked = connected_users(spark, edges.select("user"), edges, f"{folder}/rounds")
     groups = users.join(linked, "user", "left").select(
         "user", F.coalesce(F.col("group_id"), F.col("user")).alias("group_id")
