@@ -53,13 +53,13 @@ def activity_key(layout: str):
     raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
 
 
-def activity_rows(events: DataFrame, layout: str = "user_time") -> DataFrame:
-    """One row per distinct activity ``row_key``; the smallest ``(src_file, line_no)`` wins.
+def rows_of(candidates: DataFrame, layout: str = "user_time") -> DataFrame:
+    """One row per distinct ``row_key`` of keyable candidates; the smallest ``(src_file, line_no)`` wins.
 
     Copies collapse in the map-side partial aggregate, so a line delivered
     many times costs one row per input partition.
     """
-    rows = activity_candidates(events).where("qualifies").withColumn("row_key", activity_key(layout))
+    rows = candidates.where("qualifies").withColumn("row_key", activity_key(layout))
     best = F.min(
         F.struct("src_file", "line_no", "outer_user_id", "event_id", "device_id", "event_name", "event_ts")
     )
@@ -73,13 +73,23 @@ def activity_rows(events: DataFrame, layout: str = "user_time") -> DataFrame:
     )
 
 
-def activity_rejects(events: DataFrame) -> DataFrame:
-    """Valid events that cannot get a key (bad user id, event id or time)."""
-    return activity_candidates(events).where(~F.col("qualifies")).select(
+def rejects_of(candidates: DataFrame) -> DataFrame:
+    """Candidates that cannot get a key (bad user id, event id or time), reported, never truncated."""
+    return candidates.where(~F.col("qualifies")).select(
         "src_file", "line_no", "outer_user_id", "event_id", "device_id", "event_name"
     )
 
 
+def activity_rows(events: DataFrame, layout: str = "user_time") -> DataFrame:
+    """Activity rows of parsed events under ``layout`` keys."""
+    return rows_of(activity_candidates(events), layout)
+
+
+def activity_rejects(events: DataFrame) -> DataFrame:
+    """Valid events that cannot get a key (bad user id, event id or time)."""
+    return rejects_of(activity_candidates(events))
+
+
 def write_keyed(df: DataFrame, path: str, partition_by_day: str | None = None) -> None:
     """Store ``df`` range-partitioned and sorted on ``row_key``.
 

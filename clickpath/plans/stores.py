@@ -27,12 +27,22 @@ HEAVY_USER = 4200017
 
 
 def activity_store(spark: SparkSession, data_dir: str, layout: str = "user_time") -> DataFrame:
-    """Store the activity rows of ``event_lines`` under ``layout`` keys and open the store."""
+    """Store the activity rows of ``event_lines`` under ``layout`` keys and open the store.
+
+    The parsed candidates are stored once; the key-ordered store and the
+    report of events that cannot be keyed (``rejected``) are both built from
+    that compact table, so the export text is read a single time.
+    """
     prepare(spark)
     events = ev.valid_events(table(spark, data_dir, "event_lines"))
     path = folder(spark, f"activity_{layout}")
-    kd.write_activity(events, path, layout)
-    return kd.read_keyed(spark, path)
+    kd.activity_candidates(events).write.parquet(f"{path}/candidates")
+    candidates = spark.read.parquet(f"{path}/candidates")
+    kd.rejects_of(candidates).write.parquet(f"{path}/rejected")
+    kd.write_keyed(
+        kd.rows_of(candidates, layout), f"{path}/store", "event_time" if layout == "date" else None
+    )
+    return kd.read_keyed(spark, f"{path}/store")
 
 
 def write_activity_keys(spark: SparkSession, data_dir: str, layout: str = "user_time") -> DataFrame:
@@ -94,10 +104,13 @@ def activity_by_date(
 
 
 def score_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store keyable score rows in key order, with the rows that cannot be keyed beside them."""
     prepare(spark)
+    scores = table(spark, data_dir, "score_details")
     path = folder(spark, "score_store")
-    kd.write_keyed(kd.score_rows(table(spark, data_dir, "score_details")), path)
-    return kd.read_keyed(spark, path)
+    kd.score_rejects(scores).write.parquet(f"{path}/rejected")
+    kd.write_keyed(kd.score_rows(scores), f"{path}/store")
+    return kd.read_keyed(spark, f"{path}/store")
 
 
 def write_score_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,6 +149,19 @@ def dedupe_messages(stream: DataFrame, checkpoint: str, output: str, trigger: di
     return _trigger(writer, trigger).start()
 
 
+def archive_and_count(
+    stream: DataFrame, root: str, trigger: dict | None = None
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run the archive and the running type counts side by side on one stream.
+
+    Each query keeps its own checkpoint (``root/archive_checkpoint``,
+    ``root/counts_checkpoint``), so either can be stopped and resumed alone.
+    """
+    archive = archive_messages(stream, f"{root}/archive_checkpoint", f"{root}/archive", trigger)
+    counts = count_message_types(stream, f"{root}/counts_checkpoint", f"{root}/counts", trigger)
+    return archive, counts
+
+
 def console_preview(agg: DataFrame, checkpoint: str, rows: int = 10, trigger: dict | None = None) -> StreamingQuery:
     """Print the first ``rows`` rows of a running aggregate to the console each trigger.
 

@@ -140,3 +140,31 @@ def test_line_rules(spark):
     assert ev.filter_users(ev.valid_events(df), []).count() == 0
     mism = {r.line_no: r.reason for r in ev.day_mismatches(ev.valid_events(df)).collect()}
     assert mism == {2: "day_mismatch", 4: "day_mismatch"}
+
+
+def test_activity_store_reports_unkeyable_events(spark, odd):
+    import re
+
+    store = ps.activity_store(spark, odd)
+    root = store.inputFiles()[0].split("/store/")[0]
+    rejected = spark.read.parquet(f"{root}/rejected").count()
+    shape = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
+
+    def keyable(e):
+        if not (re.fullmatch(r"[1-9][0-9]{0,9}", e["outer_user_id"]) and re.fullmatch(r"[0-9]+", e["event_id"])):
+            return False
+        if not shape.fullmatch(e["event_time"]):
+            return False
+        try:
+            dt.datetime.strptime(e["event_time"], "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return False
+        return True
+
+    assert rejected == sum(1 for e in brute.events(odd) if not keyable(e))
+    scores = ps.score_store(spark, odd)
+    sroot = scores.inputFiles()[0].split("/store/")[0]
+    assert spark.read.parquet(f"{sroot}/rejected").count() == sum(
+        1 for r in brute.rows(odd, "score_details")
+        if not (r["attr_val_id"] is not None and re.fullmatch(r"[0-9]{1,5}", r["attr_val_id"]))
+    )

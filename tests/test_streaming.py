@@ -195,3 +195,18 @@ def test_console_preview_runs(spark, scratch, capfd):
     topic.append(['{"businessType":"a"}'] * 3)
     agg = sm.running_type_counts(_stream(spark, topic))
     sm.run_to_end(sm.console_preview(agg, f"{scratch}/cp", rows=5, trigger=NOW))
+
+
+def test_archive_runs_beside_counting(spark, scratch):
+    topic = Topic(f"{scratch}/topic")
+    topic.append(['{"businessType":"a"}', "x", None])
+    for _ in range(2):
+        archive, counts = sm.archive_and_count(_stream(spark, topic), f"{scratch}/root", NOW)
+        sm.run_to_end(archive)
+        sm.run_to_end(counts)
+        topic.append(['{"businessType":"b"}'])
+    archive, counts = sm.archive_and_count(_stream(spark, topic), f"{scratch}/root", NOW)
+    sm.run_to_end(archive)
+    sm.run_to_end(counts)
+    assert spark.read.parquet(f"{scratch}/root/archive").count() == 5
+    assert _counts(spark, f"{scratch}/root/counts") == {"a": 1, "b": 2}
