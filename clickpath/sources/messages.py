@@ -94,6 +94,8 @@ def message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
         reader = reader.option("maxFilesPerTrigger", source.max_files)
     stream = reader.parquet(source.path)
     topics = topic_list(source.topics)
+    if source.offsets:
+        return from_offsets(stream, topics or list(source.offsets), source.offsets)
     return stream.where(F.col("topic").isin(topics)) if topics else stream
 
 
@@ -106,6 +108,8 @@ def read_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
         reader = reader.option("pathGlobFilter", source.glob)
     df = reader.parquet(source.path)
     topics = topic_list(source.topics)
+    if source.offsets:
+        return from_offsets(df, topics or list(source.offsets), source.offsets)
     return df.where(F.col("topic").isin(topics)) if topics else df
 
 

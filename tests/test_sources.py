@@ -42,3 +42,15 @@ def test_offsets_per_partition(spark, sf001):
     )
     only_zero = from_offsets(messages, "collect_event", {"collect_event": {0: 0}}).collect()
     assert only_zero and {(r.topic, r.partition) for r in only_zero} == {("collect_event", 0)}
+
+
+def test_file_source_honours_starting_offsets(spark, sf001):
+    from clickpath.sources.messages import read_messages
+
+    source = MessageSource(
+        kind="files", path=sf001, glob="messages.parquet", topics="collect_event",
+        offsets={"collect_event": {0: 5, 1: 0}},
+    )
+    rows = read_messages(spark, source).collect()
+    assert rows and {(r.topic, r.partition) for r in rows} <= {("collect_event", 0), ("collect_event", 1)}
+    assert all(r.offset >= 5 for r in rows if r.partition == 0)
