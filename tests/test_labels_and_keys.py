@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpath.functions import rowkeys as K
 from clickpath.functions.times import parse_range
@@ -168,3 +169,23 @@ def test_activity_store_reports_unkeyable_events(spark, odd):
         1 for r in brute.rows(odd, "score_details")
         if not (r["attr_val_id"] is not None and re.fullmatch(r"[0-9]{1,5}", r["attr_val_id"]))
     )
+
+
+def test_region_from_id_card_votes_per_prefix(spark):
+    # Made-up verification records; card numbers are invented.
+    rows = [
+        ("D20240301000000DU0000000001UR1R", "1", "110101199001010011", "A省", "A1"),
+        ("D20240302000000DU0000000002UR2R", "2", "110101199001010022", "A省", "A1"),
+        ("D20240303000000DU0000000003UR3R", "3", "110101199001010033", "B省", "B1"),
+        ("D20240304000000DU0000000004UR4R", "4", "220202199001010044", "D省", "D1"),
+        ("D20240305000000DU0000000005UR5R", "5", "220202199001010055", "C省", "C1"),
+        ("D20240306000000DU0000000006UR6R", "6", "330303199001010066", None, None),
+    ]
+    auth = spark.createDataFrame(rows, "row_key string, user_id string, id_card string, province string, city string")
+    for col in ("name", "gender", "birthday", "auth_time"):
+        auth = auth.withColumn(col, F.lit(None).cast("string"))
+    got = {r.user_id: (r.region_prefix, r.derived_province, r.derived_city, r.support) for r in
+           au.region_from_id_card(auth).collect()}
+    assert got["3"] == ("110101", "A省", "A1", 2)
+    assert got["4"] == ("220202", "C省", "C1", 1)
+    assert got["6"] == ("330303", None, None, None)
