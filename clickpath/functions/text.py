@@ -28,9 +28,3 @@ def field(fields: Column, pos: int) -> Column:
 def field_when(valid: Column, fields: Column, pos: int) -> Column:
     """Field ``pos`` for valid lines, null for rejected ones."""
     return F.when(valid, F.get(fields, pos))
-
-
-def digits(col: Column, min_len: int = 1, max_len: int | None = None) -> Column:
-    """True when ``col`` is only ASCII digits, of the given length range."""
-    upper = "" if max_len is None else str(max_len)
-    return col.rlike(f"^[0-9]{{{min_len},{upper}}}\\z")

@@ -65,14 +65,6 @@ def valid_events(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return parsed.where("valid").drop("valid", "n_fields")
 
 
-def rejected_lines(lines: DataFrame, min_fields: int = MIN_EVENT_FIELDS) -> DataFrame:
-    """Lines with too few fields, with their file and line number (the quarantine)."""
-    n = F.size(tab_fields("line"))
-    return lines.where(n < min_fields).select(
-        "src_file", "line_no", "line", n.cast("int").alias("n_fields")
-    )
-
-
 def distinct_valid_lines(lines: DataFrame) -> DataFrame:
     """Each distinct valid line text once, parsed (copies collapse map-side)."""
     texts = lines.select("line").where(F.size(tab_fields("line")) >= MIN_EVENT_FIELDS).distinct()

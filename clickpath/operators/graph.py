@@ -40,11 +40,6 @@ def user_nodes(events: DataFrame, identities: DataFrame) -> DataFrame:
     return from_events.unionByName(from_ids).distinct()
 
 
-def user_edges(events: DataFrame, identities: DataFrame) -> DataFrame:
-    """Distinct ``(user, node)`` edges; ``node`` is ``d:<device>`` or ``b:<business id>``."""
-    return user_nodes(events, identities).where(F.col("node").isNotNull())
-
-
 def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``user, group_id``: the smallest user id of each user's connected component.
 

@@ -85,11 +85,6 @@ def activity_rows(events: DataFrame, layout: str = "user_time") -> DataFrame:
     return rows_of(activity_candidates(events), layout)
 
 
-def activity_rejects(events: DataFrame) -> DataFrame:
-    """Valid events that cannot get a key (bad user id, event id or time)."""
-    return rejects_of(activity_candidates(events))
-
-
 def write_keyed(df: DataFrame, path: str, partition_by_day: str | None = None) -> None:
     """Store ``df`` range-partitioned and sorted on ``row_key``.
 

@@ -46,11 +46,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet line table (``src_file, line_no, line``)."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
-
-
 def read_text_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw export text files as a line table; ``line_no`` is null.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpath.operators.messages import valid_messages, words
+from clickpath.operators.messages import valid_messages, word_counts
 from clickpath.sources.messages import MESSAGE_COLUMNS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -95,8 +95,7 @@ def hourly_type_counts(stream: DataFrame, checkpoint: str, output: str, trigger:
 
 def running_word_counts(stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
     """Cumulative word counts over the values of the stream."""
-    agg = words(stream).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _complete(agg, checkpoint, output, trigger, "running_word_counts")
+    return _complete(word_counts(stream), checkpoint, output, trigger, "running_word_counts")
 
 
 def batch_word_counts(stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
@@ -107,8 +106,7 @@ def batch_word_counts(stream: DataFrame, checkpoint: str, output: str, trigger:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = words(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        word_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{output}/batch={batch_id}"
         )
 
