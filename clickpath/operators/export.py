@@ -79,7 +79,18 @@ def sort_columns(order: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
-def number_rows(spark: SparkSession, df: DataFrame, order: list[str], folder: str | None = None) -> DataFrame:
+# Records per range partition when numbering rows: compact enriched records
+# are around 150 bytes, so a partition holds a few hundred megabytes.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def number_rows(
+    spark: SparkSession,
+    df: DataFrame,
+    order: list[str],
+    folder: str | None = None,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
     """``df`` with ``pos``, its 0-based position in ``order``, computed without a global window.
 
     ``df`` is first stored as is, so that the range partitioner's sampling pass
@@ -96,8 +107,9 @@ def number_rows(spark: SparkSession, df: DataFrame, order: list[str], folder: st
     # which would otherwise all fall into one range partition.
     records = spark.read.parquet(f"{folder}/records").withColumn("_row", F.monotonically_increasing_id())
     keys = [*sort_columns(order), F.col("_row")]
+    partitions = max(1, -(-records.count() // rows_per_partition))
     staged = (
-        records.repartitionByRange(*keys)
+        records.repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
         .select(
             "*",

@@ -92,7 +92,7 @@ def test_page_sizes(spark, scratch, n):
         "lpad(cast(id as string), 6, '0') as event_id", "'2024-03-01 00:00:00' as event_time",
         "'20240301' as event_day", "cast(null as string) as biz_user_id",
     )
-    numbered = ex.number_rows(spark, df.repartition(7), ex.EXPORT_ORDER, f"{scratch}/n")
+    numbered = ex.number_rows(spark, df.repartition(7), ex.EXPORT_ORDER, f"{scratch}/n", rows_per_partition=300)
     pages = ex.envelopes(ex.paginate(numbered), None).orderBy("page_index").collect()
     want = [min(1000, n - i) for i in range(0, n, 1000)]
     assert [r.n_records for r in pages] == want
@@ -112,12 +112,7 @@ def test_identical_copies_spread_over_range_partitions(spark, scratch):
     other = spark.range(1000).selectExpr("'d' as device_id", "'u' as outer_user_id", "'e' as event_name",
                                          "cast(id + 2 as string) as event_id", "'2024-03-01 00:00:00' as event_time",
                                          "'20240301' as event_day", "cast(null as string) as biz_user_id")
-    # Adaptive execution would merge these small partitions into one; keep them apart.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = ex.number_rows(spark, same.unionByName(other), ex.EXPORT_ORDER, f"{scratch}/n")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    numbered = ex.number_rows(spark, same.unionByName(other), ex.EXPORT_ORDER, f"{scratch}/n", rows_per_partition=500)
     sizes = spark.read.parquet(f"{scratch}/n/ranged").groupBy("_pid").count().collect()
     assert len(sizes) > 2 and max(r["count"] for r in sizes) < 3000
     assert sorted(r.pos for r in numbered.collect()) == list(range(4000))
