@@ -85,27 +85,36 @@ def activity_rows(events: DataFrame, layout: str = "user_time") -> DataFrame:
     return rows_of(activity_candidates(events), layout)
 
 
-def write_keyed(df: DataFrame, path: str, partition_by_day: str | None = None) -> None:
+# Rows per stored file of a key-ordered table (a few hundred megabytes).
+ROWS_PER_FILE = 2_000_000
+
+
+def store_partitions(rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """How many key ranges (and so files) a store of about ``rows`` rows gets."""
+    return max(1, -(-rows // rows_per_file))
+
+
+def write_keyed(df: DataFrame, path: str, partition_by_day: str | None = None, partitions: int | None = None) -> None:
     """Store ``df`` range-partitioned and sorted on ``row_key``.
 
-    With ``partition_by_day`` (a timestamp column) the table is also split
-    into ``day=yyyy-MM-dd`` folders, sorted by day and key.
+    ``partitions`` sets the number of key ranges (see :func:`store_partitions`);
+    without it the session's shuffle setting applies.  With
+    ``partition_by_day`` (a timestamp column) the table is also split into
+    ``day=yyyy-MM-dd`` folders, sorted by day and key.
     """
+    keys = ["day", "row_key"] if partition_by_day else ["row_key"]
     if partition_by_day:
-        dated = df.withColumn("day", F.to_date(F.col(partition_by_day)))
-        (
-            dated.repartitionByRange("day", "row_key")
-            .sortWithinPartitions("day", "row_key")
-            .write.partitionBy("day")
-            .parquet(path)
-        )
-        return
-    df.repartitionByRange("row_key").sortWithinPartitions("row_key").write.parquet(path)
-
-
-def write_activity(events: DataFrame, path: str, layout: str = "user_time") -> None:
+        df = df.withColumn("day", F.to_date(F.col(partition_by_day)))
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    writer = ranged.sortWithinPartitions(*keys).write
+    if partition_by_day:
+        writer = writer.partitionBy("day")
+    writer.parquet(path)
+
+
+def write_activity(events: DataFrame, path: str, layout: str = "user_time", partitions: int | None = None) -> None:
     rows = activity_rows(events, layout)
-    write_keyed(rows, path, "event_time" if layout == "date" else None)
+    write_keyed(rows, path, "event_time" if layout == "date" else None, partitions)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

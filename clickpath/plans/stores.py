@@ -40,7 +40,10 @@ def activity_store(spark: SparkSession, data_dir: str, layout: str = "user_time"
     candidates = spark.read.parquet(f"{path}/candidates")
     kd.rejects_of(candidates).write.parquet(f"{path}/rejected")
     kd.write_keyed(
-        kd.rows_of(candidates, layout), f"{path}/store", "event_time" if layout == "date" else None
+        kd.rows_of(candidates, layout),
+        f"{path}/store",
+        "event_time" if layout == "date" else None,
+        kd.store_partitions(candidates.count()),
     )
     return kd.read_keyed(spark, f"{path}/store")
 
@@ -109,7 +112,7 @@ def score_store(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = table(spark, data_dir, "score_details")
     path = folder(spark, "score_store")
     kd.score_rejects(scores).write.parquet(f"{path}/rejected")
-    kd.write_keyed(kd.score_rows(scores), f"{path}/store")
+    kd.write_keyed(kd.score_rows(scores), f"{path}/store", partitions=kd.store_partitions(scores.count()))
     return kd.read_keyed(spark, f"{path}/store")
 
 
