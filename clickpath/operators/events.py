@@ -74,6 +74,43 @@ def distinct_valid_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def session_summary(event_lines: DataFrame) -> DataFrame:
+    """Per tracker session id (field 3 of a valid line): events, users, devices and time span.
+
+    Each distinct line text counts once, so re-sent lines do not lengthen a
+    session.  ``first_time`` and ``last_time`` come from parsable event times
+    (UTC); ``duration_sec`` is their difference, null when none parses.  The
+    aggregation is combined map-side, so one busy session costs one row per
+    input partition before the shuffle.
+    """
+    texts = event_lines.select("line").where(F.size(tab_fields("line")) >= MIN_EVENT_FIELDS).distinct()
+    fields = tab_fields("line")
+    parsed = texts.select(
+        F.get(fields, 3).alias("session_id"),
+        F.get(fields, 2).alias("outer_user_id"),
+        F.get(fields, 1).alias("device_id"),
+        strict_timestamp(F.get(fields, 7)).alias("ts"),
+    )
+    summary = parsed.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("outer_user_id").alias("n_users"),
+        F.count_distinct("device_id").alias("n_devices"),
+        F.min("outer_user_id").alias("outer_user_id"),
+        F.min("ts").alias("first_time"),
+        F.max("ts").alias("last_time"),
+    )
+    return summary.select(
+        "session_id",
+        "outer_user_id",
+        "n_users",
+        "n_devices",
+        "n_events",
+        "first_time",
+        "last_time",
+        (F.unix_timestamp("last_time") - F.unix_timestamp("first_time")).alias("duration_sec"),
+    )
+
+
 def filter_users(df: DataFrame, user_ids: Iterable[str] | None, column: str = "outer_user_id") -> DataFrame:
     """Rows whose ``column`` equals one of ``user_ids`` exactly; ``None`` keeps all.
 

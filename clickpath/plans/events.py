@@ -123,6 +123,12 @@ def device_user_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.shared_devices(_events(spark, data_dir))
 
 
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracker session: its users, devices, events and time span."""
+    prepare(spark)
+    return ev.session_summary(table(spark, data_dir, "event_lines"))
+
+
 def top_event_names_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     prepare(spark)
     return ev.top_event_names(table(spark, data_dir, "event_lines"), k)
@@ -269,3 +275,14 @@ r AS (SELECT event_day, row_number() OVER (PARTITION BY event_day ORDER BY n_eve
              AS rank, event_name, n_events FROM c)
 SELECT event_day, rank, event_name, n_events FROM r WHERE rank <= 3
 """
+
+SESSION_SUMMARY_SQL = f"""
+WITH el AS (SELECT DISTINCT line FROM event_lines WHERE len(string_split(line, chr(9))) >= 9),
+e AS (SELECT f[4] AS session_id, f[3] AS outer_user_id, f[2] AS device_id, f[8] AS event_time
+      FROM (SELECT string_split(line, chr(9)) AS f FROM el)),
+t AS (SELECT *, {STRICT_EVENT_TIME_SQL} AS ts FROM e)
+SELECT session_id, min(outer_user_id) AS outer_user_id, count(DISTINCT outer_user_id) AS n_users,
+       count(DISTINCT device_id) AS n_devices, count(*) AS n_events, min(ts) AS first_time,
+       max(ts) AS last_time, date_diff('second', min(ts), max(ts)) AS duration_sec
+FROM t GROUP BY session_id
+"""

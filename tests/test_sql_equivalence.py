@@ -26,6 +26,7 @@ CASES = [
     (pe.first_seen_users, pe.FIRST_SEEN_USERS_SQL),
     (pe.device_user_links, pe.DEVICE_USER_LINKS_SQL),
     (pe.top_event_names_per_day, pe.TOP_EVENT_NAMES_PER_DAY_SQL),
+    (pe.session_summary, pe.SESSION_SUMMARY_SQL),
     (pi.ingest_property_lines, pi.INGEST_PROPERTY_LINES_SQL),
     (ps.write_activity_keys, ps.WRITE_ACTIVITY_KEYS_SQL),
     (ps.activity_by_user_range, ps.ACTIVITY_BY_USER_RANGE_SQL),
