@@ -107,7 +107,7 @@ def number_rows(
     # which would otherwise all fall into one range partition.
     records = spark.read.parquet(f"{folder}/records").withColumn("_row", F.monotonically_increasing_id())
     keys = [*sort_columns(order), F.col("_row")]
-    partitions = max(1, -(-records.count() // rows_per_partition))
+    partitions = max(spark.sparkContext.defaultParallelism, -(-records.count() // rows_per_partition))
     staged = (
         records.repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)

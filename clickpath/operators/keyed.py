@@ -89,9 +89,13 @@ def activity_rows(events: DataFrame, layout: str = "user_time") -> DataFrame:
 ROWS_PER_FILE = 2_000_000
 
 
-def store_partitions(rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """How many key ranges (and so files) a store of about ``rows`` rows gets."""
-    return max(1, -(-rows // rows_per_file))
+def store_partitions(rows: int, minimum: int = 1, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """How many key ranges (and so files) a store of about ``rows`` rows gets.
+
+    ``minimum`` is usually the cluster's default parallelism, so small tables
+    still use every core.
+    """
+    return max(1, minimum, -(-rows // rows_per_file))
 
 
 def write_keyed(df: DataFrame, path: str, partition_by_day: str | None = None, partitions: int | None = None) -> None:

@@ -43,7 +43,7 @@ def activity_store(spark: SparkSession, data_dir: str, layout: str = "user_time"
         kd.rows_of(candidates, layout),
         f"{path}/store",
         "event_time" if layout == "date" else None,
-        kd.store_partitions(candidates.count()),
+        kd.store_partitions(candidates.count(), spark.sparkContext.defaultParallelism),
     )
     return kd.read_keyed(spark, f"{path}/store")
 
@@ -112,7 +112,8 @@ def score_store(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = table(spark, data_dir, "score_details")
     path = folder(spark, "score_store")
     kd.score_rejects(scores).write.parquet(f"{path}/rejected")
-    kd.write_keyed(kd.score_rows(scores), f"{path}/store", partitions=kd.store_partitions(scores.count()))
+    partitions = kd.store_partitions(scores.count(), spark.sparkContext.defaultParallelism)
+    kd.write_keyed(kd.score_rows(scores), f"{path}/store", partitions=partitions)
     return kd.read_keyed(spark, f"{path}/store")
 
 
