@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpath.operators import messages as ms
 from clickpath.plans.common import TRACKER_ID_KEY, folder, prepare, table
 from clickpath.plans.identity import identities
-from clickpath.sources.messages import MessageSource, from_offsets, message_stream
+from clickpath.sources.messages import MessageSource, message_stream, partition_offsets, read_messages
 from clickpath.streaming import messages as sm
 from clickpath.streaming.export import event_line_stream, read_enriched, stream_enrich
 
@@ -75,11 +75,22 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_from_offsets(
-    spark: SparkSession, data_dir: str, topics: str = COLLECT_TOPICS, start: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    topics: str = COLLECT_TOPICS,
+    start: int = 20,
+    group_id: str = "clickpath-offsets",
 ) -> DataFrame:
-    """Records of the collect topics from offset ``start`` of every partition on."""
+    """Records of the collect topics from offset ``start`` of every partition on.
+
+    The starting offsets name every partition explicitly and the read runs
+    under a consumer group, as a Kafka subscription needs.
+    """
     prepare(spark)
-    return from_offsets(table(spark, data_dir, "messages"), topics, start)
+    offsets = partition_offsets(table(spark, data_dir, "messages"), topics, start)
+    source = topic_source(data_dir, topics)
+    source.offsets, source.group_id = offsets, group_id
+    return read_messages(spark, source)
 
 
 def explode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

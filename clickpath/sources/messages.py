@@ -132,6 +132,19 @@ def from_offsets(messages: DataFrame, topics: str | list[str], start: int | dict
     return selected.where(lookup.isNotNull() & (F.col("offset") >= lookup))
 
 
+def partition_offsets(messages: DataFrame, topics: str | list[str], offset: int) -> dict[str, dict[int, int]]:
+    """``{topic: {partition: offset}}`` naming every partition seen for ``topics``.
+
+    Kafka needs every partition spelled out in explicit starting offsets; the
+    list comes from the distinct (topic, partition) pairs, a handful of rows.
+    """
+    pairs = messages.where(F.col("topic").isin(topic_list(topics))).select("topic", "partition").distinct()
+    mapping: dict[str, dict[int, int]] = {}
+    for row in pairs.collect():
+        mapping.setdefault(row["topic"], {})[int(row["partition"])] = int(offset)
+    return mapping
+
+
 @dataclass
 class MessageSink:
     """Where envelopes go: a Kafka ``topic`` on ``bootstrap``, or a text ``path``."""
