@@ -115,13 +115,19 @@ def stream_export_events(spark: SparkSession, data_dir: str, key: str = TRACKER_
 
 # Expected-result SQL (DuckDB) for the jobs whose result needs no JSON parsing.
 
-MESSAGES_FROM_OFFSETS_SQL = """
-SELECT * FROM messages WHERE topic IN ('collect_batch', 'collect_event') AND "offset" >= 20
+# The record columns, with the record time as a UTC timestamp without time zone.
+MESSAGE_COLUMNS_SQL = """
+topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "key", "value"
 """
 
-ARCHIVE_MESSAGES_SQL = "SELECT * FROM messages"
+MESSAGES_FROM_OFFSETS_SQL = f"""
+SELECT {MESSAGE_COLUMNS_SQL} FROM messages
+WHERE topic IN ('collect_batch', 'collect_event') AND "offset" >= 20
+"""
+
+ARCHIVE_MESSAGES_SQL = f"SELECT {MESSAGE_COLUMNS_SQL} FROM messages"
 
-DEDUPE_MESSAGES_SQL = "SELECT DISTINCT * FROM messages"
+DEDUPE_MESSAGES_SQL = f"SELECT DISTINCT {MESSAGE_COLUMNS_SQL} FROM messages"
 
 RUNNING_WORD_COUNTS_SQL = """
 WITH v AS (SELECT value FROM messages
