@@ -112,7 +112,6 @@ def stream_export_events(spark: SparkSession, data_dir: str, key: str = TRACKER_
     return read_enriched(spark, f"{work}/out")
 
 
-
 # Expected-result SQL (DuckDB) for the jobs whose result needs no JSON parsing.
 
 # The record columns, with the record time as a UTC timestamp without time zone.
