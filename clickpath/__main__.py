@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/clickpath \\
+    spark-submit --py-files clickpath.zip --conf spark.checkpoint.dir=hdfs:///shared/clickpath \\
         clickpath/__main__.py export_events /data/exports/2024-03 --output /data/out/pages
 
 or ``python -m clickpath ...`` with a local Spark.  The result is written by
