@@ -25,10 +25,12 @@ def prepare(spark: SparkSession, *keys: str | bytes) -> None:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one exported table of ``data_dir`` with its declared schema."""
     return read_table(spark, data_dir, name)
 
 
 def folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for ``purpose`` under the shared checkpoint folder."""
     return new_folder(spark, purpose)
 
 

@@ -65,6 +65,7 @@ def event_attrs_of_users(spark: SparkSession, data_dir: str, user_ids: list[str]
 
 
 def join_event_attrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct event line with its attribute name-value pairs (null pair when it has none)."""
     prepare(spark)
     return ev.join_event_attrs(table(spark, data_dir, "event_lines"), table(spark, data_dir, "event_attr_lines"))
 
@@ -78,48 +79,59 @@ def dedupe_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines read, lines rejected for too few fields, and blank lines."""
     prepare(spark)
     return ev.reject_summary(table(spark, data_dir, "event_lines"))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events delivered in a folder dated after their own day, with the delay in days."""
     return ev.late_events(_events(spark, data_dir))
 
 
 def event_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose time does not parse or whose day field disagrees with the time."""
     return ev.day_mismatches(_events(spark, data_dir))
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events and distinct users per event day and event name."""
     prepare(spark)
     return ev.daily_event_counts(table(spark, data_dir, "event_lines"))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct tracker users and devices per event day."""
     return ev.daily_active(_events(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and devices per event day, estimated with HyperLogLog++ (about 1 % error)."""
     return ev.daily_active_approx(_events(spark, data_dir))
 
 
 def approx_users_per_event_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per event name, estimated with HyperLogLog++."""
     return ev.users_per_event_name_approx(_events(spark, data_dir))
 
 
 def approx_events_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day: users, and approximate median, 90th and 99th percentile of lines per user."""
     return ev.events_per_user_quantiles(_events(spark, data_dir))
 
 
 def top_users_by_events(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The users with the most event lines and their share: heavy test accounts and skew."""
     return ev.top_users(_events(spark, data_dir), k)
 
 
 def first_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracker user: the earliest parsable event time and the number of lines."""
     return ev.first_seen(_events(spark, data_dir))
 
 
 def device_user_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices seen with more than one tracker user, and those users."""
     return ev.shared_devices(_events(spark, data_dir))
 
 
@@ -130,6 +142,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_event_names_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The most frequent event names of each day (three by default)."""
     prepare(spark)
     return ev.top_event_names(table(spark, data_dir, "event_lines"), k)
 

@@ -31,6 +31,7 @@ def enriched_events(
     on_missing: str = "keep",
     event_lines: DataFrame | None = None,
 ) -> DataFrame:
+    """Valid events joined with every identity row of their tracker id (null id when none)."""
     prepare(spark, key)
     lines = event_lines if event_lines is not None else table(spark, data_dir, "event_lines")
     events = ev.filter_users(ev.valid_events(lines), user_ids)

@@ -30,6 +30,7 @@ def ingest_property_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identities(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY, keep_source: bool = False) -> DataFrame:
+    """The identity table built from the property export (one row per app_user_id line)."""
     prepare(spark, key)
     return idn.build_identities(table(spark, data_dir, "property_lines"), key, keep_source)
 
@@ -42,6 +43,7 @@ def build_identities(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_K
 
 
 def decrypt_failures(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY) -> DataFrame:
+    """app_user_id lines whose ciphertext fails, with not_hex, bad_padding or bad_utf8."""
     prepare(spark, key)
     return idn.decrypt_failures(table(spark, data_dir, "property_lines"), key)
 
@@ -72,15 +74,18 @@ def rotate_id_key(spark: SparkSession, data_dir: str, old_key: str = TRACKER_ID_
 
 
 def identity_fanout(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY) -> DataFrame:
+    """Tracker users mapped to two or more business ids, which multiplies their exported events."""
     return idn.identity_fanout(identities(spark, data_dir, key))
 
 
 def unmatched_event_users(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY) -> DataFrame:
+    """Tracker users with events but no business id that decrypts."""
     events = ev.valid_events(table(spark, data_dir, "event_lines"))
     return idn.unmatched_users(events, identities(spark, data_dir, key))
 
 
 def identity_coverage_by_day(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY) -> DataFrame:
+    """Per event day, the share of events whose user resolves to a business id."""
     events = ev.valid_events(table(spark, data_dir, "event_lines"))
     return idn.coverage_by_day(events, identities(spark, data_dir, key))
 

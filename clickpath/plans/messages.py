@@ -44,16 +44,19 @@ def count_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_unique_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running type counts that count each (topic, partition, offset) record once."""
     out = _stream_job(spark, data_dir, sm.count_unique_message_types, "count_unique_message_types")
     return sm.latest_version(spark, out).select("business_type", "count")
 
 
 def hourly_message_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid messages per business type in one-hour windows of record time, late ones included."""
     out = _stream_job(spark, data_dir, sm.hourly_type_counts, "hourly_message_type_counts")
     return sm.latest_version(spark, out).select("window_start", "business_type", "count")
 
 
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative word counts over the chatter topic."""
     out = _stream_job(spark, data_dir, sm.running_word_counts, "running_word_counts", CHATTER_TOPIC)
     return sm.latest_version(spark, out).select("word", "count")
 
@@ -65,11 +68,13 @@ def batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record appended, with its metadata, to a Parquet archive."""
     out = _stream_job(spark, data_dir, sm.archive_messages, "archive_messages")
     return spark.read.parquet(out)
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct (topic, partition, offset) record once, appended to a table."""
     out = _stream_job(spark, data_dir, sm.dedupe_messages, "dedupe_messages")
     return spark.read.parquet(out)
 
@@ -94,11 +99,13 @@ def messages_from_offsets(
 
 
 def explode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event carried in the data array of a valid envelope."""
     prepare(spark)
     return ms.explode_envelopes(table(spark, data_dir, "messages"))
 
 
 def message_validity_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: records, null values, invalid values, valid ones and valid ones without a type."""
     prepare(spark)
     return ms.validity_by_topic(table(spark, data_dir, "messages"))
 

@@ -49,15 +49,18 @@ def activity_store(spark: SparkSession, data_dir: str, layout: str = "user_time"
 
 
 def write_activity_keys(spark: SparkSession, data_dir: str, layout: str = "user_time") -> DataFrame:
+    """The activity store under one key layout (user-and-time by default)."""
     return activity_store(spark, data_dir, layout).select(*kd.ACTIVITY_COLUMNS)
 
 
 def activity_by_user_range(spark: SparkSession, data_dir: str, first: int = 10000000, last: int = 10000100) -> DataFrame:
+    """All activity of the users in an inclusive numeric id range, from the user-and-time store."""
     store = activity_store(spark, data_dir, "user_time")
     return kd.scan_by_user(store, first, last).select(*kd.ACTIVITY_COLUMNS)
 
 
 def activity_by_device(spark: SparkSession, data_dir: str, device_id: str = "a1f03c77e9d24b10") -> DataFrame:
+    """All activity of one device, from the device store."""
     store = activity_store(spark, data_dir, "device")
     return kd.scan_by_device(store, device_id).select(*kd.ACTIVITY_COLUMNS)
 
@@ -69,6 +72,7 @@ def activity_by_user_time(
     start: str = "2024-03-10 00:00:00",
     end: str = "2024-03-20 00:00:00",
 ) -> DataFrame:
+    """One user's activity in an inclusive time range, from the user-and-time store."""
     lo, hi = as_datetime(start), as_datetime(end)
     if lo > hi:
         raise ValueError("start is after end")
@@ -83,6 +87,7 @@ def activity_by_user_days(
     first_day: str = "20240310",
     last_day: str = "20240312",
 ) -> DataFrame:
+    """One user's activity over whole UTC days, from the user-and-time store."""
     lo, hi = parse_bound(first_day, "%Y%m%d"), parse_bound(last_day, "%Y%m%d")
     store = activity_store(spark, data_dir, "user_time")
     return kd.scan_by_user_day(store, user, lo, hi).select(*kd.ACTIVITY_COLUMNS)
@@ -118,6 +123,7 @@ def score_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_score_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score store: one row per distinct score-detail key, in key order."""
     return score_store(spark, data_dir).select(*kd.SCORE_COLUMNS)
 
 
@@ -134,16 +140,19 @@ def scan_score_details(
     ts: str = "2024-03-08 00:00:00",
     user_id: int = 1999999999,
 ) -> DataFrame:
+    """Every stored value of one user for one dimension at one second."""
     store = score_store(spark, data_dir)
     return kd.scan_score_details(store, dimension_id, as_datetime(ts), user_id).select("row_key", "attr_val")
 
 
 def auth_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verification records, read as their key-ordered store."""
     prepare(spark)
     return table(spark, data_dir, "auth_records")
 
 
 def scan_key_range(spark: SparkSession, data_dir: str, start: str = "D20240310", stop: str = "D20240311!") -> DataFrame:
+    """Verification records whose row key lies in a half-open key range."""
     return kd.scan_key_range(auth_records(spark, data_dir), start, stop).select(*au.AUTH_COLUMNS)
 
 
@@ -154,10 +163,12 @@ def count_auth_records(spark: SparkSession, data_dir: str, start: str = RANGE_ST
 
 
 def auth_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verification records and distinct verified users per day of the key time."""
     return au.daily_counts(auth_records(spark, data_dir))
 
 
 def latest_auth_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most recent verification record, with the user's record count."""
     return au.latest_per_user(auth_records(spark, data_dir))
 
 
@@ -169,20 +180,24 @@ def validate_auth_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auth_region_from_id_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province and city of each verified user, derived from the card's region prefix."""
     return au.region_from_id_card(auth_records(spark, data_dir))
 
 
 def latest_score_per_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's values scored at the latest time of each dimension."""
     prepare(spark)
     return sc.latest_scores(table(spark, data_dir, "score_details"))
 
 
 def score_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct users per scoring dimension and value."""
     prepare(spark)
     return sc.value_counts(table(spark, data_dir, "score_details"))
 
 
 def label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule rows of every definition document that parses."""
     prepare(spark)
     return lb.load_rules(table(spark, data_dir, "attr_defs"))
 
@@ -208,6 +223,7 @@ def label_users(spark: SparkSession, data_dir: str, column: str = "gender") -> D
 
 
 def label_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label rows and distinct users per attribute and value (gender labels)."""
     labels = lb.label_records(auth_records(spark, data_dir), label_rules(spark, data_dir), "gender")
     return lb.label_value_counts(labels)
 
