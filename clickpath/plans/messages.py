@@ -15,10 +15,15 @@ from clickpath.operators import messages as ms
 from clickpath.plans.common import TRACKER_ID_KEY, folder, prepare, table
 from clickpath.plans.identity import identities
 from clickpath.sources.messages import MessageSource, message_stream, partition_offsets, read_messages
+from clickpath.sources.tables import MESSAGE_SCHEMA
 from clickpath.streaming import messages as sm
 from clickpath.streaming.export import event_line_stream, read_enriched, stream_enrich
 
 AVAILABLE_NOW = {"availableNow": True}
+TYPE_COUNTS = "business_type string, count bigint"
+HOURLY_COUNTS = "window_start timestamp, business_type string, count bigint"
+WORD_COUNTS = "word string, count bigint"
+BATCH_WORD_COUNTS = "batch_id bigint, word string, count bigint"
 CHATTER_TOPIC = "ops_chatter"
 COLLECT_TOPICS = "collect_batch,collect_event"
 
@@ -40,43 +45,43 @@ def _stream_job(spark: SparkSession, data_dir: str, job, purpose: str, topics: s
 def count_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of valid messages per business type, read after the stream is consumed."""
     out = _stream_job(spark, data_dir, sm.count_message_types, "count_message_types")
-    return sm.latest_version(spark, out).select("business_type", "count")
+    return sm.latest_version(spark, out, TYPE_COUNTS).select("business_type", "count")
 
 
 def count_unique_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running type counts that count each (topic, partition, offset) record once."""
     out = _stream_job(spark, data_dir, sm.count_unique_message_types, "count_unique_message_types")
-    return sm.latest_version(spark, out).select("business_type", "count")
+    return sm.latest_version(spark, out, TYPE_COUNTS).select("business_type", "count")
 
 
 def hourly_message_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages per business type in one-hour windows of record time, late ones included."""
     out = _stream_job(spark, data_dir, sm.hourly_type_counts, "hourly_message_type_counts")
-    return sm.latest_version(spark, out).select("window_start", "business_type", "count")
+    return sm.latest_version(spark, out, HOURLY_COUNTS).select("window_start", "business_type", "count")
 
 
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative word counts over the chatter topic."""
     out = _stream_job(spark, data_dir, sm.running_word_counts, "running_word_counts", CHATTER_TOPIC)
-    return sm.latest_version(spark, out).select("word", "count")
+    return sm.latest_version(spark, out, WORD_COUNTS).select("word", "count")
 
 
 def batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per micro-batch of the chatter topic: ``batch_id, word, count``."""
     out = _stream_job(spark, data_dir, sm.batch_word_counts, "batch_word_counts", CHATTER_TOPIC)
-    return spark.read.parquet(out).select("batch_id", "word", "count")
+    return sm.read_output(spark, out, BATCH_WORD_COUNTS).select("batch_id", "word", "count")
 
 
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record appended, with its metadata, to a Parquet archive."""
     out = _stream_job(spark, data_dir, sm.archive_messages, "archive_messages")
-    return spark.read.parquet(out)
+    return sm.read_output(spark, out, MESSAGE_SCHEMA)
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct (topic, partition, offset) record once, appended to a table."""
     out = _stream_job(spark, data_dir, sm.dedupe_messages, "dedupe_messages")
-    return spark.read.parquet(out)
+    return sm.read_output(spark, out, MESSAGE_SCHEMA)
 
 
 def messages_from_offsets(

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,13 +39,25 @@ def _versions_writer(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_version(spark: SparkSession, output: str) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A job's stored output, or an empty table of ``schema`` when no batch had data."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_version(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
     """The newest complete table written by a ``complete``-mode job.
 
     The newest version is a scalar subquery on the partition column, so only
-    that version's files are read.
+    that version's files are read.  With ``schema``, a job that never wrote a
+    version yields an empty table instead of an error.
     """
-    versions = spark.read.parquet(output)
+    if schema is not None:
+        versions = read_output(spark, output, f"{schema}, version int")
+    else:
+        versions = spark.read.parquet(output)
     newest = versions.select(F.max("version")).scalar()
     return versions.where(F.col("version") == newest).drop("version")
 

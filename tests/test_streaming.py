@@ -210,3 +210,15 @@ def test_archive_runs_beside_counting(spark, scratch):
     sm.run_to_end(counts)
     assert spark.read.parquet(f"{scratch}/root/archive").count() == 5
     assert _counts(spark, f"{scratch}/root/counts") == {"a": 1, "b": 2}
+
+
+def test_empty_stream_gives_empty_results(spark, scratch):
+    from clickpath.plans import messages as pm
+
+    topic = Topic(f"{scratch}/topic")
+    topic.append(['{"businessType":"a"}'])
+    out = f"{scratch}/out"
+    sm.run_to_end(sm.running_word_counts(_stream(spark, topic, "ops_chatter"), f"{scratch}/cp", out, NOW))
+    empty = sm.latest_version(spark, out, pm.WORD_COUNTS)
+    assert empty.columns == ["word", "count"] and empty.count() == 0
+    assert sm.read_output(spark, f"{scratch}/never", pm.BATCH_WORD_COUNTS).count() == 0
