@@ -6,9 +6,9 @@ and every (user, business id) pair of a successful identity.  Each connected
 component is one person, named by its smallest tracker user id.
 
 Components are found by min-label propagation over edge tables, two
-half-steps per round (users to their devices and ids, and back) followed by
+half-steps per round (nodes to their users, users to their nodes) with
 pointer jumping (a user takes the label of its label), until no label
-changes.  Edges are de-duplicated first, so a user with a tenth of all
+changes; after the first round only changed labels are sent.  Edges are de-duplicated first, so a user with a tenth of all
 events contributes only their distinct pairs.  Every round writes its labels
 to the shared folder, which cuts the lineage: a lost executor re-runs one
 round, not the whole loop.
@@ -40,23 +40,46 @@ def user_nodes(events: DataFrame, identities: DataFrame) -> DataFrame:
     return from_events.unionByName(from_ids).distinct()
 
 
+# Changed sets up to this many rows are broadcast to the edge joins; larger
+# ones are joined with a shuffle.
+BROADCAST_ROWS = 5_000_000
+
+
+def _join_changes(edges: DataFrame, changes: DataFrame, key: str, rows: int) -> DataFrame:
+    """``edges`` joined with a changed set on ``key``; the set is broadcast only below the bound."""
+    side = F.broadcast(changes) if rows <= BROADCAST_ROWS else changes
+    return edges.join(side, key)
+
+
 def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``user, group_id``: the smallest user id of each user's connected component.
 
     ``users`` lists every user node (one column ``user``); users without edges
     form components of their own.  ``edges`` should be a stored table: every
     round reads it again.
+
+    Propagation is semi-naive: a round sends only the labels that changed in
+    the previous one (users to their nodes, then nodes to their users), so
+    late rounds touch a small share of the edges.  Each round stores the
+    user and node labels, which cuts the lineage.
     """
     folder = folder or new_folder(spark, "components")
     labels = users.select("user").distinct().withColumn("label", F.col("user"))
-    round_no = 0
-    path = f"{folder}/labels-{round_no}"
-    labels.write.parquet(path)
-    labels = spark.read.parquet(path)
+    labels.write.parquet(f"{folder}/users-0")
+    labels = spark.read.parquet(f"{folder}/users-0")
+    nodes = edges.groupBy("node").agg(F.min("user").alias("label"))
+    nodes.write.parquet(f"{folder}/nodes-0")
+    nodes = spark.read.parquet(f"{folder}/nodes-0")
+    changed_nodes, n_changed = nodes, nodes.count()
+    step = 0
     while True:
-        node_label = edges.join(labels, "user").groupBy("node").agg(F.min("label").alias("label"))
-        offered = edges.join(node_label, "node").groupBy("user").agg(F.min("label").alias("offer"))
-        spread = labels.join(offered, "user", "left").select(
+        step += 1
+        offers = (
+            _join_changes(edges, changed_nodes, "node", n_changed)
+            .groupBy("user")
+            .agg(F.min("label").alias("offer"))
+        )
+        spread = labels.join(offers, "user", "left").select(
             "user",
             F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
@@ -67,14 +90,30 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
         jumped = spread.join(target, F.col("label") == F.col("_t"), "left").select(
             "user", "_old", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
         )
-        updated = jumped.select("user", "label", (F.col("label") < F.col("_old")).alias("changed"))
-        round_no += 1
-        path = f"{folder}/labels-{round_no}"
-        updated.write.parquet(path)
-        stored = spark.read.parquet(path)
-        if stored.where("changed").isEmpty():
-            return stored.select("user", F.col("label").alias("group_id"))
+        jumped.write.parquet(f"{folder}/users-{step}")
+        stored = spark.read.parquet(f"{folder}/users-{step}")
         labels = stored.select("user", "label")
+        changed_users = stored.where(F.col("label") < F.col("_old")).select("user", "label")
+        n_users = changed_users.count()
+        if n_users == 0:
+            return labels.select("user", F.col("label").alias("group_id"))
+        candidates = (
+            _join_changes(edges, changed_users, "user", n_users)
+            .groupBy("node")
+            .agg(F.min("label").alias("_cand"))
+        )
+        updated = nodes.join(candidates, "node", "left").select(
+            "node",
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label"))).alias("label"),
+        )
+        updated.write.parquet(f"{folder}/nodes-{step}")
+        stored_nodes = spark.read.parquet(f"{folder}/nodes-{step}")
+        nodes = stored_nodes.select("node", "label")
+        changed_nodes = stored_nodes.where(F.col("label") < F.col("_old")).select("node", "label")
+        n_changed = changed_nodes.count()
+        if n_changed == 0:
+            return labels.select("user", F.col("label").alias("group_id"))
 
 
 def shared_edges(edges: DataFrame) -> DataFrame:
