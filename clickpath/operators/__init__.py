@@ -1,0 +1 @@
+"""Table operators built from the column expressions: DataFrames in, DataFrames out."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over message topics and arriving export files."""
