@@ -116,3 +116,10 @@ def test_identical_copies_spread_over_range_partitions(spark, scratch):
     sizes = spark.read.parquet(f"{scratch}/n/ranged").groupBy("_pid").count().collect()
     assert len(sizes) > 2 and max(r["count"] for r in sizes) < 3000
     assert sorted(r.pos for r in numbered.collect()) == list(range(4000))
+
+
+def test_scheduled_export_second_run_is_empty(spark, sf0001):
+    rows = px.incremental_export_new_files(spark, sf0001).collect()
+    first = [r for r in rows if r.run == 1]
+    assert sum(r.n_records for r in first) == len(brute.enriched(sf0001))
+    assert not [r for r in rows if r.run == 2]
