@@ -96,3 +96,11 @@ def test_unique_and_hourly_counts(spark, data_dir):
     assert got == dict(unique)
     got = {(r.window_start, r.business_type): r["count"] for r in pm.hourly_message_type_counts(spark, data_dir).collect()}
     assert got == dict(hourly)
+
+
+def test_batch_word_counts_sum_to_running_counts(spark, sf001):
+    per_batch = Counter()
+    for r in pm.batch_word_counts(spark, sf001).collect():
+        per_batch[r.word] += r["count"]
+    running = {r.word: r["count"] for r in pm.running_word_counts(spark, sf001).collect()}
+    assert dict(per_batch) == running
