@@ -123,3 +123,13 @@ def test_scheduled_export_second_run_is_empty(spark, sf0001):
     first = [r for r in rows if r.run == 1]
     assert sum(r.n_records for r in first) == len(brute.enriched(sf0001))
     assert not [r for r in rows if r.run == 2]
+
+
+def test_range_partitions_follow_row_count(spark, scratch):
+    df = spark.range(5000).selectExpr(
+        "'d' as device_id", "'u' as outer_user_id", "'e' as event_name", "lpad(cast(id as string), 6, '0') as event_id",
+        "'2024-03-01 00:00:00' as event_time", "'20240301' as event_day", "cast(null as string) as biz_user_id",
+    )
+    ex.number_rows(spark, df, ex.EXPORT_ORDER, f"{scratch}/n", rows_per_partition=250)
+    parts = spark.read.parquet(f"{scratch}/n/ranged").select("_pid").distinct().count()
+    assert parts == max(spark.sparkContext.defaultParallelism, 20)
