@@ -8,10 +8,12 @@ component is one person, named by its smallest tracker user id.
 Components are found by min-label propagation over edge tables, two
 half-steps per round (nodes to their users, users to their nodes) with
 pointer jumping (a user takes the label of its label), until no label
-changes; after the first round only changed labels are sent.  Edges are de-duplicated first, so a user with a tenth of all
-events contributes only their distinct pairs.  Every round writes its labels
-to the shared folder, which cuts the lineage: a lost executor re-runs one
-round, not the whole loop.
+changes; after the first round only changed labels are sent.  Edges are
+de-duplicated first, so a user with a tenth of all events contributes only
+their distinct pairs, and edges to devices or ids of a single user are
+dropped, since they link nobody.  Every round writes its labels to the
+shared folder, which cuts the lineage: a lost executor re-runs one round,
+not the whole loop.
 """
 
 from __future__ import annotations
