@@ -18,8 +18,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The cluster's shared checkpoint folder; raises when the session names none.
+
+    A folder given to ``SparkContext.setCheckpointDir`` counts where the
+    setting is absent.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: name a folder that every executor can reach"

@@ -46,7 +46,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickpath-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpath-test-"))
     yield session
 
 
