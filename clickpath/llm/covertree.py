@@ -7,8 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 
-LEAF_ROWS = 64
+LEAF_ROWS = 512
 MAX_CHILDREN = 16
+# A split that leaves one child more than this share of the rows isn't worth a level.
+LARGEST_CHILD = 0.75
+# Results held for all queries before the worst are dropped.
+HELD_RESULTS = 1 << 18
 
 
 class CoverTree:
@@ -39,15 +43,16 @@ class CoverTree:
             centre.append(middle)
             end.append(len(order) + len(members))
             after.append(0)
-            if len(members) <= LEAF_ROWS or radius[node] == 0:
-                order.extend(members.tolist())
-            else:
-                middles, nearest, owner = [middle], away, np.zeros(len(members), dtype=int)
+            middles, nearest, owner = [middle], away, np.zeros(len(members), dtype=int)
+            if len(members) > LEAF_ROWS:
                 while nearest.max() > radius[node] / 2 and len(middles) < MAX_CHILDREN:
                     middles.append(members[nearest.argmax()])
                     other = np.linalg.norm(rows[members] - rows[middles[-1]], axis=1)
                     owner[other < nearest] = len(middles) - 1
                     nearest = np.minimum(nearest, other)
+            if np.bincount(owner).max() > LARGEST_CHILD * len(members):
+                order.extend(members.tolist())
+            else:
                 for child, own in enumerate(middles):
                     grow(members[owner == child], own)
             after[node] = len(begin)
@@ -82,21 +87,28 @@ class CoverTree:
             child = self.after[child]
 
 
+def best_of(row: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the ``k`` best results of each row, best first, and their ranks from 0."""
+    order = np.lexsort((ids, -score, row))
+    ordered = row[order]
+    rank = np.arange(len(order)) - np.searchsorted(ordered, ordered)
+    return order[rank < k], rank[rank < k]
+
+
 def top_products(
     queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` highest inner products of every query row with the rows of ``data``.
 
-    Returns scores and ids, one row per row of ``queries``, best first, ties by
-    smaller id and -inf where there are fewer.  A row is no match for a query of
-    its own id.  ``floors`` are scores below which a query needs no results.
+    Returns query rows, scores and ids of the results, ties by smaller id, and
+    the kth score of every query row (its floor, or -inf, if fewer were found).
+    A row is no match for a query of its own id.  ``floors`` are scores below
+    which a query needs no results.
 
     Two nodes are compared through the largest product that their centres and
     covering radii allow; below the worst kth score of the query node's rows,
     the pair is dropped with everything under it.
     """
-    scores = np.full((len(queries.rows), k), -np.inf)
-    ids = np.full((len(queries.rows), k), np.iinfo(np.int64).max)
     worst = np.full(len(queries.rows), -np.inf) if floors is None else floors.astype(float)
     middles = queries.rows[queries.centre].astype(float) @ data.rows[data.centre].astype(float).T
     limits = (
@@ -105,7 +117,19 @@ def top_products(
         + np.outer(queries.norm, data.radius)
         + np.outer(queries.radius, data.radius)
     )
-    limits += 1e-9 * np.abs(limits) + 1e-6
+    limits += 1e-6 * np.abs(limits) + 1e-6
+    row, score, ids = np.zeros(0, dtype=int), np.zeros(0), np.zeros(0, dtype=np.int64)
+    waiting, size = [], 0
+
+    def settle() -> None:
+        nonlocal row, score, ids, waiting, size
+        row, score, ids = (np.concatenate(x) for x in zip((row, score, ids), *waiting))
+        best, rank = best_of(row, score, ids, k)
+        row, score, ids = row[best], score[best], ids[best]
+        full = rank == k - 1
+        worst[row[full]] = np.maximum(worst[row[full]], score[full])
+        waiting, size = [], 0
+
     pairs = [(0, 0)]
     while pairs:
         q, d = pairs.pop()
@@ -115,18 +139,17 @@ def top_products(
         q_leaf, d_leaf = queries.after[q] == q + 1, data.after[d] == d + 1
         if q_leaf and d_leaf:
             own = slice(data.begin[d], data.end[d])
-            found = queries.rows[rows].astype(float) @ data.rows[own].astype(float).T
-            found[queries.ids[rows, None] == data.ids[own]] = -np.inf
-            better = np.flatnonzero((found >= worst[rows, None]).any(axis=1) & (found > -np.inf).any(axis=1))
-            at = better + queries.begin[q]
-            all_scores = np.hstack([scores[at], found[better]])
-            all_ids = np.hstack([ids[at], np.broadcast_to(data.ids[own], (len(at), own.stop - own.start))])
-            best = np.lexsort((all_ids, -all_scores), axis=-1)[:, :k]
-            scores[at] = np.take_along_axis(all_scores, best, axis=1)
-            ids[at] = np.take_along_axis(all_ids, best, axis=1)
-            worst[at] = np.maximum(worst[at], scores[at, -1])
+            products = queries.rows[rows] @ data.rows[own].T
+            at, found = np.nonzero(products >= worst[rows, None])
+            other = queries.ids[rows][at] != data.ids[own][found]
+            at, found = at[other], found[other]
+            waiting.append((at + queries.begin[q], products[at, found].astype(float), data.ids[own][found]))
+            size += len(at)
+            if size > HELD_RESULTS:
+                settle()
         elif d_leaf or (not q_leaf and queries.radius[q] > data.radius[d]):
             pairs.extend((child, d) for child in queries.children(q))
         else:
             pairs.extend((q, child) for child in sorted(data.children(d), key=lambda c: limits[q, c]))
-    return scores, ids
+    settle()
+    return row, score, ids, worst

@@ -64,8 +64,9 @@ def tree_blocks(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     def build(block: pd.DataFrame) -> pd.DataFrame:
         values = whole_components(block["embedding"], centres.shape[1])
         cell = int(block["cell"].iloc[0])
-        short = values.astype(np.float32)
-        tree = CoverTree.build(short if (short == values).all() else values, block["vec_id"].to_numpy())
+        # Up to this norm every product and partial sum is a whole number that 32 bits hold.
+        small = np.linalg.norm(values, axis=1).max() <= 4096
+        tree = CoverTree.build(values.astype(np.float32) if small else values, block["vec_id"].to_numpy())
         reach = np.linalg.norm(values - centres[cell], axis=1).max()
         return pd.DataFrame({"cell": cell, "block": block["block"].iloc[:1], "reach": reach, "tree": [tree.dump()]})
 
@@ -85,8 +86,7 @@ def with_floors(queries: DataFrame, blocks: DataFrame, centres: np.ndarray, k: i
         for batch in batches:
             for number, dump, near in batch.itertuples(index=False, name=None):
                 tree = CoverTree.load(dump)
-                scores, _ = top_products(tree, CoverTree.load(near), k)
-                floors = scores[:, -1]
+                *_, floors = top_products(tree, CoverTree.load(near), k)
                 rows = tree.rows.astype(float)
                 limits = rows @ centres[cells].T + np.outer(np.linalg.norm(rows, axis=1), reach)
                 worth = (limits + 1e-9 * np.abs(limits) + 1e-6 >= floors[:, None]).any(axis=0)
@@ -108,15 +108,14 @@ def search_pairs(pairs: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for number, queries, floors, data in batch.itertuples(index=False, name=None):
                 tree = CoverTree.load(queries)
-                scores, ids = top_products(tree, CoverTree.load(data), k, np.frombuffer(floors))
-                row, column = np.nonzero(scores > -np.inf)
+                row, score, ids, _ = top_products(tree, CoverTree.load(data), k, np.frombuffer(floors))
                 yield pd.DataFrame(
                     {
                         "number": number,
                         "row": row,
                         "query_id": tree.ids[row],
-                        "vec_id": ids[row, column],
-                        "score": scores[row, column].astype(np.int64),
+                        "vec_id": ids,
+                        "score": score.astype(np.int64),
                     }
                 )
 
