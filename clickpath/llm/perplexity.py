@@ -29,7 +29,7 @@ SLICE = 1 << 20
 # A document is rejected beyond this quantile of the trusted documents' log
 # perplexity in its language, plus a margin for texts unlike any of them.
 QUANTILE = 0.99
-MARGIN = 0.25
+MARGIN = 0.5
 # Languages with fewer trusted documents use the quantile of all of them.
 MIN_TRUSTED = 100
 
@@ -174,7 +174,8 @@ def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = stored(
         labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct(), "trusted-documents"
     )
-    counts = stored(sequence_counts(docs.join(trusted, "doc_id", "left_semi")), "sequence-counts")
+    # The labels grow with the documents, so they are merged at any size, never broadcast.
+    counts = stored(sequence_counts(docs.join(trusted.hint("merge"), "doc_id", "left_semi")), "sequence-counts")
     scored = with_surprise(docs.select("doc_id", "lang", "text"), model_table(counts))
     scored = stored(scored.drop("text"), "surprise")
     sample = scored.where(F.col("surprise").isNotNull()).join(trusted, "doc_id", "left_semi")

@@ -22,6 +22,7 @@ group of near copies costs a row for each member, not for each pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -135,10 +136,11 @@ def fingerprint_links(fps: DataFrame, max_distance: int = MAX_DISTANCE, bucket_r
     table = stored(fps.select("fp", distances.alias("distances")), "pivot-distances")
     parts = max_distance + 2
 
-    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
-        own = bucket["fp"].to_numpy()
-        a, b = matching_edges(np.stack(bucket["distances"].to_numpy()), own.view(np.uint64), max_distance)
-        return pd.DataFrame({"a": own[a], "b": own[b]})
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for members, rows in batch.itertuples(index=False, name=None):
+                a, b = matching_edges(np.stack(rows), members.view(np.uint64), max_distance)
+                yield pd.DataFrame({"a": members[a], "b": members[b]})
 
     edges = None
     crowded, masks = table.withColumn("shared", F.lit(0).cast("bigint")), [0]
@@ -161,7 +163,9 @@ def fingerprint_links(fps: DataFrame, max_distance: int = MAX_DISTANCE, bucket_r
         found = (
             spread.join(small.drop("n"), ["shared", "bucket"])
             .groupBy("shared", "bucket")
-            .applyInPandas(compare, "a bigint, b bigint")
+            .agg(F.collect_list("fp").alias("members"), F.collect_list("distances").alias("rows"))
+            .select("members", "rows")
+            .mapInPandas(compare, "a bigint, b bigint")
         )
         edges = found if edges is None else edges.unionByName(found)
         large = sizes.where(F.col("n") > bucket_rows)
