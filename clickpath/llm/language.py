@@ -155,7 +155,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
         names, scores = shared.value.predict(texts.tolist())
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    result = docs.withColumn("_predicted", predict("text"))
+    # Not deterministic to Spark, or a filter on the result would predict a second time.
+    result = docs.withColumn("_predicted", predict.asNondeterministic()("text"))
     return result.withColumns({"lang_pred": "_predicted.lang_pred", "score": "_predicted.score"}).drop("_predicted")
 
 

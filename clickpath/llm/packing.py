@@ -95,5 +95,5 @@ def pack_batches(
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of the token ids of all ``documents``."""
-    docs = with_token_counts(corpus_table(spark, data_dir, "documents"), default_tokenizer())
-    return pack_batches(docs.select("doc_id", "n_tokens"))
+    counted = with_token_counts(corpus_table(spark, data_dir, "documents"), default_tokenizer())
+    return pack_batches(stored(counted.select("doc_id", "n_tokens"), "token-counts"))
