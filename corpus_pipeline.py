@@ -66,7 +66,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     place = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     placed = docs.select("doc_id", "text", place.alias("place"))
     counted = with_token_counts(placed, default_tokenizer())
-    return pack_batches(counted.select("doc_id", "n_tokens", "place"), order="place")
+    return pack_batches(stored(counted.select("doc_id", "n_tokens", "place"), "token-counts"), order="place")
 
 
 STAGES = [
