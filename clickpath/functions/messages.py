@@ -7,9 +7,9 @@ unquoted field names are accepted.  Its *business type* is the top-level
 compact JSON text, and null when the field is missing or null.  With a repeated
 key the last one wins.
 
-``from_json`` with a corrupt-record field does all of this in generated code:
-broken JSON, arrays and bare scalars fill the corrupt field (the struct itself
-stays non-null), while a null or empty value gives a null struct.
+The parser stops after the first object, so a value is read as an array between
+brackets with an end mark behind it: only a value that is exactly one object
+gives an array of that object and the mark.
 """
 
 from __future__ import annotations
@@ -17,43 +17,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt"
-JSON_OPTIONS = {
-    "allowUnquotedFieldNames": "true",
-    "allowSingleQuotes": "true",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "mode": "PERMISSIVE",
-}
+JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+END_MARK = "_end"
 
-# Fields read from an envelope.  ``data`` is read as raw JSON text so that a
-# non-array payload cannot make the whole envelope look corrupt.
-ENVELOPE_SCHEMA = f"businessType string, data string, {CORRUPT} string"
-EVENT_ITEM_SCHEMA = "array<struct<deviceId: string, outerUserId: string, eventName: string, eventId: string>>"
+EVENT_ITEM_SCHEMA = "deviceId string, outerUserId string, eventName string, eventId string"
 
 
-def parse_envelope(value: Column | str = "value") -> Column:
-    """Struct of ``businessType``, raw ``data`` and the corrupt-record text."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col, ENVELOPE_SCHEMA, JSON_OPTIONS)
+def parse_object(value: Column, fields: str) -> Column:
+    """Struct of ``fields`` (a DDL list) of a value that is one JSON object; null for any other."""
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{END_MARK}":1}}]'))
+    parsed = F.from_json(marked, f"array<struct<{fields}, {END_MARK}: int>>", JSON_OPTIONS)
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & F.get(p, 0).isNotNull() & (F.get(p, 1)[END_MARK] == 1))
+    return F.get(F.get(whole, 0), 0)
+
 
+def parse_envelope(value: Column | str = "value") -> Column:
+    """Struct of the ``businessType`` of a valid message value; null for an invalid one."""
+    return parse_object(F.col(value) if isinstance(value, str) else value, "businessType: string")
 
-def is_valid(parsed: Column, value: Column | str = "value") -> Column:
-    """True for a value that parsed as one JSON object; false otherwise, never null.
 
-    The parser stops after the first complete object, so text after it
-    (``{"a":1} x``) is caught by requiring the value to end with the object.
-    """
-    raw = F.col(value) if isinstance(value, str) else value
-    ends_with_object = raw.rlike(r"\}\s*\z")
-    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & ends_with_object, F.lit(False))
+def is_valid(parsed: Column) -> Column:
+    """True for a value that parsed as one JSON object; false otherwise, never null."""
+    return parsed.isNotNull()
 
 
 def business_type(parsed: Column) -> Column:
-    """The business type of a parsed envelope (meaningful for valid values only)."""
+    """The business type of a parsed envelope."""
     return parsed.getField("businessType")
 
 
-def event_items(parsed: Column) -> Column:
-    """The ``data`` array of an envelope as structs, null unless it is a JSON array."""
-    data = parsed.getField("data")
-    return F.when(F.ltrim(data).startswith("["), F.from_json(data, EVENT_ITEM_SCHEMA, JSON_OPTIONS))
+def data_items(value: Column) -> Column:
+    """The elements of the ``data`` array of an envelope as JSON text; null unless it is an array."""
+    return F.from_json(value, "data array<string>", JSON_OPTIONS)["data"]
+
+
+def event_item(item: Column) -> Column:
+    """The event fields of one element; null fields where it isn't an object."""
+    return F.from_json(item, EVENT_ITEM_SCHEMA, JSON_OPTIONS)

@@ -82,43 +82,31 @@ def validation_reasons(auth: DataFrame) -> DataFrame:
 
 
 def invalid_records(auth: DataFrame) -> DataFrame:
-    """Records failing at least one check: ``row_key, reasons``."""
-    return validation_reasons(auth).where(F.size("reasons") > 0).select("row_key", "reasons")
+    """Whole records that fail at least one check, with ``reasons``."""
+    return validation_reasons(auth).where(F.size("reasons") > 0)
 
 
-def region_from_id_card(auth: DataFrame, prefix_len: int = 6) -> DataFrame:
-    """Province and city of each verified user, derived from the ID card's region prefix.
+def region_from_id_card(auth: DataFrame, regions: DataFrame) -> DataFrame:
+    """Region of each verified user by the first six characters of the latest record's card.
 
-    The prefix-to-region table is learned from the records themselves: for
-    each prefix, the (province, city) stated most often (ties in binary order)
-    with its support.  Each user gets the region of the prefix of their latest
-    record's card, beside the region that record states.
+    ``regions`` is the fixed-size table ``region_code, province, city``.  The
+    derived region is null for a code it doesn't have; ``agrees`` tells whether
+    the record states the same province, and is null where either is missing.
     """
-    prefix = F.substring("id_card", 1, prefix_len)
-    stated = auth.where(F.col("province").isNotNull()).select(
-        prefix.alias("prefix"), "province", "city"
+    codes = regions.select(
+        F.col("region_code").alias("region_prefix"),
+        F.col("province").alias("derived_province"),
+        F.col("city").alias("derived_city"),
     )
-    votes = stated.groupBy("prefix", "province", "city").agg(F.count(F.lit(1)).alias("_n"))
-    # The most frequent region first; equal counts fall back to binary name order.
-    top = F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("province"), F.col("city")))
-    chosen = votes.groupBy("prefix").agg(top.alias("_b"), F.sum("_n").alias("_stated")).select(
-        "prefix",
-        F.col("_b.province").alias("derived_province"),
-        F.col("_b.city").alias("derived_city"),
-        (-F.col("_b._neg")).alias("support"),
-        (-F.col("_b._neg") / F.col("_stated")).cast("double").alias("confidence"),
-    )
-    latest = latest_per_user(auth).select(
-        "user_id", "id_card", prefix.alias("prefix"), "province", "city"
-    )
-    return latest.join(chosen, "prefix", "left").select(
+    latest = latest_per_user(auth).withColumn("region_prefix", F.substring("id_card", 1, 6))
+    return latest.join(F.broadcast(codes), "region_prefix", "left").select(
         "user_id",
         "id_card",
-        F.col("prefix").alias("region_prefix"),
+        "region_prefix",
         "derived_province",
         "derived_city",
-        "support",
-        "confidence",
         F.col("province").alias("stated_province"),
         F.col("city").alias("stated_city"),
+        (F.col("derived_province") == F.col("province")).alias("agrees"),
     )
+

@@ -26,8 +26,11 @@ APP_USER_ID = "app_user_id"
 
 
 def parse_property_lines(lines: DataFrame) -> DataFrame:
-    """One row per line: ``src_file, line_no, valid, outer_user_id, prop_name, prop_value``."""
-    split = lines.select("src_file", "line_no", tab_fields("line").alias("_f"))
+    """One row per line: ``src_file, line_no, valid, outer_user_id, prop_name, prop_value``.
+
+    ``rejected_line`` holds the text of lines with too few fields.
+    """
+    split = lines.select("src_file", "line_no", "line", tab_fields("line").alias("_f"))
     valid = F.size("_f") >= MIN_PROPERTY_FIELDS
     f = F.col("_f")
     parsed = split.select(
@@ -37,8 +40,9 @@ def parse_property_lines(lines: DataFrame) -> DataFrame:
         field_when(valid, f, 1).alias("outer_user_id"),
         field_when(valid, f, 3).alias("prop_name"),
         field_when(valid, f, 5).alias("prop_value"),
+        F.when(~valid, F.col("line")).alias("rejected_line"),
     )
-    return computed_once(parsed, ["valid", "outer_user_id", "prop_name", "prop_value"])
+    return computed_once(parsed, ["valid", "outer_user_id", "prop_name", "prop_value", "rejected_line"])
 
 
 def named_property(props: DataFrame, name: str = APP_USER_ID) -> DataFrame:

@@ -16,20 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.messages import CORRUPT, JSON_OPTIONS
+from clickpath.functions.messages import parse_object
 
-ATTR_SCHEMA = (
-    f"id int, name string, attrValList array<struct<id: int, name: string, rule: string>>, {CORRUPT} string"
-)
+# Ids are read as text, so that a quoted number doesn't make a document unreadable.
+ATTR_FIELDS = "id: string, name: string, attrValList: array<struct<id: string, name: string, rule: string>>"
 RULE_COLUMNS = ["def_id", "attr_id", "attr_name", "pos", "val_id", "val_name", "rule"]
 
 
 def _parsed(defs: DataFrame) -> DataFrame:
-    return defs.select("def_id", "doc", F.from_json("doc", ATTR_SCHEMA, JSON_OPTIONS).alias("a"))
-
-
-def _parses(col) -> F.Column:
-    return F.coalesce(col.isNotNull() & col.getField(CORRUPT).isNull(), F.lit(False))
+    return defs.select("def_id", "doc", parse_object(F.col("doc"), ATTR_FIELDS).alias("a"))
 
 
 def load_rules(defs: DataFrame) -> DataFrame:
@@ -39,10 +34,10 @@ def load_rules(defs: DataFrame) -> DataFrame:
     null ``pos``, ``val_id``, ``val_name`` and ``rule``; documents that do not
     parse give none (see :func:`rejected_definitions`).
     """
-    parsed = _parsed(defs).where(_parses(F.col("a")))
+    parsed = _parsed(defs).where(F.col("a").isNotNull())
     exploded = parsed.select(
         "def_id",
-        F.col("a.id").alias("attr_id"),
+        F.col("a.id").try_cast("int").alias("attr_id"),
         F.col("a.name").alias("attr_name"),
         F.posexplode_outer("a.attrValList").alias("pos", "v"),
     )
@@ -51,7 +46,7 @@ def load_rules(defs: DataFrame) -> DataFrame:
         "attr_id",
         "attr_name",
         F.col("pos").cast("int").alias("pos"),
-        F.col("v.id").alias("val_id"),
+        F.col("v.id").try_cast("int").alias("val_id"),
         F.col("v.name").alias("val_name"),
         F.col("v.rule").alias("rule"),
     )
@@ -59,7 +54,7 @@ def load_rules(defs: DataFrame) -> DataFrame:
 
 def rejected_definitions(defs: DataFrame) -> DataFrame:
     """Definition documents that do not parse as one JSON object (the quarantine)."""
-    return _parsed(defs).where(~_parses(F.col("a"))).select("def_id", "doc")
+    return _parsed(defs).where(F.col("a").isNull()).select("def_id", "doc")
 
 
 def first_matches(rules: DataFrame) -> DataFrame:

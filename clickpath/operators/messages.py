@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.messages import business_type, event_items, is_valid, parse_envelope
+from clickpath.functions.messages import business_type, data_items, event_item, is_valid, parse_envelope
 from clickpath.operators.shaping import computed_once
 
 
@@ -51,8 +51,8 @@ def explode_envelopes(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         business_type(F.col("_m")).alias("business_type"),
-        F.posexplode(event_items(F.col("_m"))).alias("pos", "e"),
-    )
+        F.posexplode(data_items(F.col("value"))).alias("pos", "item"),
+    ).withColumn("e", event_item(F.col("item")))
     return items.select(
         "topic",
         "partition",

@@ -8,6 +8,7 @@ DataFrame.  The ingest jobs also store what they parse in the shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpath.operators import events as ev
 from clickpath.plans.common import folder, prepare, table, with_bool_valid
@@ -30,11 +31,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every event line; store valid rows (``valid=true``) and the quarantine (``valid=false``).
 
-    One pass writes both tables, partitioned by ``valid``; the result is read
-    back from the store.
+    One pass writes both tables, partitioned by ``valid``; the quarantine also
+    has the rejected ``line``.  The result is read back from the store.
     """
     prepare(spark)
-    parsed = ev.parse_event_lines(table(spark, data_dir, "event_lines"))
+    parsed = ev.parse_event_lines(table(spark, data_dir, "event_lines"), keep_line=True)
+    parsed = parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
     out = folder(spark, "event_table")
     parsed.write.partitionBy("valid").parquet(out)
     return with_bool_valid(spark.read.parquet(out)).select(*INGEST_EVENT_COLUMNS)

@@ -173,15 +173,18 @@ def latest_auth_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_auth_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records failing a format check; stored as the quarantine table and read back."""
+    """Records failing a format check: their key and the reasons.
+
+    The quarantine table in the shared folder holds the whole records.
+    """
     out = folder(spark, "auth_quarantine")
     au.invalid_records(auth_records(spark, data_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("row_key", "reasons")
 
 
 def auth_region_from_id_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Province and city of each verified user, derived from the card's region prefix."""
-    return au.region_from_id_card(auth_records(spark, data_dir))
+    """Province and city of each verified user, looked up by the card's region code."""
+    return au.region_from_id_card(auth_records(spark, data_dir), table(spark, data_dir, "region_codes"))
 
 
 def latest_score_per_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

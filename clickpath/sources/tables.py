@@ -23,6 +23,7 @@ AUTH_SCHEMA = (
     "birthday string, province string, city string, auth_time string"
 )
 SCORE_SCHEMA = "dimension_id int, ts timestamp, user_id bigint, attr_val_id string"
+REGION_SCHEMA = "region_code string, province string, city string"
 ATTR_DEF_SCHEMA = "def_id int, doc string"
 
 SCHEMAS = {
@@ -33,6 +34,7 @@ SCHEMAS = {
     "auth_records": AUTH_SCHEMA,
     "score_details": SCORE_SCHEMA,
     "attr_defs": ATTR_DEF_SCHEMA,
+    "region_codes": REGION_SCHEMA,
 }
 
 

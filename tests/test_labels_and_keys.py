@@ -184,8 +184,11 @@ def test_region_from_id_card_votes_per_prefix(spark):
     auth = spark.createDataFrame(rows, "row_key string, user_id string, id_card string, province string, city string")
     for col in ("name", "gender", "birthday", "auth_time"):
         auth = auth.withColumn(col, F.lit(None).cast("string"))
-    got = {r.user_id: (r.region_prefix, r.derived_province, r.derived_city, r.support) for r in
-           au.region_from_id_card(auth).collect()}
-    assert got["3"] == ("110101", "A省", "A1", 2)
-    assert got["4"] == ("220202", "C省", "C1", 1)
+    regions = spark.createDataFrame(
+        [("110101", "A省", "A1"), ("220202", "C省", "C1")], "region_code string, province string, city string"
+    )
+    got = {r.user_id: (r.region_prefix, r.derived_province, r.derived_city, r.agrees) for r in
+           au.region_from_id_card(auth, regions).collect()}
+    assert got["1"] == ("110101", "A省", "A1", True)
+    assert got["3"] == ("110101", "A省", "A1", False)
     assert got["6"] == ("330303", None, None, None)

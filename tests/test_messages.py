@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from clickpath.operators.messages import valid_messages
+from clickpath.operators.messages import explode_envelopes, valid_messages
 from clickpath.plans import messages as pm
 from tests import brute
 
@@ -104,3 +104,25 @@ def test_batch_word_counts_sum_to_running_counts(spark, sf001):
         per_batch[r.word] += r["count"]
     running = {r.word: r["count"] for r in pm.running_word_counts(spark, sf001).collect()}
     assert dict(per_batch) == running
+
+
+# Values made up for the test.
+@pytest.mark.parametrize(
+    ("value", "valid"),
+    [
+        ('{"a":1}', True), (" {'a':1}\n", True), ("{a:1}", True), ("{}", True),
+        ('{"a":1} {"b":2}', False), ('{"a":1}}', False), ('{"a":1} junk}', False), ('{"a":1},{"b":2}', False),
+        ('{"a":1', False), ("[1]", False), ('"{}"', False), ("5", False), ("null", False), ("", False), (None, False),
+    ],
+)
+def test_only_a_single_object_is_valid(spark, value, valid):
+    messages = spark.createDataFrame([("t", 0, 0, value)], "topic string, partition int, offset bigint, value string")
+    assert valid_messages(messages).count() == int(valid)
+
+
+def test_envelope_elements_keep_their_rows(spark):
+    values = ['{"data":[1,{"deviceId":"d"},null]}', '{"data":"[1]"}', '{"data":{"deviceId":"x"}}', '{"businessType":"a"}']
+    rows = [("t", 0, i, v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string")
+    got = sorted((r.offset, r.pos, r.device_id) for r in explode_envelopes(messages).collect())
+    assert got == [(0, 0, None), (0, 1, "d"), (0, 2, None)]
