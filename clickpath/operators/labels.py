@@ -13,7 +13,7 @@ map-side pass over the records with no shuffle of record rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions.messages import parse_object
@@ -27,6 +27,11 @@ def _parsed(defs: DataFrame) -> DataFrame:
     return defs.select("def_id", "doc", parse_object(F.col("doc"), ATTR_FIELDS).alias("a"))
 
 
+def _is_object() -> Column:
+    """Whether ``doc`` is one JSON object, whatever its fields hold."""
+    return parse_object(F.col("doc"), "name: string").isNotNull()
+
+
 def load_rules(defs: DataFrame) -> DataFrame:
     """One rule row per listed value: ``def_id, attr_id, attr_name, pos, val_id, val_name, rule``.
 
@@ -34,7 +39,7 @@ def load_rules(defs: DataFrame) -> DataFrame:
     null ``pos``, ``val_id``, ``val_name`` and ``rule``; documents that do not
     parse give none (see :func:`rejected_definitions`).
     """
-    parsed = _parsed(defs).where(F.col("a").isNotNull())
+    parsed = _parsed(defs.where(_is_object()))
     exploded = parsed.select(
         "def_id",
         F.col("a.id").try_cast("int").alias("attr_id"),
@@ -54,7 +59,7 @@ def load_rules(defs: DataFrame) -> DataFrame:
 
 def rejected_definitions(defs: DataFrame) -> DataFrame:
     """Definition documents that do not parse as one JSON object (the quarantine)."""
-    return _parsed(defs).where(F.col("a").isNull()).select("def_id", "doc")
+    return defs.where(~_is_object()).select("def_id", "doc")
 
 
 def first_matches(rules: DataFrame) -> DataFrame:

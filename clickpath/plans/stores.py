@@ -10,7 +10,7 @@ exported from, with key ranges pushed to the Parquet scan.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.times import as_datetime, parse_bound, parse_range
@@ -127,10 +127,45 @@ def write_score_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_store(spark, data_dir).select(*kd.SCORE_COLUMNS)
 
 
+def _failed(checks: dict[str, str]) -> Column:
+    """The names of the failed ``checks`` (SQL conditions; null fails), in binary order."""
+    names = [F.when(F.coalesce(F.expr(ok), F.lit(False)), None).otherwise(F.lit(n)) for n, ok in sorted(checks.items())]
+    return F.array_compact(F.array(*names))
+
+
+ACTIVITY_CHECKS = {
+    "bad_event_id": r"event_id rlike r'\A[0-9]+\z'",
+    "bad_user": r"outer_user_id rlike r'\A[1-9][0-9]{0,9}\z'",
+    "bad_time": (
+        r"event_time rlike r'\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z' "
+        "and try_to_timestamp(event_time, 'yyyy-MM-dd HH:mm:ss') is not null"
+    ),
+}
+SCORE_CHECKS = {
+    "bad_dimension": "dimension_id between 0 and 99999",
+    "bad_user": "user_id between 0 and 9999999999",
+    "bad_value": r"attr_val_id rlike r'\A[0-9]{1,5}\z'",
+}
+
+
+def activity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid event lines that cannot be given an activity row key, with the failed checks."""
+    prepare(spark)
+    events = ev.valid_events(table(spark, data_dir, "event_lines"), keep_line=True)
+    failed = events.select("src_file", "line_no", "line", _failed(ACTIVITY_CHECKS).alias("reasons"))
+    return failed.where(F.size("reasons") > 0)
+
+
 def score_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score rows that cannot be keyed (the report beside the score store)."""
+    """Score rows whose parts do not fit the score-detail key, with the failed checks."""
     prepare(spark)
-    return kd.score_rejects(table(spark, data_dir, "score_details"))
+    scores = table(spark, data_dir, "score_details").withColumn("reasons", _failed(SCORE_CHECKS))
+    return scores.where(F.size("reasons") > 0)
+
+
+def rejected_label_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label definition documents that are not one JSON object."""
+    return lb.rejected_definitions(table(spark, data_dir, "attr_defs"))
 
 
 def scan_score_details(
