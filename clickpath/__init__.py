@@ -15,6 +15,7 @@ Layout:
   message sinks, the shared work folder)
 * ``operators``  table-level operators built from those expressions
 * ``streaming``  Structured Streaming jobs over message and event streams
+* ``llm``        preparation of text corpora for language-model training
 * ``plans``      the end-to-end jobs, each a function of ``(spark, data_dir)``
 """
 

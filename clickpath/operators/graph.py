@@ -42,17 +42,6 @@ def user_nodes(events: DataFrame, identities: DataFrame) -> DataFrame:
     return from_events.unionByName(from_ids).distinct()
 
 
-# Changed sets up to this many rows are broadcast to the edge joins; larger
-# ones are joined with a shuffle.
-BROADCAST_ROWS = 5_000_000
-
-
-def _join_changes(edges: DataFrame, changes: DataFrame, key: str, rows: int) -> DataFrame:
-    """``edges`` joined with a changed set on ``key``; the set is broadcast only below the bound."""
-    side = F.broadcast(changes) if rows <= BROADCAST_ROWS else changes
-    return edges.join(side, key)
-
-
 def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``user, group_id``: the smallest user id of each user's connected component.
 
@@ -72,12 +61,12 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
     nodes = edges.groupBy("node").agg(F.min("user").alias("label"))
     nodes.write.parquet(f"{folder}/nodes-0")
     nodes = spark.read.parquet(f"{folder}/nodes-0")
-    changed_nodes, n_changed = nodes, nodes.count()
+    changed_nodes = nodes
     step = 0
     while True:
         step += 1
         offers = (
-            _join_changes(edges, changed_nodes, "node", n_changed)
+            edges.join(changed_nodes, "node")
             .groupBy("user")
             .agg(F.min("label").alias("offer"))
         )
@@ -96,11 +85,10 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
         stored = spark.read.parquet(f"{folder}/users-{step}")
         labels = stored.select("user", "label")
         changed_users = stored.where(F.col("label") < F.col("_old")).select("user", "label")
-        n_users = changed_users.count()
-        if n_users == 0:
+        if changed_users.isEmpty():
             return labels.select("user", F.col("label").alias("group_id"))
         candidates = (
-            _join_changes(edges, changed_users, "user", n_users)
+            edges.join(changed_users, "user")
             .groupBy("node")
             .agg(F.min("label").alias("_cand"))
         )
@@ -113,8 +101,7 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
         stored_nodes = spark.read.parquet(f"{folder}/nodes-{step}")
         nodes = stored_nodes.select("node", "label")
         changed_nodes = stored_nodes.where(F.col("label") < F.col("_old")).select("node", "label")
-        n_changed = changed_nodes.count()
-        if n_changed == 0:
+        if changed_nodes.isEmpty():
             return labels.select("user", F.col("label").alias("group_id"))
 
 
