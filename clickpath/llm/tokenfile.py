@@ -71,6 +71,7 @@ class TokenFile:
             raise ValueError("not a token file: no seek table at its end")
         count, _ = FOOTER.unpack_from(content, foot)
         self.content = content
+        self.decompressor = zstandard.ZstdDecompressor()
         self.entries = np.frombuffer(content, ENTRY, count, foot - count * ENTRY.itemsize)
         self.starts = np.concatenate(([0], np.cumsum(self.entries["packed"], dtype=np.int64)))
         names = np.frombuffer(content[self.starts[-2] + 8 : self.starts[-1]], "<i8")
@@ -79,7 +80,7 @@ class TokenFile:
     def document(self, i: int) -> bytes:
         """The ids of document ``i``; raises ValueError if they don't match their checksum."""
         frame = self.content[self.starts[i] : self.starts[i + 1]]
-        ids = zstandard.ZstdDecompressor().decompress(frame)
+        ids = self.decompressor.decompress(frame)
         if _checksum(ids) != self.entries["checksum"][i]:
             raise ValueError(f"document {i} of file {self.number} is damaged")
         return ids
