@@ -70,13 +70,16 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
             .groupBy("user")
             .agg(F.min("label").alias("offer"))
         )
-        spread = labels.join(offers, "user", "left").select(
+        labels.join(offers, "user", "left").select(
             "user",
             F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
+        ).write.parquet(f"{folder}/spread-{step}")
+        spread = spark.read.parquet(f"{folder}/spread-{step}")
         # Pointer jumping: a user adopts the label of its label, which is itself
-        # a user; chains of labels then halve every round.
+        # a user; chains of labels then halve every round.  Everyone in a large
+        # component joins on one label: both sides are stored tables, so
+        # adaptive execution can split that key.
         target = spread.select(F.col("user").alias("_t"), F.col("label").alias("_tl"))
         jumped = spread.join(target, F.col("label") == F.col("_t"), "left").select(
             "user", "_old", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
@@ -105,16 +108,16 @@ def connected_users(spark: SparkSession, users: DataFrame, edges: DataFrame, fol
             return labels.select("user", F.col("label").alias("group_id"))
 
 
-def shared_edges(edges: DataFrame) -> DataFrame:
+def shared_edges(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
     """Edges whose node belongs to at least two users.
 
     A device or business id seen with one user only never links two users,
-    so it can be dropped before the iterative part; node degrees are one
-    map-side-combined aggregation.
+    so it can be dropped before the iterative part.  The shared nodes are
+    stored first, so that a node with very many users can be split in the join.
     """
     degree = edges.groupBy("node").agg(F.count(F.lit(1)).alias("_users"))
-    shared = degree.where(F.col("_users") >= 2).select("node")
-    return edges.join(shared, "node", "left_semi")
+    degree.where(F.col("_users") >= 2).select("node").write.parquet(f"{folder}/shared_nodes")
+    return edges.join(spark.read.parquet(f"{folder}/shared_nodes"), "node", "left_semi")
 
 
 def stitch(spark: SparkSession, events: DataFrame, identities: DataFrame, folder: str | None = None) -> DataFrame:
@@ -129,14 +132,15 @@ def stitch(spark: SparkSession, events: DataFrame, identities: DataFrame, folder
     user_nodes(events, identities).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     edges_path = f"{folder}/shared_edges"
-    shared_edges(pairs.where(F.col("node").isNotNull())).write.parquet(edges_path)
+    shared_edges(spark, pairs.where(F.col("node").isNotNull()), folder).write.parquet(edges_path)
     edges = spark.read.parquet(edges_path)
     users = pairs.select("user").distinct()
     linked = connected_users(spark, edges.select("user"), edges, f"{folder}/rounds")
-    groups = users.join(linked, "user", "left").select(
+    users.join(linked, "user", "left").select(
         "user", F.coalesce(F.col("group_id"), F.col("user")).alias("group_id")
-    )
-    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "group_id").select(
+    ).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).write.parquet(f"{folder}/sizes")
+    return groups.join(spark.read.parquet(f"{folder}/sizes"), "group_id").select(
         F.col("user").alias("outer_user_id"), "group_id", "group_size"
     )

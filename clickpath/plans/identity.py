@@ -8,7 +8,6 @@ redaction pattern before any plan is built.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from clickpath.operators import events as ev
 from clickpath.operators import identity as idn
 from clickpath.operators.graph import stitch
 from clickpath.plans.common import ROTATION_KEY, TRACKER_ID_KEY, folder, prepare, table, with_bool_valid
+from clickpath.sources.workspace import read_if_present
 
 
 def ingest_property_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +113,9 @@ def merge_identities(spark: SparkSession, property_lines: DataFrame, store: str,
     batch = idn.build_identities(property_lines, key).select(*MERGED_COLUMNS).dropDuplicates(
         ["outer_user_id", "cipher"]
     )
-    try:
-        stored = spark.read.parquet(f"{store}/pairs")
-        new = batch.join(stored.select("outer_user_id", "cipher"), ["outer_user_id", "cipher"], "left_anti")
-    except AnalysisException:
-        new = batch
+    stored = read_if_present(spark, f"{store}/pairs")
+    known = ["outer_user_id", "cipher"]
+    new = batch if stored is None else batch.join(stored.select(*known), known, "left_anti")
     new.write.mode("append").parquet(f"{store}/pairs")
     files = property_lines.select("src_file").distinct().withColumn("merged_at", F.current_timestamp())
     files.write.mode("append").parquet(f"{store}/merged_files")
