@@ -32,6 +32,8 @@ EVENT_FIELDS = {
     "event_day": 8,
 }
 EVENT_COLUMNS = list(EVENT_FIELDS)
+SESSION_FIELD = 3
+ATTR_FIELDS = {"event_id": 0, "attr_name": 1, "outer_user_id": 2, "attr_value": 3}
 
 
 def _event_columns(fields: Column, valid: Column) -> list[Column]:
@@ -65,13 +67,27 @@ def valid_events(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return parsed.where("valid").drop("valid", "n_fields")
 
 
-def distinct_valid_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct valid line text once, parsed (copies collapse map-side)."""
-    texts = lines.select("line").where(F.size(tab_fields("line")) >= MIN_EVENT_FIELDS).distinct()
-    fields = tab_fields("line")
-    return texts.select(
-        "line", *[F.get(fields, pos).alias(name) for name, pos in EVENT_FIELDS.items()]
+def line_digest(line: str = "line") -> Column:
+    """The 32 bytes that stand for a line's text wherever only its identity counts."""
+    return F.unhex(F.sha2(F.col(line), 256))
+
+
+def distinct_lines(lines: DataFrame, min_fields: int, positions: dict[str, int]) -> DataFrame:
+    """The named fields of each distinct line text with ``min_fields`` fields or more.
+
+    Copies collapse map-side.  Only the digest of a line and the fields asked
+    for are shuffled, not its payload of several kilobytes.
+    """
+    split = lines.select(line_digest().alias("_digest"), tab_fields("line").alias("_f"))
+    wanted = split.where(F.size("_f") >= min_fields).select(
+        "_digest", *[F.get("_f", pos).alias(name) for name, pos in positions.items()]
     )
+    return wanted.distinct().drop("_digest")
+
+
+def distinct_valid_lines(lines: DataFrame, columns: list[str] = EVENT_COLUMNS) -> DataFrame:
+    """The chosen event columns of each distinct valid line text."""
+    return distinct_lines(lines, MIN_EVENT_FIELDS, {name: EVENT_FIELDS[name] for name in columns})
 
 
 def session_summary(event_lines: DataFrame) -> DataFrame:
@@ -83,14 +99,9 @@ def session_summary(event_lines: DataFrame) -> DataFrame:
     aggregation is combined map-side, so one busy session costs one row per
     input partition before the shuffle.
     """
-    texts = event_lines.select("line").where(F.size(tab_fields("line")) >= MIN_EVENT_FIELDS).distinct()
-    fields = tab_fields("line")
-    parsed = texts.select(
-        F.get(fields, 3).alias("session_id"),
-        F.get(fields, 2).alias("outer_user_id"),
-        F.get(fields, 1).alias("device_id"),
-        strict_timestamp(F.get(fields, 7)).alias("ts"),
-    )
+    positions = {name: EVENT_FIELDS[name] for name in ("outer_user_id", "device_id", "event_time")}
+    texts = distinct_lines(event_lines, MIN_EVENT_FIELDS, {"session_id": SESSION_FIELD, **positions})
+    parsed = texts.withColumn("ts", strict_timestamp(F.col("event_time")))
     summary = parsed.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("outer_user_id").alias("n_users"),
@@ -146,19 +157,12 @@ def parse_attr_lines(lines: DataFrame) -> DataFrame:
 
 def attribute_pairs(attr_lines: DataFrame) -> DataFrame:
     """Distinct attribute lines with four fields as ``event_id, attr_name, outer_user_id, attr_value``."""
-    fields = tab_fields("line")
-    texts = attr_lines.select("line").where(F.size(tab_fields("line")) >= 4).distinct()
-    return texts.select(
-        F.get(fields, 0).alias("event_id"),
-        F.get(fields, 1).alias("attr_name"),
-        F.get(fields, 2).alias("outer_user_id"),
-        F.get(fields, 3).alias("attr_value"),
-    )
+    return distinct_lines(attr_lines, len(ATTR_FIELDS), ATTR_FIELDS)
 
 
 def join_event_attrs(event_lines: DataFrame, attr_lines: DataFrame) -> DataFrame:
     """Each distinct event line with its attribute pairs (left join on event and user id)."""
-    events = distinct_valid_lines(event_lines).drop("line")
+    events = distinct_valid_lines(event_lines)
     attrs = attribute_pairs(attr_lines)
     return events.join(attrs, ["event_id", "outer_user_id"], "left").select(
         *EVENT_COLUMNS, "attr_name", "attr_value"
@@ -167,16 +171,14 @@ def join_event_attrs(event_lines: DataFrame, attr_lines: DataFrame) -> DataFrame
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct valid line text with its copy count and first file."""
-    valid = lines.where(F.size(tab_fields("line")) >= MIN_EVENT_FIELDS)
-    grouped = valid.groupBy("line").agg(
-        F.count(F.lit(1)).alias("n_copies"), F.min("src_file").alias("first_src_file")
+    split = lines.select("src_file", line_digest().alias("_digest"), tab_fields("line").alias("_f"))
+    valid = split.where(F.size("_f") >= MIN_EVENT_FIELDS).select(
+        "src_file", "_digest", *[F.get("_f", pos).alias(name) for name, pos in EVENT_FIELDS.items()]
     )
-    fields = tab_fields("line")
-    return grouped.select(
-        *[F.get(fields, pos).alias(name) for name, pos in EVENT_FIELDS.items()],
-        "n_copies",
-        "first_src_file",
+    grouped = valid.groupBy("_digest", *EVENT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n_copies"), F.min("src_file").alias("first_src_file")
     )
+    return grouped.drop("_digest")
 
 
 def reject_summary(lines: DataFrame) -> DataFrame:
@@ -232,19 +234,29 @@ def daily_active(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct users and devices per event day."""
+# Log2 of the registers of a distinct-count sketch: 16 kB each, a standard error under 1 %.
+SKETCH_SIZE = 14
+
+
+def distinct_estimate(column: str) -> Column:
+    """Estimated number of distinct values, the empty string included.
+
+    Sketches skip empty strings, so every value gets a constant first letter.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), column), SKETCH_SIZE))
+
+
+def daily_active_approx(events: DataFrame) -> DataFrame:
+    """Sketched estimates of distinct users and devices per event day."""
     return events.groupBy("event_day").agg(
-        F.approx_count_distinct("outer_user_id", rsd).alias("n_users"),
-        F.approx_count_distinct("device_id", rsd).alias("n_devices"),
+        distinct_estimate("outer_user_id").alias("n_users"),
+        distinct_estimate("device_id").alias("n_devices"),
     )
 
 
-def users_per_event_name_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per event name."""
-    return events.groupBy("event_name").agg(
-        F.approx_count_distinct("outer_user_id", rsd).alias("n_users")
-    )
+def users_per_event_name_approx(events: DataFrame) -> DataFrame:
+    """Sketched estimate of distinct users per event name."""
+    return events.groupBy("event_name").agg(distinct_estimate("outer_user_id").alias("n_users"))
 
 
 def events_per_user_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -292,7 +304,7 @@ def first_seen(events: DataFrame) -> DataFrame:
 
 def daily_event_counts(event_lines: DataFrame) -> DataFrame:
     """Distinct lines and distinct users per event day and name."""
-    lines = distinct_valid_lines(event_lines)
+    lines = distinct_valid_lines(event_lines, ["event_day", "event_name", "outer_user_id"])
     return lines.groupBy("event_day", "event_name").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("outer_user_id").alias("n_users"),
@@ -301,7 +313,7 @@ def daily_event_counts(event_lines: DataFrame) -> DataFrame:
 
 def top_event_names(event_lines: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent event names of each day, counting distinct lines."""
-    counts = distinct_valid_lines(event_lines).groupBy("event_day", "event_name").agg(
+    counts = distinct_valid_lines(event_lines, ["event_day", "event_name"]).groupBy("event_day", "event_name").agg(
         F.count(F.lit(1)).alias("n_events")
     )
     w = Window.partitionBy("event_day").orderBy(F.desc("n_events"), F.asc("event_name"))
@@ -315,11 +327,6 @@ def top_event_names(event_lines: DataFrame, k: int = 3) -> DataFrame:
 def shared_devices(events: DataFrame, min_users: int = 2) -> DataFrame:
     """Devices seen with at least ``min_users`` distinct users, and those users in order."""
     pairs = events.select("device_id", "outer_user_id").distinct()
-    return (
-        pairs.groupBy("device_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_users"),
-            F.sort_array(F.collect_list("outer_user_id")).alias("user_ids"),
-        )
-        .where(F.col("n_users") >= min_users)
-    )
+    degrees = pairs.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_users"))
+    shared = pairs.join(degrees.where(F.col("n_users") >= min_users), "device_id")
+    return shared.groupBy("device_id", "n_users").agg(F.sort_array(F.collect_list("outer_user_id")).alias("user_ids"))

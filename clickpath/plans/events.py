@@ -108,12 +108,12 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users and devices per event day, estimated with HyperLogLog++ (about 1 % error)."""
+    """Distinct users and devices per event day, estimated with sketches (about 1 % error)."""
     return ev.daily_active_approx(_events(spark, data_dir))
 
 
 def approx_users_per_event_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per event name, estimated with HyperLogLog++."""
+    """Distinct users per event name, estimated with sketches."""
     return ev.users_per_event_name_approx(_events(spark, data_dir))
 
 

@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpath.operators.messages import valid_messages, word_counts
 from clickpath.sources.messages import MESSAGE_COLUMNS
+from clickpath.sources.workspace import read_if_present
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -41,10 +41,8 @@ def _versions_writer(output: str) -> Callable[[DataFrame, int], None]:
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A job's stored output, or an empty table of ``schema`` when no batch had data."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = read_if_present(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def latest_version(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
@@ -85,11 +83,13 @@ def count_message_types(stream: DataFrame, checkpoint: str, output: str, trigger
 def count_unique_message_types(stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
     """Running type counts with each (topic, partition, offset) counted once.
 
-    The de-duplication state holds one entry per record id and, like the
-    counts, survives restarts through the checkpoint.
+    Values are parsed first, so neither payloads nor invalid records reach the
+    de-duplication state.  It holds one entry per valid record id and, like
+    the counts, survives restarts through the checkpoint.
     """
-    unique = stream.dropDuplicates(MESSAGE_KEY)
-    return _complete(running_type_counts(unique), checkpoint, output, trigger, "count_unique_message_types")
+    typed = valid_messages(stream).select(*MESSAGE_KEY, "business_type")
+    counts = typed.dropDuplicates(MESSAGE_KEY).groupBy("business_type").agg(F.count(F.lit(1)).alias("count"))
+    return _complete(counts, checkpoint, output, trigger, "count_unique_message_types")
 
 
 def hourly_type_counts(stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
