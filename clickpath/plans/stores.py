@@ -1,8 +1,10 @@
 """Jobs over key-ordered stores: activity, scores and identity verification.
 
-The activity and score jobs first store their rows in key order under a
+``write_activity_keys`` and ``write_score_keys`` store rows in key order under a
 composite row key (see :mod:`clickpath.functions.rowkeys`) in the shared
-folder, then answer range questions by scanning key ranges of that store.
+folder.  The look-up jobs scan key ranges of such a store when given its path
+(``store``).  Without one they answer from the exported tables and store
+nothing: the key range then filters the rows before they are grouped by key.
 The verification records (``auth_records``) are read as the store they were
 exported from, with key ranges pushed to the Parquet scan.
 """
@@ -48,21 +50,33 @@ def activity_store(spark: SparkSession, data_dir: str, layout: str = "user_time"
     return kd.read_keyed(spark, f"{path}/store")
 
 
+def activity_rows(spark: SparkSession, data_dir: str, layout: str, store: str | None) -> DataFrame:
+    """The activity rows under ``layout`` keys, from the store at ``store`` or else from ``event_lines``."""
+    prepare(spark)
+    if store:
+        return kd.read_keyed(spark, store)
+    return kd.activity_rows(ev.valid_events(table(spark, data_dir, "event_lines")), layout)
+
+
 def write_activity_keys(spark: SparkSession, data_dir: str, layout: str = "user_time") -> DataFrame:
     """The activity store under one key layout (user-and-time by default)."""
     return activity_store(spark, data_dir, layout).select(*kd.ACTIVITY_COLUMNS)
 
 
-def activity_by_user_range(spark: SparkSession, data_dir: str, first: int = 10000000, last: int = 10000100) -> DataFrame:
-    """All activity of the users in an inclusive numeric id range, from the user-and-time store."""
-    store = activity_store(spark, data_dir, "user_time")
-    return kd.scan_by_user(store, first, last).select(*kd.ACTIVITY_COLUMNS)
+def activity_by_user_range(
+    spark: SparkSession, data_dir: str, first: int = 10000000, last: int = 10000100, store: str | None = None
+) -> DataFrame:
+    """All activity of the users in an inclusive numeric id range (``store``: user-and-time layout)."""
+    rows = activity_rows(spark, data_dir, "user_time", store)
+    return kd.scan_by_user(rows, first, last).select(*kd.ACTIVITY_COLUMNS)
 
 
-def activity_by_device(spark: SparkSession, data_dir: str, device_id: str = "a1f03c77e9d24b10") -> DataFrame:
-    """All activity of one device, from the device store."""
-    store = activity_store(spark, data_dir, "device")
-    return kd.scan_by_device(store, device_id).select(*kd.ACTIVITY_COLUMNS)
+def activity_by_device(
+    spark: SparkSession, data_dir: str, device_id: str = "a1f03c77e9d24b10", store: str | None = None
+) -> DataFrame:
+    """All activity of one device (``store``: device layout)."""
+    rows = activity_rows(spark, data_dir, "device", store)
+    return kd.scan_by_device(rows, device_id).select(*kd.ACTIVITY_COLUMNS)
 
 
 def activity_by_user_time(
@@ -71,13 +85,14 @@ def activity_by_user_time(
     user: int = HEAVY_USER,
     start: str = "2024-03-10 00:00:00",
     end: str = "2024-03-20 00:00:00",
+    store: str | None = None,
 ) -> DataFrame:
-    """One user's activity in an inclusive time range, from the user-and-time store."""
+    """One user's activity in an inclusive time range (``store``: user-and-time layout)."""
     lo, hi = as_datetime(start), as_datetime(end)
     if lo > hi:
         raise ValueError("start is after end")
-    store = activity_store(spark, data_dir, "user_time")
-    return kd.scan_by_user_time(store, user, lo, hi).select(*kd.ACTIVITY_COLUMNS)
+    rows = activity_rows(spark, data_dir, "user_time", store)
+    return kd.scan_by_user_time(rows, user, lo, hi).select(*kd.ACTIVITY_COLUMNS)
 
 
 def activity_by_user_days(
@@ -86,11 +101,12 @@ def activity_by_user_days(
     user: int = HEAVY_USER,
     first_day: str = "20240310",
     last_day: str = "20240312",
+    store: str | None = None,
 ) -> DataFrame:
-    """One user's activity over whole UTC days, from the user-and-time store."""
+    """One user's activity over whole UTC days (``store``: user-and-time layout)."""
     lo, hi = parse_bound(first_day, "%Y%m%d"), parse_bound(last_day, "%Y%m%d")
-    store = activity_store(spark, data_dir, "user_time")
-    return kd.scan_by_user_day(store, user, lo, hi).select(*kd.ACTIVITY_COLUMNS)
+    rows = activity_rows(spark, data_dir, "user_time", store)
+    return kd.scan_by_user_day(rows, user, lo, hi).select(*kd.ACTIVITY_COLUMNS)
 
 
 def activity_by_date(
@@ -98,17 +114,18 @@ def activity_by_date(
     data_dir: str,
     start: str = "2024-03-10 00:00:00",
     end: str = "2024-03-10 23:59:59",
+    store: str | None = None,
 ) -> DataFrame:
     """All activity whose time lies from ``start`` to ``end``, both seconds included.
 
-    Reads the date-layout store: whole ``day`` folders outside the range are
-    pruned, and inside them the key range skips row groups.
+    In a ``store`` of the date layout, whole ``day`` folders outside the range
+    are pruned, and inside them the key range skips row groups.
     """
     lo, hi = as_datetime(start), as_datetime(end)
     if lo > hi:
         raise ValueError("start is after end")
-    store = activity_store(spark, data_dir, "date")
-    return kd.scan_by_date(store, lo, hi, "event_time").select(*kd.ACTIVITY_COLUMNS)
+    rows = activity_rows(spark, data_dir, "date", store)
+    return kd.scan_by_date(rows, lo, hi, "event_time").select(*kd.ACTIVITY_COLUMNS)
 
 
 def score_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,10 +191,12 @@ def scan_score_details(
     dimension_id: int = 1,
     ts: str = "2024-03-08 00:00:00",
     user_id: int = 1999999999,
+    store: str | None = None,
 ) -> DataFrame:
-    """Every stored value of one user for one dimension at one second."""
-    store = score_store(spark, data_dir)
-    return kd.scan_score_details(store, dimension_id, as_datetime(ts), user_id).select("row_key", "attr_val")
+    """Every value of one user for one dimension at one second."""
+    prepare(spark)
+    rows = kd.read_keyed(spark, store) if store else kd.score_rows(table(spark, data_dir, "score_details"))
+    return kd.scan_score_details(rows, dimension_id, as_datetime(ts), user_id).select("row_key", "attr_val")
 
 
 def auth_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,6 +297,8 @@ def make_labels(
     lo, hi = parse_range(start, end)
     records = au.records_in_range(auth_records(spark, data_dir), lo, hi)
     rules = label_rules(spark, data_dir).where(F.col("def_id") == def_id)
+    if rules.isEmpty():
+        raise ValueError(f"no readable label definition {def_id}")
     return lb.label_records(records, rules, column)
 
 

@@ -9,6 +9,8 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from clickpath.operators import events as ev
+from clickpath.operators import keyed as kd
 from clickpath.plans import events as pe
 from clickpath.plans import export as px
 from clickpath.plans import identity as pi
@@ -90,3 +92,34 @@ def test_top_k_is_not_a_global_sort(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     plan = _plan(px.preview_enriched(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [ps.activity_by_user_range, ps.activity_by_device, ps.activity_by_user_time,
+            ps.activity_by_user_days, ps.activity_by_date, ps.scan_score_details],
+)
+def test_lookups_store_nothing_and_filter_before_grouping(spark, sf001, job, monkeypatch):
+    def no_folder(*_):
+        raise AssertionError("a look-up must not store anything")
+
+    monkeypatch.setattr(ps, "folder", no_folder)
+    plan = _plan(job(spark, sf001))
+    nodes = plan[: plan.index("\n\n\n")] if "\n\n\n" in plan else plan
+    # The tree is printed from the result down to the scan: the last filter lies below the first grouping step.
+    assert nodes.rindex("Filter") > nodes.rindex("Aggregate")
+
+
+def test_lookups_read_a_given_store(spark, sf0001, scratch):
+    kd.write_activity(ev.valid_events(spark.read.parquet(f"{sf0001}/event_lines.parquet")), scratch + "/store")
+    stored = ps.activity_by_user_range(spark, "no such folder", 1, 10**9, store=f"{scratch}/store")
+    assert stored.count() > 0
+    assert sorted(stored.collect()) == sorted(ps.activity_by_user_range(spark, sf0001, 1, 10**9).collect())
+
+
+@pytest.mark.parametrize(
+    "job", [pe.daily_event_counts, pe.top_event_names_per_day, pe.session_summary, pe.join_event_attrs]
+)
+def test_line_texts_are_not_shuffled(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    exchanges = re.findall(r"\) Exchange\nInput[^\n]*", plan)
+    assert exchanges and not any(re.search(r"\bline#", e) for e in exchanges)
