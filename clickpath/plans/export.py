@@ -18,7 +18,7 @@ from clickpath.operators import export as ex
 from clickpath.operators import identity as idn
 from clickpath.plans.common import TRACKER_ID_KEY, folder, prepare, table
 from clickpath.sources.messages import MessageSink, publish, read_published
-from clickpath.streaming.export import export_new_files
+from clickpath.streaming.export import export_new_files, published_path
 
 START_DATE = "2024-04-01 00:00"
 
@@ -54,6 +54,20 @@ def build_envelopes(
     return spark.read.parquet(f"{work}/envelopes")
 
 
+def store_rejects(spark: SparkSession, data_dir: str, work: str, key: str = TRACKER_ID_KEY) -> None:
+    """Store under ``work`` what an export leaves out.
+
+    ``rejected_events`` and ``rejected_properties`` hold the lines with too few
+    fields, ``failed_ids`` the business ids that don't decrypt.
+    """
+    events = ev.parse_event_lines(table(spark, data_dir, "event_lines"), keep_line=True)
+    events.where(~F.col("valid")).select("src_file", "line_no", "line").write.parquet(f"{work}/rejected_events")
+    properties = table(spark, data_dir, "property_lines")
+    short = idn.parse_property_lines(properties).where(~F.col("valid"))
+    short.select("src_file", "line_no", F.col("rejected_line").alias("line")).write.parquet(f"{work}/rejected_properties")
+    idn.decrypt_failures(properties, key).write.parquet(f"{work}/failed_ids")
+
+
 def export_pages(
     spark: SparkSession,
     data_dir: str,
@@ -67,10 +81,12 @@ def export_pages(
     """Run the export and publish every envelope to ``sink`` (default: a text folder).
 
     In ``on_missing='error'`` mode an event without an identity stops the job
-    before anything is written.  Returns the stored envelopes.
+    before anything is written.  Returns the stored envelopes; what could not
+    be exported lies beside them (see :func:`store_rejects`).
     """
     enriched = enriched_events(spark, data_dir, key, user_ids, on_missing)
     work = folder(spark, "export")
+    store_rejects(spark, data_dir, work, key)
     env = build_envelopes(spark, enriched, work, start_date, page_size)
     publish(env, sink or MessageSink(kind="text", path=f"{work}/published"))
     return env
@@ -120,7 +136,11 @@ def incremental_export(
     start_date: str | None = START_DATE,
     event_lines: DataFrame | None = None,
 ) -> tuple[str, DataFrame]:
-    """One scheduled run: export and publish only files that no earlier run exported."""
+    """One scheduled run: export and publish only files that no earlier run exported.
+
+    Read the messages with :func:`clickpath.streaming.export.exported_messages`:
+    a run that stopped before its files were recorded does not count there.
+    """
     prepare(spark, key)
     lines = event_lines if event_lines is not None else table(spark, data_dir, "event_lines")
 
@@ -128,7 +148,7 @@ def incremental_export(
         enriched = enriched_events(spark, data_dir, key, event_lines=new_lines)
         work = f"{state_dir}/runs/{run_id}"
         env = build_envelopes(spark, enriched, work, start_date)
-        publish(env, MessageSink(kind="text", path=f"{work}/published"))
+        publish(env, MessageSink(kind="text", path=published_path(state_dir, run_id)))
         return env.withColumn("run_id", F.lit(run_id))
 
     return export_new_files(spark, lines, state_dir, run)

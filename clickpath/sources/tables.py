@@ -3,14 +3,16 @@
 Export files arrive as text; the jobs read them as *line tables* with the
 columns ``src_file`` (path of the export file), ``line_no`` (1-based line number
 in that file) and ``line`` (the line without its newline).  Line tables are
-usually Parquet; :func:`read_text_export` builds the same shape from raw text
-files, where Spark's file splitting gives no line numbers.
+usually Parquet (``<name>.parquet``).  Where that is missing, the jobs read the
+raw text files below ``<name>/``; Spark's file splitting gives those no line
+numbers.
 
 Every reader declares its schema: nothing is inferred.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema, or a line table's raw text files."""
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if SCHEMAS[name] != LINE_SCHEMA or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_text_export(spark, f"{data_dir.rstrip('/')}/{name}")
 
 
 def read_text_export(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +62,7 @@ def read_text_export(spark: SparkSession, path: str) -> DataFrame:
     line, as the export format requires (Spark's default would also split on
     ``\\r\\n``).
     """
-    return spark.read.format("text").option("lineSep", "\n").load(path).select(
+    return spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(path).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),

@@ -8,7 +8,8 @@ never appends twice.
 
 :func:`export_new_files` is the scheduled batch form: it exports only the
 lines of export files that no earlier run has exported, then records those
-files, so a run that stops before recording is simply redone.
+files.  The record is what makes a run count: one that stops earlier is redone
+as a new run, and :func:`exported_messages` never shows what it had published.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpath.operators.events import parse_event_lines
 from clickpath.operators.export import ENRICHED_COLUMNS, enrich
 from clickpath.sources.tables import LINE_SCHEMA
+from clickpath.sources.workspace import read_if_present
 
 
 def event_line_stream(spark: SparkSession, path: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -68,11 +69,15 @@ def read_enriched(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/enriched").select(*ENRICHED_COLUMNS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def published_path(state_dir: str, run_id: str) -> str:
+    """Where a scheduled run publishes its messages as text."""
+    return f"{state_dir}/published/run_id={run_id}"
+
+
+def exported_messages(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``value, run_id`` of every message of the recorded runs, each once."""
+    runs = spark.read.parquet(f"{state_dir}/exported_files").select("run_id")
+    return spark.read.text(f"{state_dir}/published").join(runs, "run_id", "left_semi").select("value", "run_id")
 
 
 def export_new_files(
@@ -88,11 +93,11 @@ def export_new_files(
     Returns the run id and its pages.
     """
     log_path = f"{state_dir}/exported_files"
-    done = _read_or_none(spark, log_path)
+    done = read_if_present(spark, log_path)
     # The log has one row per file, far fewer than lines; Spark broadcasts it
     # only when its measured size is under the broadcast threshold.
     new_lines = event_lines if done is None else event_lines.join(done.select("src_file"), "src_file", "left_anti")
-    run_id = uuid.uuid4().hex[:12]
+    run_id = f"run-{uuid.uuid4().hex[:12]}"
     pages = export(new_lines, run_id)
     files = new_lines.select("src_file").distinct().withColumn("run_id", F.lit(run_id))
     files.write.mode("append").parquet(log_path)

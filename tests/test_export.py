@@ -9,6 +9,8 @@ import pytest
 from clickpath.operators import export as ex
 from clickpath.plans import export as px
 from clickpath.sources.messages import MessageSink
+from clickpath.sources.tables import LINE_SCHEMA
+from clickpath.streaming.export import exported_messages
 from tests import brute
 
 
@@ -81,6 +83,50 @@ def test_incremental_export_skips_exported_files(spark, sf001, scratch):
     assert _records(third) == 0
 
 
+def test_stopped_scheduled_run_is_redone_once(spark, sf0001, scratch, monkeypatch):
+    """A run that stops between publishing and recording leaves no message twice."""
+    publish = px.publish
+
+    def publish_and_stop(env, sink):
+        publish(env, sink)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(px, "publish", publish_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        px.incremental_export(spark, sf0001, scratch)
+    monkeypatch.setattr(px, "publish", publish)
+    run_id, pages = px.incremental_export(spark, sf0001, scratch)
+    px.incremental_export(spark, sf0001, scratch)
+    sent = exported_messages(spark, scratch).collect()
+    assert {r.run_id for r in sent} == {run_id}
+    assert sorted(r.value for r in sent) == sorted(r.value for r in pages.collect())
+
+
+def test_export_keeps_what_it_leaves_out(spark, scratch):
+    # Made-up lines: one event and one property line with too few fields, one id that is not hex.
+    event = "s\td1\t7\tx\topen\t1\tx\t2024-03-01 00:00:00\t20240301"
+    tables = {
+        "event_lines": [("f", 1, event), ("f", 2, "too\tshort")],
+        "property_lines": [("p", 1, "a\tb"), ("p", 2, "x\t7\tx\tapp_user_id\tx\tzz")],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{scratch}/{name}.parquet")
+    px.store_rejects(spark, scratch, f"{scratch}/out")
+    read = {n: spark.read.parquet(f"{scratch}/out/{n}").collect() for n in
+            ("rejected_events", "rejected_properties", "failed_ids")}
+    assert [tuple(r) for r in read["rejected_events"]] == [("f", 2, "too\tshort")]
+    assert [tuple(r) for r in read["rejected_properties"]] == [("p", 1, "a\tb")]
+    assert [(r.line_no, r.cipher, r.reason) for r in read["failed_ids"]] == [(2, "zz", "not_hex")]
+
+
+def test_export_reads_raw_text_files(spark, sf0001, scratch):
+    for name in ("event_lines", "property_lines"):
+        lines = spark.read.parquet(f"{sf0001}/{name}.parquet").select("line")
+        lines.write.option("lineSep", "\n").text(f"{scratch}/{name}/dt=20240301")
+    from_text = {r.page_index: r.value for r in px.export_events(spark, scratch).collect()}
+    assert from_text == {r.page_index: r.value for r in px.export_events(spark, sf0001).collect()}
+
+
 def _records(pages) -> int:
     return sum(r.n_records for r in pages.collect())
 
