@@ -171,14 +171,16 @@ def join_event_attrs(event_lines: DataFrame, attr_lines: DataFrame) -> DataFrame
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct valid line text with its copy count and first file."""
-    split = lines.select("src_file", line_digest().alias("_digest"), tab_fields("line").alias("_f"))
-    valid = split.where(F.size("_f") >= MIN_EVENT_FIELDS).select(
-        "src_file", "_digest", *[F.get("_f", pos).alias(name) for name, pos in EVENT_FIELDS.items()]
+    valid = parse_event_lines(lines, keep_line=True).where("valid")
+    # Copies agree in all fields, so the least struct is that of the first file.
+    grouped = valid.groupBy(line_digest().alias("_digest")).agg(
+        F.count(F.lit(1)).alias("n_copies"), F.min(F.struct("src_file", *EVENT_COLUMNS)).alias("_first")
     )
-    grouped = valid.groupBy("_digest", *EVENT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n_copies"), F.min("src_file").alias("first_src_file")
+    return grouped.select(
+        *[F.col(f"_first.{name}").alias(name) for name in EVENT_COLUMNS],
+        "n_copies",
+        F.col("_first.src_file").alias("first_src_file"),
     )
-    return grouped.drop("_digest")
 
 
 def reject_summary(lines: DataFrame) -> DataFrame:

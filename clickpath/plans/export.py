@@ -55,17 +55,22 @@ def build_envelopes(
 
 
 def store_rejects(spark: SparkSession, data_dir: str, work: str, key: str = TRACKER_ID_KEY) -> None:
-    """Store under ``work`` what an export leaves out.
+    """Store under ``work/rejected`` what an export leaves out: ``src_file, line_no, reason, text``.
 
-    ``rejected_events`` and ``rejected_properties`` hold the lines with too few
-    fields, ``failed_ids`` the business ids that don't decrypt.
+    ``text`` is the whole line of an event or property with too few fields, and
+    the ciphertext of a business id that fails to decrypt.
     """
-    events = ev.parse_event_lines(table(spark, data_dir, "event_lines"), keep_line=True)
-    events.where(~F.col("valid")).select("src_file", "line_no", "line").write.parquet(f"{work}/rejected_events")
     properties = table(spark, data_dir, "property_lines")
+    place = ["src_file", "line_no"]
+    events = ev.parse_event_lines(table(spark, data_dir, "event_lines"), keep_line=True).where(~F.col("valid"))
     short = idn.parse_property_lines(properties).where(~F.col("valid"))
-    short.select("src_file", "line_no", F.col("rejected_line").alias("line")).write.parquet(f"{work}/rejected_properties")
-    idn.decrypt_failures(properties, key).write.parquet(f"{work}/failed_ids")
+    failed = idn.decrypt_failures(properties, key)
+    rejected = (
+        events.select(*place, F.lit("short_event").alias("reason"), F.col("line").alias("text"))
+        .unionByName(short.select(*place, F.lit("short_property").alias("reason"), F.col("rejected_line").alias("text")))
+        .unionByName(failed.select(*place, "reason", F.col("cipher").alias("text")))
+    )
+    rejected.write.parquet(f"{work}/rejected")
 
 
 def export_pages(

@@ -112,11 +112,9 @@ def test_export_keeps_what_it_leaves_out(spark, scratch):
     for name, rows in tables.items():
         spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{scratch}/{name}.parquet")
     px.store_rejects(spark, scratch, f"{scratch}/out")
-    read = {n: spark.read.parquet(f"{scratch}/out/{n}").collect() for n in
-            ("rejected_events", "rejected_properties", "failed_ids")}
-    assert [tuple(r) for r in read["rejected_events"]] == [("f", 2, "too\tshort")]
-    assert [tuple(r) for r in read["rejected_properties"]] == [("p", 1, "a\tb")]
-    assert [(r.line_no, r.cipher, r.reason) for r in read["failed_ids"]] == [(2, "zz", "not_hex")]
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/out/rejected").collect()} == {
+        ("f", 2, "short_event", "too\tshort"), ("p", 1, "short_property", "a\tb"), ("p", 2, "not_hex", "zz")
+    }
 
 
 def test_export_reads_raw_text_files(spark, sf0001, scratch):
