@@ -1,8 +1,9 @@
 """Removal of lines that several places of a corpus share.
 
-Every line is normalised and hashed, the digests are grouped over all
-documents, the earliest occurrence by document id and position stays and the
-others are removed.  What was removed is reported with its offsets in the
+Every line, cut at the ends of its sentences, is normalised and hashed, so a
+passage is found inside a paragraph of other text too.  The digests are grouped
+over all documents, the earliest occurrence by document id and position stays
+and the others are removed.  What was removed is reported with its offsets in the
 original text, so the cut can be traced or undone.
 
 Only digests and positions are shuffled to find the copies.  A line that
@@ -12,6 +13,7 @@ refer to it stay spread over tasks, because both join sides are stored tables.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,38 +23,55 @@ from pyspark.sql import functions as F
 
 from clickpath.llm.common import attach, corpus_table, document_key, stored
 
-# Shorter lines (headings, list items, notices) recur by chance and carry structure.
-MIN_WORDS = 10
+# Shorter units (headings, list items, stock phrases) recur by chance and carry structure.
+MIN_WORDS = 8
+# A unit ends with its line, or behind a sentence's last mark and the space that follows.
+UNIT_END = re.compile(r"\n|[.!?]\s")
+# Units that a task holds before it passes them on.
+HELD_UNITS = 1 << 16
 
 LINE_SCHEMA = "doc_id bigint, doc_key bigint, start bigint, length bigint, digest binary"
 
 
+def line_units(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every sentence or line of ``text``, white space included, without gaps."""
+    start = 0
+    for mark in UNIT_END.finditer(text):
+        yield start, mark.end()
+        start = mark.end()
+    yield start, len(text)
+
+
 def hashed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per line of at least ``min_words`` words: where it is and the digest of its words.
+    """One row per unit of at least ``min_words`` words: where it is and the digest of its words.
 
-    ``start`` and ``length`` count characters and include the newline.  Case
-    and white space don't matter to the digest.
+    ``start`` and ``length`` count characters and include the white space or
+    newline that ends the unit.  Case and white space don't matter to the digest.
     """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            found = pd.DataFrame(rows, columns=["doc_id", "doc_key", "start", "length", "digest"])
+            return found.astype({"doc_id": "Int64"})
+
         for batch in batches:
             rows = []
             for doc_id, doc_key, text in batch.itertuples(index=False, name=None):
-                start = 0
-                for line in (text or "").split("\n"):
-                    words = line.casefold().split()
+                for start, end in line_units(text or ""):
+                    words = text[start:end].casefold().split() if end > start else []
                     if len(words) >= min_words:
                         digest = xxhash.xxh128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
-                        rows.append((doc_id, doc_key, start, min(len(line) + 1, len(text) - start), digest))
-                    start += len(line) + 1
-            found = pd.DataFrame(rows, columns=["doc_id", "doc_key", "start", "length", "digest"])
-            yield found.astype({"doc_id": "Int64"})
+                        rows.append((doc_id, doc_key, start, end - start, digest))
+                    if len(rows) >= HELD_UNITS:
+                        yield table(rows)
+                        rows = []
+            yield table(rows)
 
     return docs.select("doc_id", document_key().alias("doc_key"), "text").mapInPandas(split, LINE_SCHEMA)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every occurrence of a line but its earliest, for all of ``docs`` (``doc_id, text``).
+    """Every occurrence of a line or sentence but its earliest, for all of ``docs`` (``doc_id, text``).
 
     Returns ``doc_id, start, length, first_doc_id, first_start`` and
     ``doc_key``.  Occurrences are ranked by ``doc_id`` (nulls first), then

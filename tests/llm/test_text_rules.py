@@ -76,6 +76,19 @@ def test_quality_counts_and_outliers(spark):
     assert outliers.judge_quality(documents(spark, [])).count() == 0
 
 
+def test_passage_inside_other_text_is_found(spark):
+    # Made-up prose: two sentences of nine words that another document has in the middle of its paragraph.
+    passage = "One two three four five six seven eight nine. " * 2
+    passage = passage.replace("One", "First", 1)
+    texts = [f"An opening of its own. {passage}An end.", f"Quite another start here! {passage}And another end."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed) for r in lines.remove_repeated_lines(docs).collect()}
+    assert got[0] == (texts[0], None)
+    text, removed = got[1]
+    assert text == "Quite another start here! And another end."
+    assert "".join(texts[1][a : a + n] for a, n in removed) == passage
+
+
 def test_first_copy_of_a_line_stays(spark):
     shared = "one two three four five six seven eight nine ten"
     texts = [*ODD, f"alone\n{shared}\nend", f"{shared.upper()}  \nrest", f"short\n{shared}", "short\nline"]
