@@ -7,8 +7,10 @@ interpolated probabilities.  Characters fall into 64 classes, so a sequence of
 four is a 24-bit number, and the finished model has a fixed size however much
 text it saw: one probability for each number, broadcast as a 64 MB table.
 
-Each document gets its perplexity, and is kept unless that exceeds a high
-quantile of the trusted documents of its language.
+Texts fall into two folds, and each is scored by a model of the other one, so
+trusted documents get no advantage from having been learned.  A document is kept
+unless its perplexity exceeds a high quantile of the trusted documents of its
+language.
 """
 
 from __future__ import annotations
@@ -17,19 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.common import corpus_table, stored
 
+FOLDS = 2
 ORDER = 4
 CLASS_BITS = 6
 SLICE = 1 << 20
 
 # A document is rejected beyond this quantile of the trusted documents' log
-# perplexity in its language, plus a margin for texts unlike any of them.
+# perplexity in its language.
 QUANTILE = 0.99
-MARGIN = 0.5
 # Languages with fewer trusted documents use the quantile of all of them.
 MIN_TRUSTED = 100
 
@@ -147,20 +149,26 @@ def model_table(counts: DataFrame) -> np.ndarray:
     return np.log(known)
 
 
-def with_surprise(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def text_fold() -> Column:
+    """The fold of a row's ``text``; copies are in the same one."""
+    return F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
+
+
+def with_surprise(docs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
     """``docs`` with ``surprise``, the mean negative log probability of the characters of ``text``.
 
-    It is null for null and empty texts.
+    ``tables`` has the model for the texts of each fold.  ``surprise`` is null
+    for null and empty texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = [docs.sparkSession.sparkContext.broadcast(t) for t in tables]
 
     @F.pandas_udf("double")
-    def surprise(texts: pd.Series) -> pd.Series:
-        known = shared.value
-        sums = [sum(known[n].sum(dtype=float) for n in sequences(t or "")) for t in texts]
+    def surprise(texts: pd.Series, folds: pd.Series) -> pd.Series:
+        known = [s.value for s in shared]
+        sums = [sum(known[f][n].sum(dtype=float) for n in sequences(t or "")) for t, f in zip(texts, folds)]
         return pd.Series([-total / len(t) if t else None for total, t in zip(sums, texts)], dtype="float64")
 
-    return docs.withColumn("surprise", surprise("text"))
+    return docs.withColumn("surprise", surprise("text", text_fold()))
 
 
 def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -175,11 +183,13 @@ def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct(), "trusted-documents"
     )
     # The labels grow with the documents, so they are merged at any size, never broadcast.
-    counts = stored(sequence_counts(docs.join(trusted.hint("merge"), "doc_id", "left_semi")), "sequence-counts")
-    scored = with_surprise(docs.select("doc_id", "lang", "text"), model_table(counts))
+    learned = docs.join(trusted.hint("merge"), "doc_id", "left_semi")
+    others = [learned.where(text_fold() != fold) for fold in range(FOLDS)]
+    tables = [model_table(stored(sequence_counts(texts), "sequence-counts")) for texts in others]
+    scored = with_surprise(docs.select("doc_id", "lang", "text"), tables)
     scored = stored(scored.drop("text"), "surprise")
     sample = scored.where(F.col("surprise").isNotNull()).join(trusted, "doc_id", "left_semi")
-    high = F.percentile_approx("surprise", QUANTILE) + MARGIN
+    high = F.percentile_approx("surprise", QUANTILE)
     by_language = sample.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("n"), high.alias("own"))
     overall = sample.agg(high.alias("overall")).first()["overall"]
     return (

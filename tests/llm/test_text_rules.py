@@ -120,3 +120,15 @@ def test_probabilities_sum_to_one_and_junk_is_rejected(spark):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id bigint, quality int, toxic int")
     kept = {r.doc_id: r.kept for r in perplexity.rate_by_perplexity(docs, labels).collect()}
     assert [kept[i] for i in range(63)] == [True] * 60 + [False] * 3
+
+
+def test_limit_is_the_quantile_of_trusted_documents(spark):
+    # Made-up prose; in the last document every fifth word is of other syllables.
+    rng = random.Random(6)
+    texts = [prose(rng, ["ba", "ti", "on", "re"], 200) for _ in range(200)]
+    texts.append(" ".join(w if i % 5 else "okzu" for i, w in enumerate(texts[0].split())))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(200)], "doc_id bigint, quality int, toxic int")
+    rated = perplexity.rate_by_perplexity(documents(spark, texts), labels).collect()
+    trusted = sorted(r.perplexity for r in rated if r.doc_id < 200)
+    assert all(np.isclose(r.threshold, trusted[197]) for r in rated)
+    assert [r.kept for r in rated if r.doc_id == 200] == [False]
