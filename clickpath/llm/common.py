@@ -13,6 +13,10 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_cha
 LABEL_SCHEMA = "doc_id bigint, quality int, toxic int"
 EMBEDDING_SCHEMA = "vec_id bigint, embedding array<float>"
 
+# Characters of scripts that put no spaces between words, for use in a regular expression's brackets:
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 SCHEMAS = {"documents": DOCUMENT_SCHEMA, "labels": LABEL_SCHEMA, "embeddings": EMBEDDING_SCHEMA}
 
 

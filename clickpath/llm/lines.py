@@ -1,7 +1,8 @@
 """Removal of lines that several places of a corpus share.
 
-Every line, cut at the ends of its sentences, is normalised and hashed, so a
-passage is found inside a paragraph of other text too.  The digests are grouped
+Every line and every sentence is normalised and hashed, so a passage is found
+inside a paragraph of other text too; short sentences are hashed together with
+their neighbours.  The digests are grouped
 over all documents, the earliest occurrence by document id and position stays
 and the others are removed.  What was removed is reported with its offsets in the
 original text, so the cut can be traced or undone.
@@ -14,34 +15,72 @@ refer to it stay spread over tasks, because both join sides are stored tables.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.common import attach, corpus_table, document_key, stored
+from clickpath.llm.common import UNSPACED, attach, corpus_table, document_key, stored
 
 # Shorter units (headings, list items, stock phrases) recur by chance and carry structure.
 MIN_WORDS = 8
-# A unit ends with its line, or behind a sentence's last mark and the space that follows.
-UNIT_END = re.compile(r"\n|[.!?]\s")
+# Where a script has no spaces, so many characters count as a word.
+WORD_CHARACTERS = 2
+UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
+# A sentence ends with its line, or behind its last mark and the space that follows.
+SENTENCE_END = re.compile(r"\n|[.!?]\s|[。！？]\s?")
 # Units that a task holds before it passes them on.
 HELD_UNITS = 1 << 16
 
 LINE_SCHEMA = "doc_id bigint, doc_key bigint, start bigint, length bigint, digest binary"
 
 
-def line_units(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every sentence or line of ``text``, white space included, without gaps."""
+def sentences(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every sentence of ``text``, white space included, without gaps."""
     start = 0
-    for mark in UNIT_END.finditer(text):
+    for mark in SENTENCE_END.finditer(text):
         yield start, mark.end()
         start = mark.end()
     yield start, len(text)
 
 
+def runs(sizes: list[float], least: float) -> set[tuple[int, int]]:
+    """First and end of the runs of sentences to hash, for a line whose sentences have ``sizes``.
+
+    These are the whole line and, from each sentence on and up to each
+    sentence, the shortest run of at least ``least``.
+    """
+    before = [0, *accumulate(sizes)]
+    if before[-1] < least:
+        return set()
+    found = {(0, len(sizes))}
+    for i, size in enumerate(before):
+        if before[-1] - size >= least:
+            found.add((i, bisect_left(before, size + least)))
+        if size >= least:
+            found.add((bisect_right(before, size - least) - 1, i))
+    return found
+
+
+def line_units(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, str]]:
+    """Start, end and normalised words of every unit of ``text`` that has ``min_words`` words."""
+    line, sizes = [], []
+    for start, end in sentences(text):
+        part = text[start:end]
+        words = part.casefold().split()
+        unspaced = 0 if part.isascii() else len(UNSPACED_CHARACTER.findall(part))
+        line.append((start, end, words))
+        sizes.append(max(len(words), unspaced / WORD_CHARACTERS))
+        if end == len(text) or part.endswith("\n"):
+            for i, j in runs(sizes, min_words):
+                yield line[i][0], line[j - 1][1], " ".join(chain.from_iterable(words for _, _, words in line[i:j]))
+            line, sizes = [], []
+
+
 def hashed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per unit of at least ``min_words`` words: where it is and the digest of its words.
 
@@ -57,11 +96,9 @@ def hashed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, doc_key, text in batch.itertuples(index=False, name=None):
-                for start, end in line_units(text or ""):
-                    words = text[start:end].casefold().split() if end > start else []
-                    if len(words) >= min_words:
-                        digest = xxhash.xxh128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
-                        rows.append((doc_id, doc_key, start, end - start, digest))
+                for start, end, words in line_units(text or "", min_words):
+                    digest = xxhash.xxh128_digest(words.encode("utf-8", "surrogatepass"))
+                    rows.append((doc_id, doc_key, start, end - start, digest))
                     if len(rows) >= HELD_UNITS:
                         yield table(rows)
                         rows = []
@@ -76,7 +113,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Returns ``doc_id, start, length, first_doc_id, first_start`` and
     ``doc_key``.  Occurrences are ranked by ``doc_id`` (nulls first), then
     position; repeated rows are one document and don't remove each other's
-    lines.  Null and empty texts have no lines.
+    lines.  A line and its sentences are reported each, so spans may overlap.
+    Null and empty texts have no lines.
     """
     lines = stored(hashed_lines(docs, min_words), "lines")
     place = F.struct("doc_id", "doc_key", "start")
@@ -101,6 +139,17 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
+def merged(starts, lengths) -> tuple[list[int], list[int]]:
+    """The given spans, which are in order, with those that touch or overlap made one."""
+    spans: list[list[int]] = []
+    for start, length in zip(starts, lengths):
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], start + length)
+        else:
+            spans.append([start, start + length])
+    return [a for a, _ in spans], [b - a for a, b in spans]
+
+
 def cut(text: str | None, starts, lengths) -> str | None:
     """``text`` without the given spans, which are in order and don't overlap."""
     if text is None or starts is None or not len(starts):
@@ -124,11 +173,17 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("removed"))
     )
 
+    @F.pandas_udf("start array<bigint>, length array<bigint>")
+    def merge(starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([merged(*row) for row in zip(starts, lengths)], columns=["start", "length"])
+
     @F.pandas_udf("string")
     def shorten(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
         return pd.Series([cut(*row) for row in zip(texts, starts, lengths)], dtype=object)
 
-    joined = attach(docs.drop("removed"), stored(spans, "removed-spans"), "left")
+    once = merge("removed.start", "removed.length")
+    apart = F.arrays_zip(once["start"], once["length"]).cast("array<struct<start:bigint,length:bigint>>").alias("removed")
+    joined = attach(docs.drop("removed"), stored(spans.select("doc_id", "doc_key", apart), "removed-spans"), "left")
     return joined.withColumn("text", shorten("text", F.col("removed.start"), F.col("removed.length")))
 
 

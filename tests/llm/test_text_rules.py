@@ -89,6 +89,16 @@ def test_passage_inside_other_text_is_found(spark):
     assert "".join(texts[1][a : a + n] for a, n in removed) == passage
 
 
+def test_short_sentences_and_unspaced_scripts_are_found(spark):
+    # Made-up text: a line and a passage of short sentences, and a Chinese line without any space.
+    short = "He came. She saw him. They all went home. It rained. "
+    chinese = "今天的天气非常好我们一起去公园散步吧"
+    texts = [f"{short}\n{chinese}\nend", f"{short}\nrest", f"Now for this. {short}That was that.", f"start\n{chinese}", "去公园\nHe came."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "rest", 2: "Now for this. That was that.", 3: "start\n", 4: texts[4]}
+
+
 def test_first_copy_of_a_line_stays(spark):
     shared = "one two three four five six seven eight nine ten"
     texts = [*ODD, f"alone\n{shared}\nend", f"{shared.upper()}  \nrest", f"short\n{shared}", "short\nline"]
