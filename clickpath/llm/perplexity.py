@@ -1,16 +1,17 @@
-"""Text quality by the perplexity of a modified Kneser-Ney model.
+"""Text quality by the perplexity of modified Kneser-Ney models.
 
-The model knows sequences of characters.  It is trained on all text labelled as
+One model knows words and their order and grows with the text (``wordmodel``).
+The other knows sequences of characters, which tell odd spellings from rare words.  It is trained on all text labelled as
 trusted: the counts of the longest sequences are added up in Spark, sharded by
 sequence, and joined with the counts of their contexts and continuations to
 interpolated probabilities.  Characters fall into 64 classes, so a sequence of
 four is a 24-bit number, and the finished model has a fixed size however much
-text it saw: one probability for each number, broadcast as a 64 MB table.
+text it saw: one probability for each number, broadcast as a 32 MB table.
 
 Texts fall into two folds, and each is scored by a model of the other one, so
 trusted documents get no advantage from having been learned.  A document is kept
-unless its perplexity exceeds a high quantile of the trusted documents of its
-language.
+unless its perplexity by either model exceeds a high quantile of the trusted
+documents of its language.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.common import corpus_table, stored
+from clickpath.llm.wordmodel import FOLDS, pair_counts, text_fold, with_word_surprise
 
-FOLDS = 2
 ORDER = 4
 CLASS_BITS = 6
 SLICE = 1 << 20
@@ -149,18 +150,14 @@ def model_table(counts: DataFrame) -> np.ndarray:
     return np.log(known)
 
 
-def text_fold() -> Column:
-    """The fold of a row's ``text``; copies are in the same one."""
-    return F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
-
-
 def with_surprise(docs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
     """``docs`` with ``surprise``, the mean negative log probability of the characters of ``text``.
 
     ``tables`` has the model for the texts of each fold.  ``surprise`` is null
     for null and empty texts.
     """
-    shared = [docs.sparkSession.sparkContext.broadcast(t) for t in tables]
+    # Half precision is off by less than a thousandth of each value.
+    shared = [docs.sparkSession.sparkContext.broadcast(t.astype(np.float16)) for t in tables]
 
     @F.pandas_udf("double")
     def surprise(texts: pd.Series, folds: pd.Series) -> pd.Series:
@@ -172,7 +169,10 @@ def with_surprise(docs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
 
 
 def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity, threshold, kept`` for every row of ``docs`` (``doc_id, text, lang``).
+    """Perplexities, thresholds and ``kept`` for every row of ``docs`` (``doc_id, text, lang``).
+
+    Returns ``doc_id, lang, perplexity, threshold`` (of characters),
+    ``word_perplexity, word_threshold`` and ``kept``.
 
     Texts whose ``labels`` (``doc_id, quality, toxic``) say quality 1 and not
     toxic are trusted.  Documents without text have no perplexity and aren't
@@ -187,21 +187,29 @@ def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     others = [learned.where(text_fold() != fold) for fold in range(FOLDS)]
     tables = [model_table(stored(sequence_counts(texts), "sequence-counts")) for texts in others]
     scored = with_surprise(docs.select("doc_id", "lang", "text"), tables)
+    scored = with_word_surprise(scored, stored(pair_counts(learned), "pair-counts"))
     scored = stored(scored.drop("text"), "surprise")
     sample = scored.where(F.col("surprise").isNotNull()).join(trusted, "doc_id", "left_semi")
-    high = F.percentile_approx("surprise", QUANTILE)
-    by_language = sample.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("n"), high.alias("own"))
-    overall = sample.agg(high.alias("overall")).first()["overall"]
+    measures = ["surprise", "word_surprise"]
+    high = [F.percentile_approx(m, QUANTILE).alias(f"{m}_limit") for m in measures]
+    by_language = sample.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("n"), *high)
+    overall = sample.agg(*high).first()
+    limits = {
+        f"{m}_limit": F.when(F.col("n") >= MIN_TRUSTED, F.col(f"{m}_limit")).otherwise(F.lit(overall[f"{m}_limit"]).cast("double"))
+        for m in measures
+    }
+    within = [F.coalesce(F.col(m) <= F.col(f"{m}_limit"), F.lit(True)) for m in measures]
     return (
-        scored.withColumn("overall", F.lit(overall).cast("double"))
-        .join(stored(by_language, "thresholds"), F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .withColumn("limit", F.when(F.col("n") >= MIN_TRUSTED, F.col("own")).otherwise(F.col("overall")))
+        scored.join(stored(by_language, "thresholds"), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .withColumns(limits)
         .select(
             "doc_id",
             "lang",
             F.exp("surprise").alias("perplexity"),
-            F.exp("limit").alias("threshold"),
-            (F.col("surprise").isNotNull() & F.coalesce(F.col("surprise") <= F.col("limit"), F.lit(True))).alias("kept"),
+            F.exp("surprise_limit").alias("threshold"),
+            F.exp("word_surprise").alias("word_perplexity"),
+            F.exp("word_surprise_limit").alias("word_threshold"),
+            (F.col("surprise").isNotNull() & within[0] & within[1]).alias("kept"),
         )
     )
 

@@ -8,7 +8,8 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from clickpath.llm import language, licenses, lines, outliers, perplexity
+from clickpath.llm import language, licenses, lines, outliers, perplexity, wordmodel
+from clickpath.llm.common import stored
 from clickpath.llm.license_texts import MIT
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -142,3 +143,35 @@ def test_limit_is_the_quantile_of_trusted_documents(spark):
     trusted = sorted(r.perplexity for r in rated if r.doc_id < 200)
     assert all(np.isclose(r.threshold, trusted[197]) for r in rated)
     assert [r.kept for r in rated if r.doc_id == 200] == [False]
+
+
+def test_word_probabilities_sum_to_one(spark):
+    rng = random.Random(4)
+    docs = documents(spark, [prose(rng, ["ba", "ti", "on", "re"], 80) for _ in range(60)])
+    counts = stored(wordmodel.pair_counts(docs), "pair-counts")
+    words, pairs, unknown = (x if isinstance(x, list) else x.toPandas() for x in wordmodel.word_model(counts))
+    for fold in range(2):
+        own = words[words.fold == fold].set_index("word")
+        assert np.isclose(own.p.sum() + unknown[fold], 1)
+        for first, seen in pairs[pairs.fold == fold].groupby("first"):
+            unseen = 1 - own.p[seen.second].sum()
+            assert np.isclose(seen.p.sum() + own.rest[first] * unseen, 1)
+
+
+def test_word_order_and_unknown_words_are_surprising(spark):
+    # Made-up sentences in Latin and Cyrillic script, their words shuffled, and words of the same letters.
+    rng = random.Random(5)
+    latin = "the old miller carried his heavy sacks over the narrow bridge before the rain began".split()
+    cyrillic = "старый мельник нёс тяжёлые мешки через узкий мост перед самым началом дождя".split()
+    texts = []
+    for words in (latin, cyrillic):
+        clean = [" ".join(words[i % 4 :] + words) for i in range(40)]
+        texts += [f"{text} {i}" for i, text in enumerate(clean)]
+        texts.append(" ".join(rng.sample(words * 2, 2 * len(words))))
+        texts.append(" ".join("".join(rng.sample(w, len(w))) + w[0] for w in words * 2))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(84) if i % 42 < 40], "doc_id bigint, quality int, toxic int")
+    rated = {r.doc_id: r for r in perplexity.rate_by_perplexity(documents(spark, texts), labels).collect()}
+    for start in (0, 42):
+        good = max(rated[start + i].word_perplexity for i in range(40))
+        for odd in (rated[start + 40], rated[start + 41]):
+            assert odd.word_perplexity > 2 * good and not odd.kept
