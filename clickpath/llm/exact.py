@@ -5,10 +5,10 @@ pass reduces each text to two numbers, its length and a hash of its beginning.
 Only texts that share both with another one are hashed in full; the text itself
 is never shuffled.
 
-Which texts those are is told to the second pass by marks: each pair of length
-and beginning sets one of ``MARK_ROWS * 64`` bits, so the broadcast table has a
-fixed largest size.  A text that shares a bit by chance is hashed in full for
-nothing, which costs time and changes no result.
+What is repeated is told to the next step by marks: each repeated length, and then
+each repeated pair of length and beginning, sets one of ``MARK_ROWS * 64`` bits, so
+the broadcast tables have a fixed largest size.  A text that shares a bit by chance
+is hashed in full for nothing, which costs time and changes no result.
 """
 
 from __future__ import annotations
@@ -31,24 +31,28 @@ def normalised(text: str = "text") -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), WHITE_SPACE, " ")
 
 
-def _mark(length: str, prefix: str) -> tuple[Column, Column]:
-    """Row and bit of the mark of a length and a beginning."""
-    place = F.pmod(F.xxhash64(length, prefix), F.lit(MARK_ROWS * 64))
+def _mark(columns: tuple[str, ...]) -> tuple[Column, Column]:
+    """Row and bit of the mark of a row's ``columns``."""
+    place = F.pmod(F.xxhash64(*columns), F.lit(MARK_ROWS * 64))
     return F.shiftrightunsigned(place, 6).alias("mark_row"), place.bitwiseAND(63).cast("int").alias("bit")
 
 
-def repeated_beginnings(texts: DataFrame) -> DataFrame:
-    """Marks (``mark_row, bits``) of the lengths and beginnings that two or more of ``texts`` share.
-
-    ``texts`` is a stored table of ``length, prefix``.  Lengths that occur once
-    go first, so their beginnings aren't grouped.
-    """
-    lengths = texts.groupBy("length").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("length")
-    shared = texts.join(lengths, "length", "left_semi").groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n"))
-    marks = shared.where("n > 1").select(*_mark("length", "prefix"))
+def repeated(texts: DataFrame, *columns: str) -> DataFrame:
+    """Marks (``mark_row, bits``) of the values that ``columns`` have in two rows or more."""
+    counts = texts.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    marks = counts.where("n > 1").select(*_mark(columns))
     return marks.groupBy("mark_row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
 
 
+def with_suspects(texts: DataFrame, marks: DataFrame, *columns: str) -> DataFrame:
+    """``texts`` with ``suspect``: whether the values of ``columns`` are marked as repeated."""
+    return (
+        texts.select("*", *_mark(columns))
+        .join(F.broadcast(marks), "mark_row", "left")
+        .select(*texts.columns, F.expr("coalesce(getbit(bits, bit), 0) = 1").alias("suspect"))
+    )
+
+
 def exact_copies(docs: DataFrame, with_digests: bool = False) -> DataFrame:
     """Every row of ``docs`` with its group of equal texts: ``doc_id, keep_id, group_size, kept``.
 
@@ -64,18 +68,15 @@ def exact_copies(docs: DataFrame, with_digests: bool = False) -> DataFrame:
     texts = docs.select("doc_id", normalised().alias("norm")).select(
         "*", F.length("norm").alias("length"), F.xxhash64(F.substring("norm", 1, PREFIX_CHARS)).alias("prefix")
     )
-    marks = stored(repeated_beginnings(stored(texts.select("length", "prefix"), "text-beginnings")), "repeated-beginnings")
-    suspect = F.expr("coalesce(getbit(bits, bit), 0) = 1")
+    beginnings = stored(texts.select("length", "prefix"), "text-beginnings")
+    same_length = with_suspects(beginnings, repeated(beginnings, "length"), "length").where("suspect")
+    marks = stored(repeated(same_length, "length", "prefix"), "repeated-beginnings")
     digest = F.unhex(F.sha2(F.col("norm").cast("binary"), 256))
-    hashed = (
-        texts.select("*", *_mark("length", "prefix"))
-        .join(F.broadcast(marks), "mark_row", "left")
-        .select(
-            "doc_id",
-            F.monotonically_increasing_id().alias("row"),
-            suspect.alias("suspect"),
-            (digest if with_digests else F.when(suspect, digest)).alias("digest"),
-        )
+    hashed = with_suspects(texts, marks, "length", "prefix").select(
+        "doc_id",
+        F.monotonically_increasing_id().alias("row"),
+        "suspect",
+        (digest if with_digests else F.when(F.col("suspect"), digest)).alias("digest"),
     )
     rows = stored(hashed, "text-digests")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row"))
