@@ -9,7 +9,8 @@ key the last one wins.
 
 The parser stops after the first object, so a value is read as an array between
 brackets with an end mark behind it: only a value that is exactly one object
-gives an array of that object and the mark.
+gives an array of that object and the mark.  The mark holds a hash of the value,
+which a value can't carry itself.
 """
 
 from __future__ import annotations
@@ -20,37 +21,51 @@ from pyspark.sql import functions as F
 JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 END_MARK = "_end"
 
-EVENT_ITEM_SCHEMA = "deviceId string, outerUserId string, eventName string, eventId string"
+EVENT_FIELDS = ["deviceId", "outerUserId", "eventName", "eventId"]
 
 
-def parse_object(value: Column, fields: str) -> Column:
-    """Struct of ``fields`` (a DDL list) of a value that is one JSON object; null for any other."""
-    marked = F.concat(F.lit("["), value, F.lit(f',{{"{END_MARK}":1}}]'))
-    parsed = F.from_json(marked, f"array<struct<{fields}, {END_MARK}: int>>", JSON_OPTIONS)
-    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & F.get(p, 0).isNotNull() & (F.get(p, 1)[END_MARK] == 1))
-    return F.get(F.get(whole, 0), 0)
+def end_mark(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
 
 
-def parse_envelope(value: Column | str = "value") -> Column:
-    """Struct of the ``businessType`` of a valid message value; null for an invalid one."""
-    return parse_object(F.col(value) if isinstance(value, str) else value, "businessType: string")
+def parse_marked(value: Column, fields: str) -> Column:
+    """``value`` and its end mark, read as objects with ``fields`` (a DDL list)."""
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{END_MARK}":"'), end_mark(value), F.lit('"}]'))
+    return F.from_json(marked, f"array<struct<{fields}, {END_MARK}: string>>", JSON_OPTIONS)
 
 
-def is_valid(parsed: Column) -> Column:
-    """True for a value that parsed as one JSON object; false otherwise, never null."""
-    return parsed.isNotNull()
+def only_object(parsed: Column, value: Column) -> Column:
+    """The struct of a parsed value that is one JSON object; null for any other."""
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[END_MARK] == end_mark(value)), F.get(parsed, 0))
 
 
-def business_type(parsed: Column) -> Column:
-    """The business type of a parsed envelope."""
-    return parsed.getField("businessType")
+# A list element that is text and may itself start an object.
+TEXT_OBJECT = r"""[\[,]\s*["'](?:\s|\\[nrt])*(?:\{|\\u00)"""
+
+
+def object_items(value: Column, name: str, fields: list[str]) -> Column:
+    """The elements of the array in field ``name`` as JSON text, null where they aren't objects with any of ``fields``.
+
+    Null unless the field is an array.  The parser returns text as it is, so a text
+    that holds an object looks like one.  Only in values where that may be so is
+    each element also looked up by its position.
+    """
+    items = F.from_json(value, f"{name} array<string>", JSON_OPTIONS)[name]
+    whole = F.from_json(value, f"{name} string", JSON_OPTIONS)[name]
+
+    def checked(item: Column, place: Column) -> Column:
+        path = F.concat(F.lit("$["), place.cast("string"), F.lit("]."))
+        found = F.coalesce(*[F.call_function("get_json_object", whole, F.concat(path, F.lit(f))) for f in fields])
+        return F.when(found.isNotNull(), item)
+
+    return F.when(value.rlike(TEXT_OBJECT), F.transform(items, checked)).otherwise(items)
 
 
 def data_items(value: Column) -> Column:
     """The elements of the ``data`` array of an envelope as JSON text; null unless it is an array."""
-    return F.from_json(value, "data array<string>", JSON_OPTIONS)["data"]
+    return object_items(value, "data", EVENT_FIELDS)
 
 
 def event_item(item: Column) -> Column:
     """The event fields of one element; null fields where it isn't an object."""
-    return F.from_json(item, EVENT_ITEM_SCHEMA, JSON_OPTIONS)
+    return F.from_json(item, ", ".join(f"{name} string" for name in EVENT_FIELDS), JSON_OPTIONS)

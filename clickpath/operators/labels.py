@@ -13,39 +13,38 @@ map-side pass over the records with no shuffle of record rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.messages import parse_object
+from clickpath.functions.messages import JSON_OPTIONS, object_items
+from clickpath.operators.shaping import with_object
 
 # Ids are read as text, so that a quoted number doesn't make a document unreadable.
-ATTR_FIELDS = "id: string, name: string, attrValList: array<struct<id: string, name: string, rule: string>>"
+ATTR_FIELDS = "id: string, name: string"
+VALUE_FIELDS = ["id", "name", "rule"]
 RULE_COLUMNS = ["def_id", "attr_id", "attr_name", "pos", "val_id", "val_name", "rule"]
 
 
-def _parsed(defs: DataFrame) -> DataFrame:
-    return defs.select("def_id", "doc", parse_object(F.col("doc"), ATTR_FIELDS).alias("a"))
-
-
-def _is_object() -> Column:
-    """Whether ``doc`` is one JSON object, whatever its fields hold."""
-    return parse_object(F.col("doc"), "name: string").isNotNull()
+def parsed_definitions(defs: DataFrame) -> DataFrame:
+    """``def_id, doc, attr``; ``attr`` is null where ``doc`` isn't one JSON object."""
+    return with_object(defs.select("def_id", "doc"), "doc", ATTR_FIELDS, "attr")
 
 
 def load_rules(defs: DataFrame) -> DataFrame:
     """One rule row per listed value: ``def_id, attr_id, attr_name, pos, val_id, val_name, rule``.
 
     A document with an empty, null or missing value list gives one row with
-    null ``pos``, ``val_id``, ``val_name`` and ``rule``; documents that do not
-    parse give none (see :func:`rejected_definitions`).
+    null ``pos``, ``val_id``, ``val_name`` and ``rule``; an element that is no object
+    keeps its row, with null value columns.  Documents that do not parse give none (see :func:`rejected_definitions`).
     """
-    parsed = _parsed(defs.where(_is_object()))
-    exploded = parsed.select(
+    listed = parsed_definitions(defs).where("attr is not null").select(
         "def_id",
-        F.col("a.id").try_cast("int").alias("attr_id"),
-        F.col("a.name").alias("attr_name"),
-        F.posexplode_outer("a.attrValList").alias("pos", "v"),
+        F.col("attr.id").try_cast("int").alias("attr_id"),
+        F.col("attr.name").alias("attr_name"),
+        F.posexplode_outer(object_items(F.col("doc"), "attrValList", VALUE_FIELDS)).alias("pos", "item"),
     )
+    value = F.from_json("item", ", ".join(f"{name} string" for name in VALUE_FIELDS), JSON_OPTIONS)
+    exploded = listed.withColumn("v", value)
     return exploded.select(
         "def_id",
         "attr_id",
@@ -59,7 +58,7 @@ def load_rules(defs: DataFrame) -> DataFrame:
 
 def rejected_definitions(defs: DataFrame) -> DataFrame:
     """Definition documents that do not parse as one JSON object (the quarantine)."""
-    return defs.where(~_is_object()).select("def_id", "doc")
+    return parsed_definitions(defs).where("attr is null").select("def_id", "doc")
 
 
 def first_matches(rules: DataFrame) -> DataFrame:

@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.messages import business_type, data_items, event_item, is_valid, parse_envelope
-from clickpath.operators.shaping import computed_once
+from clickpath.functions.messages import data_items, event_item
+from clickpath.operators.shaping import with_object
+
+
+ENVELOPE = "businessType: string"
 
 
 def with_type(messages: DataFrame) -> DataFrame:
     """Add ``valid`` and ``business_type`` (null for invalid values)."""
-    parsed = parse_envelope("value")
-    typed = messages.withColumn("_m", parsed).select(
-        "*",
-        is_valid(F.col("_m")).alias("valid"),
-        F.when(is_valid(F.col("_m")), business_type(F.col("_m"))).alias("business_type"),
-    ).drop("_m")
-    return computed_once(typed, ["valid", "business_type"])
+    return (
+        with_object(messages, "value", ENVELOPE, "_m")
+        .withColumns({"valid": F.col("_m").isNotNull(), "business_type": F.col("_m.businessType")})
+        .drop("_m")
+    )
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
@@ -43,14 +44,12 @@ def validity_by_topic(messages: DataFrame) -> DataFrame:
 
 def explode_envelopes(messages: DataFrame) -> DataFrame:
     """One row per event carried in the ``data`` array of a valid envelope."""
-    parsed = computed_once(
-        messages.select("topic", "partition", "offset", "value", parse_envelope("value").alias("_m")), ["_m"]
-    ).where(is_valid(F.col("_m")))
-    items = parsed.select(
+    valid = valid_messages(messages.select("topic", "partition", "offset", "value"))
+    items = valid.select(
         "topic",
         "partition",
         "offset",
-        business_type(F.col("_m")).alias("business_type"),
+        "business_type",
         F.posexplode(data_items(F.col("value"))).alias("pos", "item"),
     ).withColumn("e", event_item(F.col("item")))
     return items.select(

@@ -58,6 +58,20 @@ def test_rules_quarantine_and_empty_lists(spark):
     assert sorted((r.attr_id, r.attr_val_id) for r in labels) == [(5, None), (6, None), (7, 71), (10, None)]
 
 
+def test_mistyped_list_elements_keep_their_row(spark):
+    # Made-up definitions whose value lists hold numbers, text and nulls beside objects.
+    docs = [
+        (1, """{"id":1,"attrValList":[1,{"id":1,"name":"m","rule":"{\\"eq\\":1}"},null,"{\\"id\\":5}"]}"""),
+        (2, """{'id':2,'attrValList':{'id':1}}"""),
+    ]
+    rules = lb.load_rules(spark.createDataFrame(docs, "def_id int, doc string"))
+    got = sorted((r.def_id, r.pos is not None, r.pos, r.val_id, r.val_name, r.rule) for r in rules.collect())
+    assert got == [
+        (1, True, 0, None, None, None), (1, True, 1, 1, "m", '{"eq":1}'), (1, True, 2, None, None, None),
+        (1, True, 3, None, None, None), (2, False, None, None, None, None),
+    ]
+
+
 def test_label_jobs_on_the_tables(spark, sf001):
     labels = ps.label_users(spark, sf001).collect()
     auth = brute.rows(sf001, "auth_records")

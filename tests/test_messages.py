@@ -112,6 +112,7 @@ def test_batch_word_counts_sum_to_running_counts(spark, sf001):
     [
         ('{"a":1}', True), (" {'a':1}\n", True), ("{a:1}", True), ("{}", True),
         ('{"a":1} {"b":2}', False), ('{"a":1}}', False), ('{"a":1} junk}', False), ('{"a":1},{"b":2}', False),
+        ('{"a":1},{"_end":1}] junk', False), ('{"a":1},{"_end":"1"}] junk', False), ('{"a":1},{"_end":"1"}', False),
         ('{"a":1', False), ("[1]", False), ('"{}"', False), ("5", False), ("null", False), ("", False), (None, False),
     ],
 )
@@ -126,3 +127,19 @@ def test_envelope_elements_keep_their_rows(spark):
     messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string")
     got = sorted((r.offset, r.pos, r.device_id) for r in explode_envelopes(messages).collect())
     assert got == [(0, 0, None), (0, 1, "d"), (0, 2, None)]
+
+
+def test_text_elements_are_not_read_as_objects(spark):
+    # Made-up envelopes: some elements are text that holds an object.
+    values = [
+        """{"data":["{\\"deviceId\\":\\"x\\"}",{"deviceId":"d"}, ' {deviceId:1}',{"eventId":7}]}""",
+        """{data:["\\u007b\\"deviceId\\":1}",{'deviceId':'["{'}]}""",
+        """{"data":[{"eventName":"{\\"deviceId\\":1}","deviceId":2}]}""",
+    ]
+    rows = [("t", 0, i, v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string")
+    got = sorted((r.offset, r.pos, r.device_id, r.event_id) for r in explode_envelopes(messages).collect())
+    assert got == [
+        (0, 0, None, None), (0, 1, "d", None), (0, 2, None, None), (0, 3, None, "7"),
+        (1, 0, None, None), (1, 1, '["{', None), (2, 0, "2", None),
+    ]

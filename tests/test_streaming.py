@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pyarrow as pa
@@ -47,10 +48,11 @@ class Topic:
                 self.offset += 1
         cols = list(zip(*records)) if records else [[] for _ in SCHEMA]
         table = pa.table({f.name: pa.array(c, type=f.type) for f, c in zip(SCHEMA, cols)}, schema=SCHEMA)
-        import os
-
         os.makedirs(self.path, exist_ok=True)
-        pq.write_table(table, f"{self.path}/part-{self.files:05d}.parquet")
+        file = f"{self.path}/part-{self.files:05d}.parquet"
+        pq.write_table(table, file)
+        # The stream takes files by their time, so each gets one of its own.
+        os.utime(file, (1_700_000_000 + self.files,) * 2)
         self.files += 1
         return records
 
