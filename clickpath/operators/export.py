@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.operators.events import EVENT_COLUMNS
+from clickpath.operators.events import EVENT_COLUMNS, valid_events
+from clickpath.operators.messages import explode_envelopes
 from clickpath.sources.workspace import new_folder
 
 ENRICHED_COLUMNS = [*EVENT_COLUMNS, "biz_user_id"]
@@ -176,6 +177,17 @@ def envelopes(
     )
 
 
+def unpublished_events(event_lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """The distinct valid events whose id no ``CollectEvent`` message carries.
+
+    Both sides are reduced to distinct rows of their few columns first, so no line
+    or message payload is shuffled and copies cost nothing.  Only the id decides.
+    """
+    sent = explode_envelopes(messages).where(F.col("business_type") == BUSINESS_TYPE).select("event_id")
+    events = valid_events(event_lines).select(*EVENT_COLUMNS).distinct()
+    return events.join(sent.where("event_id is not null").distinct(), "event_id", "left_anti").select(*EVENT_COLUMNS)
+
+
 def envelope_sizes(env: DataFrame, limit: int = MESSAGE_LIMIT_BYTES) -> DataFrame:
     """Payload size of each envelope in UTF-8 bytes and whether it exceeds ``limit``."""
     n_bytes = F.octet_length("value").cast("bigint")

@@ -107,6 +107,15 @@ def export_events_for_users(spark: SparkSession, data_dir: str, user_ids: list[s
     return export_pages(spark, data_dir, user_ids=user_ids if user_ids is not None else ["4200017"])
 
 
+def find_unpublished_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported events whose id no envelope on the topics carries; stored for a later export."""
+    prepare(spark)
+    missing = ex.unpublished_events(table(spark, data_dir, "event_lines"), table(spark, data_dir, "messages"))
+    out = folder(spark, "unpublished_events")
+    missing.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def envelope_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes per envelope, flagged above the broker's default message limit."""
     enriched = enriched_events(spark, data_dir)

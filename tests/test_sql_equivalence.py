@@ -8,6 +8,7 @@ from clickpath.plans import events as pe
 from clickpath.plans import identity as pi
 from clickpath.plans import messages as pm
 from clickpath.plans import stores as ps
+from clickpath.plans import users as pu
 from tests.conftest import assert_same
 
 CASES = [
@@ -27,6 +28,8 @@ CASES = [
     (pe.device_user_links, pe.DEVICE_USER_LINKS_SQL),
     (pe.top_event_names_per_day, pe.TOP_EVENT_NAMES_PER_DAY_SQL),
     (pe.session_summary, pe.SESSION_SUMMARY_SQL),
+    (pu.purchase_funnel, pu.PURCHASE_FUNNEL_SQL),
+    (pu.user_retention, pu.USER_RETENTION_SQL),
     (pi.ingest_property_lines, pi.INGEST_PROPERTY_LINES_SQL),
     (ps.write_activity_keys, ps.WRITE_ACTIVITY_KEYS_SQL),
     (ps.activity_by_user_range, ps.ACTIVITY_BY_USER_RANGE_SQL),
