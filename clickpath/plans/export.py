@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickpath.operators import events as ev
 from clickpath.operators import export as ex
 from clickpath.operators import identity as idn
+from clickpath.operators.sized_pages import paginate_by_size
 from clickpath.plans.common import TRACKER_ID_KEY, folder, prepare, table
 from clickpath.sources.messages import MessageSink, publish, read_published
 from clickpath.streaming.export import export_new_files, published_path
@@ -46,10 +47,19 @@ def build_envelopes(
     start_date: str | None = START_DATE,
     page_size: int = ex.PAGE_SIZE,
     page_no: int = ex.PAGE_NO,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """Number, page and wrap enriched records; store ``page_index, n_records, value`` under ``work``."""
+    """Number, page and wrap enriched records; store ``page_index, n_records, value`` under ``work``.
+
+    With ``max_bytes`` the pages are filled up to that size of their envelopes,
+    whatever number of records it takes.
+    """
     numbered = ex.number_rows(spark, enriched, ex.EXPORT_ORDER, f"{work}/numbered")
-    pages = ex.envelopes(ex.paginate(numbered, page_size), start_date, page_no=page_no)
+    if max_bytes is None:
+        paged = ex.paginate(numbered, page_size)
+    else:
+        paged = paginate_by_size(numbered, start_date, max_bytes, page_no=page_no)
+    pages = ex.envelopes(paged, start_date, page_no=page_no)
     pages.write.parquet(f"{work}/envelopes")
     return spark.read.parquet(f"{work}/envelopes")
 
@@ -107,6 +117,14 @@ def export_events_for_users(spark: SparkSession, data_dir: str, user_ids: list[s
     return export_pages(spark, data_dir, user_ids=user_ids if user_ids is not None else ["4200017"])
 
 
+def export_events_by_size(spark: SparkSession, data_dir: str, max_bytes: int = ex.MESSAGE_LIMIT_BYTES) -> DataFrame:
+    """All valid events in envelopes filled up to the message size limit, published one message each."""
+    work = folder(spark, "sized_export")
+    env = build_envelopes(spark, enriched_events(spark, data_dir), work, max_bytes=max_bytes)
+    publish(env, MessageSink(kind="text", path=f"{work}/published"))
+    return env.select("page_index", "n_records", F.octet_length("value").cast("bigint").alias("n_bytes"), "value")
+
+
 def find_unpublished_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported events whose id no envelope on the topics carries; stored for a later export."""
     prepare(spark)
