@@ -16,7 +16,9 @@ from clickpath.plans.common import TRACKER_ID_KEY, folder, prepare, table
 from clickpath.plans.identity import identities
 from clickpath.sources.messages import MessageSource, message_stream, partition_offsets, read_messages
 from clickpath.sources.tables import MESSAGE_SCHEMA
+from clickpath.streaming import activity as sa
 from clickpath.streaming import messages as sm
+from clickpath.streaming import offsets as so
 from clickpath.streaming.export import event_line_stream, read_enriched, stream_enrich
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -84,6 +86,23 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.read_output(spark, out, MESSAGE_SCHEMA)
 
 
+def track_arrived_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of arrived offsets per topic partition: lost and redelivered messages show between and in them."""
+    return so.arrived_offsets(spark, _stream_job(spark, data_dir, so.track_offsets, "arrived_offsets"))
+
+
+def live_user_activity(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY) -> DataFrame:
+    """Events carried on the topics and the latest time, per business user, merged into a stored table."""
+    ids = identities(spark, data_dir, key)
+
+    def job(stream: DataFrame, checkpoint: str, output: str, trigger: dict):
+        return sa.keep_activity(stream, ids, checkpoint, output, trigger)
+
+    out = _stream_job(spark, data_dir, job, "live_user_activity")
+    sa.merge_changes(spark, out)
+    return sa.user_activity(spark, out)
+
+
 def messages_from_offsets(
     spark: SparkSession,
     data_dir: str,
