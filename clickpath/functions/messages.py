@@ -53,12 +53,16 @@ def object_items(value: Column, name: str, fields: list[str]) -> Column:
     items = F.from_json(value, f"{name} array<string>", JSON_OPTIONS)[name]
     whole = F.from_json(value, f"{name} string", JSON_OPTIONS)[name]
 
-    def checked(item: Column, place: Column) -> Column:
-        path = F.concat(F.lit("$["), place.cast("string"), F.lit("]."))
-        found = F.coalesce(*[F.call_function("get_json_object", whole, F.concat(path, F.lit(f))) for f in fields])
-        return F.when(found.isNotNull(), item)
+    def checked(text: Column) -> Column:
+        def kept(item: Column, place: Column) -> Column:
+            path = F.concat(F.lit("$["), place.cast("string"), F.lit("]."))
+            found = [F.call_function("get_json_object", text, F.concat(path, F.lit(field))) for field in fields]
+            return F.when(F.coalesce(*found).isNotNull(), item)
 
-    return F.when(value.rlike(TEXT_OBJECT), F.transform(items, checked)).otherwise(items)
+        return F.transform(items, kept)
+
+    # The one-element array has the list's text made once, not for each element.
+    return F.when(value.rlike(TEXT_OBJECT), F.get(F.transform(F.array(whole), checked), 0)).otherwise(items)
 
 
 def data_items(value: Column) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions.crypto import decrypt_failure_reason
 from clickpath.operators import events as ev
 from clickpath.operators import export as ex
 from clickpath.operators import identity as idn
@@ -64,23 +65,36 @@ def build_envelopes(
     return spark.read.parquet(f"{work}/envelopes")
 
 
-def store_rejects(spark: SparkSession, data_dir: str, work: str, key: str = TRACKER_ID_KEY) -> None:
-    """Store under ``work/rejected`` what an export leaves out: ``src_file, line_no, reason, text``.
+def parse_inputs(spark: SparkSession, data_dir: str, work: str, key: str = TRACKER_ID_KEY) -> tuple[DataFrame, DataFrame]:
+    """Parse each export once; return its valid events and the identity table, read from what was stored.
 
-    ``text`` is the whole line of an event or property with too few fields, and
-    the ciphertext of a business id that fails to decrypt.
+    What an export leaves out is stored under ``work/rejected``: ``src_file,
+    line_no, reason, text``.  ``text`` is the whole line of an event or property
+    with too few fields, and the ciphertext of a business id that fails to decrypt.
     """
-    properties = table(spark, data_dir, "property_lines")
+    prepare(spark, key)
     place = ["src_file", "line_no"]
-    events = ev.parse_event_lines(table(spark, data_dir, "event_lines"), keep_line=True).where(~F.col("valid"))
-    short = idn.parse_property_lines(properties).where(~F.col("valid"))
-    failed = idn.decrypt_failures(properties, key)
-    rejected = (
-        events.select(*place, F.lit("short_event").alias("reason"), F.col("line").alias("text"))
-        .unionByName(short.select(*place, F.lit("short_property").alias("reason"), F.col("rejected_line").alias("text")))
-        .unionByName(failed.select(*place, "reason", F.col("cipher").alias("text")))
+    events = ev.parse_event_lines(table(spark, data_dir, "event_lines"), keep_line=True)
+    short = F.when(~F.col("valid"), F.col("line")).alias("text")
+    events = events.select(*place, "valid", *ev.EVENT_COLUMNS, short)
+
+    properties = idn.parse_property_lines(table(spark, data_dir, "property_lines"))
+    named = properties.where(~F.col("valid") | (F.col("prop_name") == idn.APP_USER_ID))
+    decrypted = idn.decrypt_identities(named.withColumnRenamed("prop_value", "cipher"), key)
+    failure = F.when(~F.col("valid"), "short_property").when(~F.col("decrypt_ok"), decrypt_failure_reason(F.col("cipher"), key))
+    ids = decrypted.select(
+        *place, "valid", "outer_user_id", "biz_user_id", failure.alias("reason"), F.coalesce("rejected_line", "cipher").alias("text")
     )
+
+    def split_by_validity(parsed: DataFrame, name: str) -> DataFrame:
+        parsed.write.partitionBy("valid").parquet(f"{work}/{name}")
+        return spark.read.schema(parsed.schema).parquet(f"{work}/{name}")
+
+    events, ids = split_by_validity(events, "events"), split_by_validity(ids, "identities")
+    rejected = events.where(~F.col("valid")).select(*place, F.lit("short_event").alias("reason"), "text")
+    rejected = rejected.unionByName(ids.where("reason is not null").select(*place, "reason", "text"))
     rejected.write.parquet(f"{work}/rejected")
+    return events.where("valid"), ids.where("valid")
 
 
 def export_pages(
@@ -97,11 +111,13 @@ def export_pages(
 
     In ``on_missing='error'`` mode an event without an identity stops the job
     before anything is written.  Returns the stored envelopes; what could not
-    be exported lies beside them (see :func:`store_rejects`).
+    be exported lies beside them (see :func:`parse_inputs`).
     """
-    enriched = enriched_events(spark, data_dir, key, user_ids, on_missing)
+    if on_missing != "keep":
+        enriched_events(spark, data_dir, key, user_ids, on_missing)
     work = folder(spark, "export")
-    store_rejects(spark, data_dir, work, key)
+    events, ids = parse_inputs(spark, data_dir, work, key)
+    enriched = ex.enrich(ev.filter_users(events, user_ids), ids)
     env = build_envelopes(spark, enriched, work, start_date, page_size)
     publish(env, sink or MessageSink(kind="text", path=f"{work}/published"))
     return env

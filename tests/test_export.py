@@ -111,7 +111,7 @@ def test_export_keeps_what_it_leaves_out(spark, scratch):
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{scratch}/{name}.parquet")
-    px.store_rejects(spark, scratch, f"{scratch}/out")
+    px.parse_inputs(spark, scratch, f"{scratch}/out")
     assert {tuple(r) for r in spark.read.parquet(f"{scratch}/out/rejected").collect()} == {
         ("f", 2, "short_event", "too\tshort"), ("p", 1, "short_property", "a\tb"), ("p", 2, "not_hex", "zz")
     }
