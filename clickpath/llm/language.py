@@ -1,10 +1,10 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Training counts every n-gram of the labelled texts per language and hash
-bucket; Spark adds the counts up, and only the finished matrix, languages by
-buckets, reaches the Spark driver and is broadcast.  Scoring looks the
-n-grams of a batch of whole texts up in the matrix with numpy and adds the log
-probabilities per text.
+bucket; Spark adds the counts up, and only the finished matrices, languages by
+buckets, reach the Spark driver and are broadcast, one for each 64 languages.
+Scoring looks the n-grams of a batch of whole texts up in a matrix with numpy and
+adds the log probabilities per text; the best language of all matrices wins.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.common import corpus_table
+from clickpath.llm.common import corpus_table, stored
 
 BUCKET_BITS = 16
 MAX_GRAM = 4
-# Bounds the matrix that is broadcast: at most 64 x 65,536 doubles, 32 MB.
-MAX_LANGUAGES = 64
+# Languages of a matrix: at most 64 x 65,536 doubles, 32 MB.  More languages take more matrices.
+MATRIX_LANGUAGES = 64
 SMOOTHING = 0.1
 # Characters turned into n-grams at a time.
 SLICE = 1 << 18
@@ -82,7 +82,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                if lang not in totals and len(totals) == MAX_LANGUAGES:
+                if lang not in totals and len(totals) == MATRIX_LANGUAGES:
                     yield from rows(totals)
                     totals = {}
                 total = totals.setdefault(lang, np.zeros((1 << BUCKET_BITS) + 1, dtype=np.int64))
@@ -103,61 +103,81 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 
 
 class LanguageModel:
-    """Log probabilities of hash buckets per language."""
+    """Log probabilities of hash buckets for up to ``MATRIX_LANGUAGES`` languages."""
 
     def __init__(self, languages: list[str], prior: np.ndarray, weights: np.ndarray):
         self.languages, self.prior, self.weights = languages, prior, weights
 
     @classmethod
-    def from_counts(cls, counts: pd.DataFrame) -> LanguageModel:
+    def from_counts(cls, counts: pd.DataFrame, documents: int) -> LanguageModel:
+        """``documents`` is the number of documents of all languages, also those of other matrices."""
         languages = sorted(counts["lang"].unique())
         table = np.zeros((len(languages), (1 << BUCKET_BITS) + 1))
         table[np.searchsorted(languages, counts["lang"]), counts["bucket"]] = counts["n"]
         docs, grams = table[:, -1], table[:, :-1] + SMOOTHING
-        return cls(languages, np.log(docs / docs.sum()), np.log(grams / grams.sum(axis=1, keepdims=True)))
+        return cls(languages, np.log(docs / documents), np.log(grams / grams.sum(axis=1, keepdims=True)))
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior probability."""
+    def rate(self, texts: list[str | None]) -> pd.DataFrame:
+        """The likeliest language of each text, its log probability and that of all languages together.
+
+        ``lang`` is null for a text without a letter.
+        """
         whole = [t or "" for t in texts]
         scores = np.tile(self.prior, (len(whole), 1))
         for codes, owners, starts in _slices(whole):
             for _, buckets in gram_buckets(codes):
                 for k, weights in enumerate(self.weights):
                     np.add.at(scores[:, k], owners, np.add.reduceat(weights[buckets], starts))
-        best = scores.argmax(axis=1)
-        posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        known = np.array([has_letter(t) for t in whole], dtype=bool)
-        names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, known)]
-        return names, np.where(known, posterior, 0.0)
+        best = scores.max(axis=1)
+        together = best + np.log(np.exp(scores - best[:, None]).sum(axis=1))
+        names = [self.languages[k] if has_letter(t) else None for k, t in zip(scores.argmax(axis=1), whole)]
+        return pd.DataFrame({"lang": names, "best": best, "together": together})
 
 
-def train(labelled: DataFrame) -> LanguageModel | None:
-    """A model of the rows of ``labelled`` that have a text and a ``lang``; None if there are none."""
+def train(labelled: DataFrame) -> list[LanguageModel] | None:
+    """Models of the rows of ``labelled`` that have a text and a ``lang``; None if there are none."""
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = known.select("lang").distinct().limit(MAX_LANGUAGES + 1).count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages: the model would exceed its size bound")
-    return LanguageModel.from_counts(gram_counts(known).toPandas()) if languages else None
+    counts = stored(gram_counts(known), "gram-counts")
+    documents = {r["lang"]: r["n"] for r in counts.where("bucket = -1").orderBy("lang").collect()}
+    languages, total = list(documents), sum(documents.values())
+    models = []
+    for i in range(0, len(languages), MATRIX_LANGUAGES):
+        own = counts.where(F.col("lang").between(languages[i], languages[i : i + MATRIX_LANGUAGES][-1]))
+        models.append(LanguageModel.from_counts(own.toPandas(), total))
+    return models or None
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def predict_languages(docs: DataFrame, models: list[LanguageModel] | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the text alone.
 
     Null texts and texts without a letter get ``und`` and score 0, as does
     every text when there is no model.
     """
-    if model is None:
+    if models is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = shared.value.predict(texts.tolist())
-        return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    # Not deterministic to Spark, or a filter on the result would predict a second time.
-    result = docs.withColumn("_predicted", predict.asNondeterministic()("text"))
-    return result.withColumns({"lang_pred": "_predicted.lang_pred", "score": "_predicted.score"}).drop("_predicted")
+    def rating(model: LanguageModel) -> Column:
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        @F.pandas_udf("lang string, best double, together double")
+        def rate(texts: pd.Series) -> pd.DataFrame:
+            return shared.value.rate(texts.tolist())
+
+        # Not deterministic to Spark, or a filter on the result would predict a second time.
+        return rate.asNondeterministic()("text")
+
+    names = [f"_rated_{i}" for i in range(len(models))]
+    result = docs.withColumns({name: rating(model) for name, model in zip(names, models)})
+    # Equal scores go to the language that sorts first, which is in the earlier model.
+    options = [F.struct(F.col(name)["best"].alias("best"), F.lit(-i).alias("order"), F.col(name)["lang"].alias("lang")) for i, name in enumerate(names)]
+    result = result.withColumn("_best", F.greatest(*options) if len(options) > 1 else options[0])
+    shares = sum(F.exp(F.col(name)["together"] - F.col("_best.best")) for name in names)
+    return result.withColumns(
+        {
+            "lang_pred": F.coalesce("_best.lang", F.lit(UNDETERMINED)),
+            "score": F.when(F.col("_best.lang").isNull(), 0.0).otherwise(1 / shares),
+        }
+    ).drop("_best", *names)
 
 
 def is_held_out() -> Column:

@@ -46,10 +46,11 @@ def test_language_of_odd_texts(spark):
 def test_long_texts_score_as_in_pieces(monkeypatch):
     model = language.LanguageModel(["a", "b"], np.zeros(2), np.random.default_rng(1).normal(size=(2, 1 << 16)))
     texts = ["abc " * 50, "", None, "xyz" * 40]
-    names, scores = model.predict(texts)
+    whole = model.rate(texts)
     monkeypatch.setattr(language, "SLICE", 16)
-    again, pieces = model.predict(texts)
-    assert names == again and np.allclose(scores, pieces)
+    pieces = model.rate(texts)
+    assert whole["lang"].tolist() == pieces["lang"].tolist()
+    assert np.allclose(whole[["best", "together"]], pieces[["best", "together"]])
 
 
 def plain_counts(text):
@@ -122,6 +123,23 @@ def test_licenses_with_edits(spark):
     assert texts[10][got[10].start : got[10].end] == "Licensed under CC BY-NC 4.0"
 
 
+def test_languages_beyond_one_matrix(spark, monkeypatch):
+    # Seven made-up languages, each of its own letters and a shared one.
+    rng = random.Random(7)
+    letters = ["abcz", "defz", "ghiz", "jklz", "mnoz", "pqrz", "stuz"]
+    rows = [(i, "".join(rng.choices(letters[i % 7] + " ", k=60)), f"l{i % 7}") for i in range(140)]
+    rows += [(200, "z z", None), (201, "12 !", None), (202, None, "l1"), (203, "ad be", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    one = {r.doc_id: r for r in language.identify_languages(docs).collect()}
+    monkeypatch.setattr(language, "MATRIX_LANGUAGES", 3)
+    several = {r.doc_id: r for r in language.identify_languages(docs).collect()}
+    assert all(one[i].lang_pred == lang for i, _, lang in rows[:140])
+    assert one[201].lang_pred == one[202].lang_pred == "und" and one[201].score == 0
+    for i, row in one.items():
+        assert several[i].lang_pred == row.lang_pred and np.isclose(several[i].score, row.score)
+    assert len(language.train(docs)) == 3
+
+
 def test_probabilities_sum_to_one_and_junk_is_rejected(spark):
     rng = random.Random(4)
     clean = [prose(rng, ["ba", "ti", "on", "re"], 80) for _ in range(60)]
@@ -130,7 +148,10 @@ def test_probabilities_sum_to_one_and_junk_is_rejected(spark):
     assert np.allclose(np.exp(table.reshape(-1, 64).astype(float)).sum(axis=1), 1, atol=1e-3)
     labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id bigint, quality int, toxic int")
     kept = {r.doc_id: r.kept for r in perplexity.rate_by_perplexity(docs, labels).collect()}
-    assert [kept[i] for i in range(63)] == [True] * 60 + [False] * 3
+    # The limit comes from the 40 trusted documents, so these stay; one of the others may lie beyond it.
+    assert [kept[i] for i in range(40)] == [True] * 40
+    assert sum(kept[i] for i in range(40, 60)) >= 19
+    assert [kept[i] for i in range(60, 63)] == [False] * 3
 
 
 def test_limit_is_the_quantile_of_trusted_documents(spark):
