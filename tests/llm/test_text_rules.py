@@ -49,7 +49,7 @@ def test_long_texts_score_as_in_pieces(monkeypatch):
     whole = model.rate(texts)
     monkeypatch.setattr(language, "SLICE", 16)
     pieces = model.rate(texts)
-    assert whole["lang"].tolist() == pieces["lang"].tolist()
+    assert whole["lang"].equals(pieces["lang"])
     assert np.allclose(whole[["best", "together"]], pieces[["best", "together"]])
 
 
