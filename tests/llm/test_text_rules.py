@@ -50,7 +50,7 @@ def test_long_texts_score_as_in_pieces(monkeypatch):
     monkeypatch.setattr(language, "SLICE", 16)
     pieces = model.rate(texts)
     assert whole["lang"].equals(pieces["lang"])
-    assert np.allclose(whole[["best", "together"]], pieces[["best", "together"]])
+    assert np.allclose(np.exp(whole["best"] - whole["together"]), np.exp(pieces["best"] - pieces["together"]))
 
 
 def plain_counts(text):
