@@ -1,69 +1,45 @@
 """Interleaving sources at target weights with proportionate-fair schedules.
 
-The documents of each source form blocks, and one block runs in each slot.  A
-source with weight ``w`` releases its block ``k`` at slot ``floor(k / w)`` and must
-have run it by ``ceil((k + 1) / w)``; running the released block with the
-earliest deadline keeps every source within one block of its exact share at
-all times.
-
-With weights in whole parts of ``PERIOD`` slots the schedule repeats, so one
-period is worked out and every document finds its slot by arithmetic from its
-number within the source.  When a source runs out, the others go on at
-renormalised weights: the schedule is a short list of phases whose size depends
-on the number of sources, not on the documents.
+Every source has an exact share of all documents placed so far: its weight among
+the sources that still have some.  The mixture is cut into rounds that are just
+long enough for each source to run in every one.  At a round's ends the exact
+shares are rounded to whole turns, so nothing adds up from round to round.  Within
+a round a source with ``q`` turns of ``n`` slots releases its turn ``k`` at slot
+``floor(k * n / q)`` and must have run it by ``ceil((k + 1) * n / q)``; the released
+turn with the earliest deadline runs.
+
+Rounding and order are each less than one turn off.  A turn is half a block, so
+every source stays within one block of its exact share.  In a round in which a
+source runs out, this holds at the round's ends.
+
+Rounds don't depend on each other: tasks work them out in parallel from one number
+per source, and documents find their slot by a join.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.common import attach, corpus_table, document_key, number_within, stored
 
 BLOCK_DOCUMENTS = 16
-# Weights are rounded to whole parts of this many slots.
-PERIOD = 1000
-# Bounds the schedule that is broadcast: phases times PERIOD numbers.
-MAX_SOURCES = 1000
 # Without given weights a source weighs its number of documents to this power.
 TEMPERATURE = 0.5
+# Slots that a task holds before it passes them on.
+HELD_SLOTS = 1 << 16
 
-
-class Phase(NamedTuple):
-    """How one source runs from block ``first_block`` on, until it or another runs out."""
-
-    source: str | None
-    phase: int
-    first_block: int
-    end_block: int
-    first_slot: int
-    quota: int
-    period: int
-    slots: list[int]
-
-
-PHASE_SCHEMA = (
-    "of_source string, phase int, first_block bigint, end_block bigint, first_slot bigint, "
-    "quota bigint, period bigint, slots array<bigint>"
-)
-
-
-def quotas(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Whole slots of a period for each weight: at least one, largest remainders first."""
-    total = sum(weights)
-    exact = [w / total * period for w in weights]
-    whole = [max(1, int(x)) for x in exact]
-    order = sorted(range(len(weights)), key=lambda i: whole[i] - exact[i])
-    for i in order[: max(0, period - sum(whole))]:
-        whole[i] += 1
-    return whole
+SLOT_SCHEMA = "of_source string, turn bigint, slot bigint, release bigint, deadline bigint, phase int"
 
 
 def fair_slots(quota: list[int]) -> list[list[int]]:
-    """The slots of one period that each source gets, by earliest deadline among released blocks."""
+    """The slots of one round that each source gets, by earliest deadline among released turns."""
     period = sum(quota)
     released = [[] for _ in range(period)]
     for i, q in enumerate(quota):
@@ -71,33 +47,85 @@ def fair_slots(quota: list[int]) -> list[list[int]]:
             released[k * period // q].append((-(-(k + 1) * period // q), i))
     waiting, slots = [], [[] for _ in quota]
     for slot, new in enumerate(released):
-        for block in new:
-            heapq.heappush(waiting, block)
+        for turn in new:
+            heapq.heappush(waiting, turn)
         slots[heapq.heappop(waiting)[1]].append(slot)
     return slots
 
 
-def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) -> list[Phase]:
-    """The phases that run ``blocks`` of every source at ``weights``."""
-    left = {s: n for s, n in blocks.items() if n}
-    done = dict.fromkeys(left, 0)
-    plan, start, number = [], 0, 0
-    while left:
-        sources = list(left)
-        quota = quotas([weights[s] for s in sources]) if len(sources) > 1 else [1]
-        period, slots = sum(quota), fair_slots(quota)
-        last = min(
-            (left[s] - 1) // q * period + own[(left[s] - 1) % q] for s, q, own in zip(sources, quota, slots)
-        )
-        for s, q, own in zip(sources, quota, slots):
-            ran = (last + 1) // period * q + sum(x < (last + 1) % period for x in own)
-            if ran:
-                plan.append(Phase(s, number, done[s], done[s] + ran, start, q, period, own))
-            done[s] += ran
-            left[s] -= ran
-        left = {s: n for s, n in left.items() if n}
-        start, number = start + last + 1, number + 1
-    return plan
+class Shares(NamedTuple):
+    """Exact shares of sources with ``turns`` to run at ``weights``, at any slot.
+
+    A source takes ``weights`` turns per unit of time until it runs out at
+    ``turns / weights``; ``ends`` are these times in order, ``slots`` the turns that
+    all sources together have run by then.
+    """
+
+    turns: np.ndarray
+    weights: np.ndarray
+    ends: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, turns: list[int], weights: list[float]) -> Shares:
+        n, w = np.array(turns, dtype=np.int64), np.array(weights, dtype=float)
+        order = np.argsort(n / w, kind="stable")
+        ends = (n / w)[order]
+        active = np.cumsum(w[order][::-1])[::-1]
+        return cls(n, w, ends, np.cumsum(np.diff(ends, prepend=0.0) * active))
+
+    def round_slots(self) -> int:
+        """The length of a round: every source that has turns left runs in each."""
+        return int(np.ceil(self.weights.sum() / self.weights.min())) + 1
+
+    def exact(self, slot: int) -> np.ndarray:
+        """How many turns each source should have run before ``slot``."""
+        time = np.interp(slot, np.append(0.0, self.slots), np.append(0.0, self.ends))
+        return np.minimum(self.weights * time, self.turns)
+
+    def whole(self, slot: int) -> np.ndarray:
+        """``exact`` in whole turns that add up to ``slot``: the largest remainders are rounded up."""
+        if slot >= self.turns.sum():
+            return self.turns
+        exact = self.exact(slot)
+        down = np.floor(exact).astype(np.int64)
+        up = np.argsort(down - exact, kind="stable")[: slot - down.sum()]
+        down[up] += 1
+        return down
+
+
+def round_turns(shares: Shares, start: int, end: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """``source, turn, slot, release, deadline`` of all slots from ``start`` to ``end``, one round."""
+    before = shares.whole(start)
+    quota = shares.whole(end) - before
+    (running,) = np.nonzero(quota)
+    quotas, period = quota[running].tolist(), end - start
+    for i, q, own in zip(running.tolist(), quotas, fair_slots(quotas)):
+        for k, slot in enumerate(own):
+            release, deadline = k * period // q, -(-(k + 1) * period // q)
+            yield i, int(before[i]) + k, start + slot, start + release, start + deadline
+
+
+def schedule(spark: SparkSession, sources: list[str | None], shares: Shares) -> DataFrame:
+    """One row per slot of the mixture: the source and its turn that runs there."""
+    total, length = int(shares.turns.sum()), shares.round_slots()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=["of_source", "turn", "slot", "release", "deadline", "phase"])
+
+        rows = []
+        for batch in batches:
+            for start in (batch["id"] * length).tolist():
+                phase = int(np.searchsorted(shares.slots, start, side="right"))
+                turns = round_turns(shares, start, min(start + length, total))
+                rows += [(sources[i], *turn, phase) for i, *turn in turns]
+                if len(rows) >= HELD_SLOTS:
+                    yield table(rows)
+                    rows = []
+        yield table(rows)
+
+    return spark.range(-(-total // length)).mapInPandas(run, SLOT_SCHEMA)
 
 
 def mix_positions(
@@ -105,50 +133,42 @@ def mix_positions(
 ) -> DataFrame:
     """Where each document of ``docs`` (``doc_id, text, source``) comes in the mixture.
 
-    Returns ``doc_id, source, block`` (of the source), ``slot`` (of the
-    mixture), ``release, deadline`` (the slots between which the block had to
-    run), ``phase`` (0 while no source has run out), ``position`` and
-    ``doc_key``.  No document is left out.  Within a source the order is
+    Returns ``doc_id, source, turn`` (of the source), ``slot`` (of the
+    mixture), ``release, deadline`` (the slots between which the turn had to
+    run), ``phase`` (how many sources had run out when the round began), ``position``
+    and ``doc_key``.  No document is left out.  Within a source the order is
     pseudo-random but fixed.  Weights must be positive; a source missing from
     ``weights`` gets the smallest one.  Documents without a source are a source
     of their own; repeated rows are one
     document, under the smallest of their sources.
+
+    One number per source passes through Spark's driver, and a round has about as many
+    slots as the smallest weight goes into all of them.
     """
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be positive")
+    turn_documents = max(1, block_documents // 2)
     known = docs.groupBy("doc_id", document_key().alias("doc_key")).agg(F.min("source").alias("source"))
     numbered = stored(number_within(known, "source", ["doc_key", "doc_id"], "mixing"), "source-order")
-    sizes = numbered.groupBy("source").count().limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: the schedule would exceed its size bound")
-    sizes = {r["source"]: r["count"] for r in sorted(sizes, key=lambda r: (r["source"] is not None, r["source"]))}
+    counted = numbered.groupBy("source").count().collect()
+    sizes = {r["source"]: r["count"] for r in sorted(counted, key=lambda r: (r["source"] is not None, r["source"]))}
     if weights:
-        target = {s: weights.get(s, min(weights.values())) for s in sizes}
+        target = [weights.get(s, min(weights.values())) for s in sizes]
+    else:
+        target = [n**TEMPERATURE for n in sizes.values()]
+    placed = numbered.withColumn("turn", F.floor(F.col("row_no") / turn_documents))
+    if sizes:
+        shares = Shares.of([-(-n // turn_documents) for n in sizes.values()], target)
+        slots = stored(schedule(docs.sparkSession, list(sizes), shares), "mixing-slots")
     else:
-        target = {s: n**TEMPERATURE for s, n in sizes.items()}
-    plan = schedule({s: -(-n // block_documents) for s, n in sizes.items()}, target)
-    phases = F.broadcast(docs.sparkSession.createDataFrame(plan, PHASE_SCHEMA))
-    block = F.floor(F.col("row_no") / block_documents)
+        slots = docs.sparkSession.createDataFrame([], SLOT_SCHEMA)
     return (
-        numbered.withColumn("block", block)
-        .join(
-            phases,
-            F.col("source").eqNullSafe(F.col("of_source"))
-            & (F.col("block") >= F.col("first_block"))
-            & (F.col("block") < F.col("end_block")),
-        )
-        .withColumn("own", F.col("block") - F.col("first_block"))
-        .select(
-            "doc_id",
-            "source",
-            "block",
-            F.expr("first_slot + own div quota * period + slots[own % quota]").alias("slot"),
-            F.expr("first_slot + own * period div quota").alias("release"),
-            F.expr("first_slot + ((own + 1) * period + quota - 1) div quota").alias("deadline"),
-            "phase",
-            (F.col("row_no") % block_documents).alias("_row"),
-            "doc_key",
+        placed.join(
+            slots.withColumnRenamed("turn", "_turn"),
+            F.col("source").eqNullSafe(F.col("of_source")) & (F.col("turn") == F.col("_turn")),
         )
-        .withColumn("position", F.col("slot") * block_documents + F.col("_row"))
-        .drop("_row")
+        .withColumn("position", F.col("slot") * turn_documents + F.col("row_no") % turn_documents)
+        .select("doc_id", "source", "turn", "slot", "release", "deadline", "phase", "position", "doc_key")
     )
 
 

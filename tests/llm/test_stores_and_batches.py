@@ -13,21 +13,49 @@ from clickpath.llm import mixing, packing, tokenfile, topk
 from clickpath.llm.tokens import WordTokenizer, default_tokenizer
 
 
-def test_sources_stay_within_a_block_of_their_share():
-    blocks, weights = {"a": 700, "b": 90, None: 400}, {"a": 3.0, "b": 1.0, None: 2.5}
-    plan = mixing.schedule(blocks, weights)
-    order = {}
-    for p in plan:
-        for b in range(p.first_block, p.end_block):
-            own = b - p.first_block
-            order[p.first_slot + own // p.quota * p.period + p.slots[own % p.quota]] = (p.source, p.phase)
-    assert sorted(order) == list(range(sum(blocks.values())))
-    for phase in {p.phase for p in plan}:
-        share = {p.source: p.quota / p.period for p in plan if p.phase == phase}
-        ran, slots = dict.fromkeys(share, 0), [s for s, (_, n) in sorted(order.items()) if n == phase]
-        for t, slot in enumerate(slots, 1):
-            ran[order[slot][0]] += 1
-            assert all(abs(ran[s] - share[s] * t) < 1 for s in share)
+def mixture(turns, weights):
+    """The source of every slot, and the exact shares."""
+    shares = mixing.Shares.of(turns, weights)
+    length, total = shares.round_slots(), sum(turns)
+    order = np.full(total, -1)
+    seen = set()
+    for start in range(0, total, length):
+        for source, turn, slot, release, deadline in mixing.round_turns(shares, start, min(start + length, total)):
+            assert order[slot] == -1 and release <= slot < deadline
+            order[slot] = source
+            seen.add((source, turn))
+    assert seen == {(i, k) for i, n in enumerate(turns) for k in range(n)}
+    return order, shares
+
+
+@pytest.mark.parametrize(
+    "weights", [[1, 1, 1], [0.5, 0.4998, 0.0002], [3.0, 1.0, 2.5, 0.7], [2**0.5, 3**0.5, 0.1, 7]], ids=str
+)
+def test_sources_stay_within_a_block_of_their_weights(weights):
+    slots = 450_000
+    share = np.array(weights) / sum(weights)
+    order, _ = mixture([int(slots * w) + 2 for w in share], weights)
+    for i, w in enumerate(share):
+        # Two turns are a block.
+        off = np.cumsum(order[:slots] == i) - w * np.arange(1, slots + 1)
+        assert np.abs(off[: slots - 10_000]).max() < 2
+
+
+def test_shares_grow_when_a_source_runs_out():
+    order, shares = mixture([700, 90, 400, 1], [3.0, 1.0, 2.5, 1.0])
+    length = shares.round_slots()
+    for slot in range(0, len(order), length):
+        assert np.abs(np.bincount(order[:slot], minlength=4) - shares.exact(slot)).max() < 1
+    # The second source is gone by then, and the others go on at 3 : 2.5.
+    late = np.bincount(order[650:850], minlength=4)
+    assert late[1] == late[3] == 0 and abs(late[0] - 200 * 3 / 5.5) < 2
+
+
+def test_thousands_of_sources_are_mixed(spark):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "concat('s', id % 2500) AS source")
+    got = mixing.mix_positions(docs, block_documents=2).toPandas()
+    assert sorted(got.position) == list(range(10_000))
+    assert got.sort_values("position").source[:2500].nunique() > 2490
 
 
 def test_mixture_holds_every_document_once(spark):
