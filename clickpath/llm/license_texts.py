@@ -26,29 +26,95 @@ distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRAN
 either express or implied. See the License for the specific language governing permissions and limitations under
 the License."""
 
-GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
+
+BSD_3 = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""
+
+CC0_NOTICE = """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+rights to this software to the public domain worldwide. This software is distributed without any warranty."""
+
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{family} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
 WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-General Public License for more details."""
+{family} Public License for more details."""
 
 MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+GNU = [
+    ("GPL-1.0", "General", "1"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]
+
+# What a notice of one line calls a licence.
+NAMES = [
+    ("MIT", "the MIT License"),
+    ("ISC", "the ISC License"),
+    ("BSD", "the BSD License"),
+    ("BSD", "a BSD-style License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-2-Clause", "the 2-Clause BSD License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("BSD-3-Clause", "the 3-Clause BSD License"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ("CC0-1.0", "CC0 1.0"),
+]
+for license_id, family, version in GNU:
+    NAMES += [(license_id, f"the GNU {family} Public License{form}{version}") for form in (", version ", " v")]
+
+# Creative Commons licences: the short form of their terms and the long one.
+CC_TERMS = [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+for version in ("2.0", "2.5", "3.0", "4.0"):
+    for short, long in CC_TERMS:
+        license_id = f"CC-{short}-{version}"
+        NAMES += [(license_id, f"CC {short} {version}"), (license_id, f"a Creative Commons {long} {version}")]
+
 LICENSES = [
     ("MIT", MIT),
     ("ISC", ISC),
+    ("BSD-2-Clause", f"{BSD_2} {BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{BSD_2} {BSD_3} {BSD_DISCLAIMER}"),
     ("Apache-2.0", APACHE_HEADER),
-    ("GPL-3.0", GPL_HEADER),
     ("MPL-2.0", MPL_HEADER),
-    # Notices of one line
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("Unlicense", UNLICENSE),
+    ("CC0-1.0", CC0_NOTICE),
+    *[(license_id, GNU_HEADER.format(family=family, version=version)) for license_id, family, version in GNU],
+    *[
+        (license_id, f"{verb} under {name}")
+        for license_id, name in NAMES
+        for verb in ("Licensed", "Released", "Distributed", "This work is licensed")
+    ],
 ]

@@ -6,6 +6,10 @@ shingles the one with the smallest hash goes into an inverted index
 indexed shingle.  Where a document holds one, the template and the words around
 are aligned within a narrow band of diagonals, which allows for changed, missing
 and added words, and the match is reported if it covers enough of the template.
+
+Licences often differ in a word or a number.  So a notice of one line must stand word
+for word, and of a longer template most of the words must be there that tell it from
+each similar one of another licence.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ SHINGLE_WORDS = 3
 WINDOW = 2
 BAND = 8
 MIN_COVERAGE = 0.8
+# Templates of at most so many words are notices.
+NOTICE_WORDS = 16
+# Templates are similar if one has this share of the other's different words.
+SIMILAR = 0.7
 
 # Lower-cases ASCII letters and turns all other ASCII but digits into spaces; the
 # length in bytes stays, so positions in the result are positions in the text.
@@ -88,6 +96,9 @@ class LicenseIndex:
         split = [plain_words(text) for _, text in templates]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for words in split for w in words}), 1)}
         self.templates = [[self.vocabulary[w] for w in words] for words in split]
+        if b"license" in self.vocabulary:
+            self.vocabulary[b"licence"] = self.vocabulary[b"license"]
+        self.telling = [self.telling_words(t) for t in range(len(templates))]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, words in enumerate(self.templates):
             codes = self.shingles(np.array(words)).tolist()
@@ -100,6 +111,29 @@ class LicenseIndex:
                 self.places[codes[i]].append((t, i))
         self.codes = np.array(sorted(self.places), dtype=np.int64)
 
+    def telling_words(self, t: int) -> list[set[int]]:
+        """For each similar template of another licence, the words that only template ``t`` has."""
+        if len(self.templates[t]) <= NOTICE_WORDS:
+            return []
+        own = set(self.templates[t])
+        others = [set(u) for name, u in zip(self.names, self.templates) if name != self.names[t] and len(u) > NOTICE_WORDS]
+        return [own - other for other in others if len(own & other) >= SIMILAR * len(own) and own - other]
+
+    def match(self, t: int, words: list[int], shift: int, min_coverage: float = MIN_COVERAGE) -> Match | None:
+        """Template ``t`` at about ``words[shift:]``, if it is there."""
+        template = self.templates[t]
+        if len(template) <= NOTICE_WORDS:
+            if shift < 0 or words[shift : shift + len(template)] != template:
+                return None
+            return Match(self.names[t], shift, shift + len(template), len(template), 1.0)
+        equal, begin, end = align(template, words, shift)
+        if equal < min_coverage * len(template):
+            return None
+        present = set(words[begin:end])
+        if any(2 * len(own & present) <= len(own) for own in self.telling[t]):
+            return None
+        return Match(self.names[t], begin, end, equal, equal / len(template))
+
     def shingles(self, words: np.ndarray) -> np.ndarray:
         """A number for the shingle at each word; 0 where one of its words is in no template."""
         n = len(words) - SHINGLE_WORDS + 1
@@ -119,19 +153,24 @@ class LicenseIndex:
         tried: dict[int, int] = {}
         for at in np.flatnonzero(np.isin(codes, self.codes)).tolist():
             for t, i in self.places[int(codes[at])]:
-                # Shingles of one occurrence lie on about the same diagonal.
-                if t in tried and abs(at - i - tried[t]) <= BAND // 2:
+                # Shingles of one occurrence lie on about the same diagonal; a notice has only one.
+                slack = BAND // 2 if len(self.templates[t]) > NOTICE_WORDS else 0
+                if t in tried and abs(at - i - tried[t]) <= slack:
                     continue
                 tried[t] = at - i
-                equal, begin, end = align(self.templates[t], numbers, at - i)
-                coverage = equal / len(self.templates[t])
-                if coverage >= min_coverage:
-                    found.append(Match(self.names[t], begin, end, equal, coverage))
-        chosen: list[Match] = []
-        for match in sorted(set(found), key=lambda m: (-m.matched, m.begin, m.license)):
-            if all(match.end <= m.begin or m.end <= match.begin for m in chosen):
-                chosen.append(match)
-        return sorted(chosen, key=lambda m: m.begin)
+                match = self.match(t, numbers, at - i, min_coverage)
+                if match:
+                    found.append(match)
+        return best_matches(found)
+
+
+def best_matches(found: list[Match]) -> list[Match]:
+    """Of overlapping matches, the one with most equal words, then with the larger share of its template."""
+    chosen: list[Match] = []
+    for match in sorted(set(found), key=lambda m: (-m.matched, -m.coverage, m.begin, m.license)):
+        if all(match.end <= m.begin or m.end <= match.begin for m in chosen):
+            chosen.append(match)
+    return sorted(chosen, key=lambda m: m.begin)
 
 
 def scan_licenses(

@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clickpath.llm import language, licenses, lines, outliers, perplexity, wordmodel
 from clickpath.llm.common import stored
-from clickpath.llm.license_texts import MIT
+from clickpath.llm.license_texts import GNU_HEADER, LICENSES, MIT
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ODD = [None, "", " \n\t", "12 34", "a", "é" * 3000, "x\n\nx\n", "\x00   漢字"]
@@ -123,6 +124,48 @@ def test_licenses_with_edits(spark):
     assert texts[10][got[10].start : got[10].end] == "Licensed under CC BY-NC 4.0"
 
 
+NOTICES = {
+    "Released under the BSD License.": ["BSD"],
+    "Released under the ISC License.": ["ISC"],
+    "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+    "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+    "This work is licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+    "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+    "Licensed under CC BY 3.0.": ["CC-BY-3.0"],
+    "This is not released under the license.": [],
+    "Released under the Example License.": [],
+    "Released under the MIT License. Licensed under CC BY 4.0": ["MIT", "CC-BY-4.0"],
+    GNU_HEADER.format(family="General", version="2"): ["GPL-2.0"],
+    GNU_HEADER.format(family="General", version="9"): [],
+    GNU_HEADER.format(family="Lesser General", version="3"): ["LGPL-3.0"],
+}
+
+
+@pytest.mark.parametrize("text", NOTICES, ids=lambda text: text[-40:])
+def test_similar_licenses_are_told_apart(text):
+    index = licenses.LicenseIndex(LICENSES)
+    assert [m.license for m in index.scan(licenses.plain_words(text))] == NOTICES[text]
+
+
+def test_index_finds_what_all_alignments_find():
+    # Made-up text with every template in it, one word in twenty changed in the long ones.
+    rng = random.Random(8)
+    index = licenses.LicenseIndex(LICENSES)
+    for name, template in LICENSES[:: 7] + LICENSES[:15]:
+        words = licenses.plain_words(template)
+        if len(words) > licenses.NOTICE_WORDS:
+            for i in range(10, len(words), 20):
+                words[i] = b"changed" if rng.random() < 0.5 else words[i]
+        words = [b"some", b"words", *words, b"the", b"software", b"is"]
+        numbers = [index.vocabulary.get(w, 0) for w in words]
+        tried = [index.match(t, numbers, shift) for t in range(len(LICENSES)) for shift in range(0, 8, 1)]
+        want = licenses.best_matches([m for m in tried if m])
+        got = index.scan(words)
+        assert [m.license for m in got] == [m.license for m in want]
+        if len(template.split()) <= licenses.NOTICE_WORDS or b"changed" not in words:
+            assert name in [m.license for m in got]
+
+
 def test_languages_beyond_one_matrix(spark, monkeypatch):
     # Seven made-up languages, each of its own letters and a shared one.
     rng = random.Random(7)
