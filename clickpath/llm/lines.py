@@ -1,11 +1,10 @@
 """Removal of lines that several places of a corpus share.
 
-Every line and every sentence is normalised and hashed, so a passage is found
-inside a paragraph of other text too; short sentences are hashed together with
-their neighbours.  The digests are grouped
-over all documents, the earliest occurrence by document id and position stays
-and the others are removed.  What was removed is reported with its offsets in the
-original text, so the cut can be traced or undone.
+Every sentence is normalised and hashed, so a passage is found inside a paragraph
+of other text too; short sentences are hashed together with their neighbours in
+the line.  The digests are grouped over all documents, the earliest occurrence by
+document id and position stays whole and the others are removed.  What was removed
+is reported with its offsets in the original text, so the cut can be traced or undone.
 
 Only digests and positions are shuffled to find the copies.  A line that
 occurs very often is one row in the table of first occurrences; the rows that
@@ -20,6 +19,7 @@ from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +51,12 @@ def sentences(text: str) -> Iterator[tuple[int, int]]:
 def runs(sizes: list[float], least: float) -> set[tuple[int, int]]:
     """First and end of the runs of sentences to hash, for a line whose sentences have ``sizes``.
 
-    These are the whole line and, from each sentence on and up to each
-    sentence, the shortest run of at least ``least``.
+    These are, from each sentence on and up to each sentence, the shortest run of
+    at least ``least``.  Together they cover the line, so equal lines are equal in
+    all their runs.
     """
     before = [0, *accumulate(sizes)]
-    if before[-1] < least:
-        return set()
-    found = {(0, len(sizes))}
+    found = set()
     for i, size in enumerate(before):
         if before[-1] - size >= least:
             found.add((i, bisect_left(before, size + least)))
@@ -107,15 +106,32 @@ def hashed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return docs.select("doc_id", document_key().alias("doc_key"), "text").mapInPandas(split, LINE_SCHEMA)
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every occurrence of a line or sentence but its earliest, for all of ``docs`` (``doc_id, text``).
+def uncovered(spans: list[tuple], kept: list[tuple[int, int]]) -> list[tuple]:
+    """The parts of ``spans`` (``start, end, *origin``) outside the spans ``kept``; both are in order."""
+    ends: list[list[int]] = []
+    for start, end in kept:
+        if ends and start <= ends[-1][1]:
+            ends[-1][1] = max(ends[-1][1], end)
+        else:
+            ends.append([start, end])
+    parts = []
+    for start, end, *origin in spans:
+        for i in range(bisect_right(ends, start, key=lambda span: span[1]), len(ends)):
+            if ends[i][0] >= end:
+                break
+            if start < ends[i][0]:
+                parts.append((start, ends[i][0], *origin))
+            start = ends[i][1]
+        if start < end:
+            parts.append((start, end, *origin))
+    return parts
 
-    Returns ``doc_id, start, length, first_doc_id, first_start`` and
-    ``doc_key``.  Occurrences are ranked by ``doc_id`` (nulls first), then
-    position; repeated rows are one document and don't remove each other's
-    lines.  A line and its sentences are reported each, so spans may overlap.
-    Null and empty texts have no lines.
-    """
+
+SPAN_TYPE = "array<struct<start:bigint,length:bigint,first_doc_id:bigint,first_start:bigint>>"
+
+
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, doc_key, spans``: what to remove from each document that repeats something, in order."""
     lines = stored(hashed_lines(docs, min_words), "lines")
     place = F.struct("doc_id", "doc_key", "start")
     firsts = (
@@ -124,20 +140,51 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .where(F.col("n") > 1)
         .select("digest", "first")
     )
-    return (
+    found = F.struct(
+        "start",
+        (F.col("start") + F.col("length")).alias("end"),
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.start").alias("first_start"),
+        (place == F.col("first")).alias("stays"),
+    )
+    by_document = (
         lines.join(stored(firsts, "first-lines"), "digest")
-        .where(place > F.col("first"))
-        .select(
-            "doc_id",
-            "start",
-            "length",
-            F.col("first.doc_id").alias("first_doc_id"),
-            F.col("first.start").alias("first_start"),
-            "doc_key",
-        )
-        .distinct()
+        .groupBy("doc_id", "doc_key")
+        .agg(F.sort_array(F.collect_set(found)).alias("found"))
+        .where(F.exists("found", lambda x: ~x["stays"]))
     )
 
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for row in batch.column("found").to_pylist():
+                kept = [(x["start"], x["end"]) for x in row if x["stays"]]
+                removed = [(x["start"], x["end"], x["first_doc_id"], x["first_start"]) for x in row if not x["stays"]]
+                spans.append(
+                    [
+                        {"start": start, "length": end - start, "first_doc_id": first, "first_start": at}
+                        for start, end, first, at in uncovered(removed, kept)
+                    ]
+                )
+            fields = [(name, pa.int64()) for name in ("start", "length", "first_doc_id", "first_start")]
+            column = pa.array(spans, pa.list_(pa.struct(fields)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc_key"), column], ["doc_id", "doc_key", "spans"])
+
+    return by_document.mapInArrow(trim, f"doc_id bigint, doc_key bigint, spans {SPAN_TYPE}")
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every occurrence of a sentence or run of short ones but its earliest, for all of ``docs`` (``doc_id, text``).
+
+    Returns ``doc_id, start, length, first_doc_id, first_start`` and
+    ``doc_key``.  Occurrences are ranked by ``doc_id`` (nulls first), then
+    position; repeated rows are one document and don't remove each other's
+    lines.  Spans may overlap each other, but never an earliest occurrence that
+    others are removed for: only the part outside it is reported.
+    Null and empty texts have no lines.
+    """
+    return repeated_spans(docs, min_words).select("doc_id", F.inline("spans"), "doc_key").distinct()
+
 
 def merged(starts, lengths) -> tuple[list[int], list[int]]:
     """The given spans, which are in order, with those that touch or overlap made one."""
@@ -167,11 +214,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     ``removed`` lists the start and length of what was cut, as offsets in the
     original text; it is null where nothing was.
     """
-    spans = (
-        repeated_lines(docs, min_words)
-        .groupBy("doc_id", "doc_key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("removed"))
-    )
+    spans = repeated_spans(docs, min_words).where(F.size("spans") > 0)
+    spans = spans.withColumn("removed", F.sort_array("spans"))
 
     @F.pandas_udf("start array<bigint>, length array<bigint>")
     def merge(starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -114,6 +115,25 @@ def test_first_copy_of_a_line_stays(spark):
     assert lines.remove_repeated_lines(twice).count() == 2 * len(texts)
 
 
+def test_every_repeated_unit_stands_whole_somewhere(spark):
+    # Made-up texts of few different sentences, so that units overlap and repeat in many ways.
+    rng = random.Random(9)
+    stock = ["It rained all day. ", "He came. ", "They went home again. ", "One two three four five six seven eight. ", "So it was.\n"]
+    texts = ["It rained all day. " * 6, *("".join(rng.choices(stock, k=rng.randint(1, 14))) for _ in range(60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in lines.remove_repeated_lines(docs).collect()}
+    assert got[0].text == "It rained all day. " * 2
+    whole, times = set(), Counter()
+    for i, text in enumerate(texts):
+        gone = {k for start, length in got[i].removed or [] for k in range(start, start + length)}
+        for start, end, words in lines.line_units(text):
+            times[words] += 1
+            if gone.isdisjoint(range(start, end)):
+                whole.add(words)
+    assert {words for words, n in times.items() if n > 1} <= whole
+    assert sum(len(r.text) for r in got.values()) < 0.5 * sum(map(len, texts))
+
+
 def test_licenses_with_edits(spark):
     edited = MIT.replace("free of charge", "at no cost").replace("Software", "Program", 2)
     texts = [*ODD, f"é intro {edited} outro", "Released under the MIT licence", "x. Licensed under CC BY-NC 4.0. y"]
