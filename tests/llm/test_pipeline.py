@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 
 def test_stages(spark, scratch):
@@ -28,3 +29,22 @@ def test_stages(spark, scratch):
             assert got.columns == docs.columns
             assert texts == {1: rows[0][1], 2: "Quite another text with its own words in it.\n"}
     assert {r.doc_id for r in got.collect()} == {1, 2}
+
+
+def test_other_columns_are_carried_along(spark, scratch):
+    # Columns with names that the stages use themselves, a repeated row and a text without letters.
+    names = ["score", "lang_pred", "_text", "doc_key", "removed", "position", "row_no", "a.b"]
+    rows = [(i, f"Made-up text number {i} about {w} and {w}s only.", None, "s", 0) for i, w in enumerate(["cat", "dog", "tree"])]
+    rows += [rows[0], (9, "12 !", None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{i}")
+        docs = spark.read.parquet(f"{scratch}/{i}")
+        assert docs.columns[5:] == names
+    got = docs.collect()
+    assert sorted(r.doc_id for r in got) == [0, 1, 2]
+    assert all(r[name] == f"{name}{r.doc_id}" for r in got for name in names)
+    last = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
+    assert sorted(r.doc_id for r in last.collect()) == [0, 1, 2]
+    assert corpus_pipeline.STAGES[0][1](spark, docs.limit(0), scratch).count() == 0
