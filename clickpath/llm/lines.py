@@ -20,6 +20,7 @@ from itertools import accumulate, chain
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +128,8 @@ def uncovered(spans: list[tuple], kept: list[tuple[int, int]]) -> list[tuple]:
     return parts
 
 
-SPAN_TYPE = "array<struct<start:bigint,length:bigint,first_doc_id:bigint,first_start:bigint>>"
+SPAN_FIELDS = ["start", "length", "first_doc_id", "first_start"]
+SPAN_TYPE = f"array<struct<{', '.join(f'{name}: bigint' for name in SPAN_FIELDS)}>>"
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -140,35 +142,33 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .where(F.col("n") > 1)
         .select("digest", "first")
     )
-    found = F.struct(
-        "start",
-        (F.col("start") + F.col("length")).alias("end"),
-        F.col("first.doc_id").alias("first_doc_id"),
-        F.col("first.start").alias("first_start"),
-        (place == F.col("first")).alias("stays"),
+    removed = F.struct(
+        "start", "length", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     )
+    kept = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+    stays = place == F.col("first")
     by_document = (
         lines.join(stored(firsts, "first-lines"), "digest")
         .groupBy("doc_id", "doc_key")
-        .agg(F.sort_array(F.collect_set(found)).alias("found"))
-        .where(F.exists("found", lambda x: ~x["stays"]))
+        .agg(F.collect_set(F.when(~stays, removed)).alias("spans"), F.collect_set(F.when(stays, kept)).alias("kept"))
+        .where(F.size("spans") > 0)
+        .withColumns({"spans": F.sort_array("spans"), "kept": F.sort_array("kept")})
     )
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = []
-            for row in batch.column("found").to_pylist():
-                kept = [(x["start"], x["end"]) for x in row if x["stays"]]
-                removed = [(x["start"], x["end"], x["first_doc_id"], x["first_start"]) for x in row if not x["stays"]]
-                spans.append(
-                    [
-                        {"start": start, "length": end - start, "first_doc_id": first, "first_start": at}
-                        for start, end, first, at in uncovered(removed, kept)
-                    ]
-                )
-            fields = [(name, pa.int64()) for name in ("start", "length", "first_doc_id", "first_start")]
-            column = pa.array(spans, pa.list_(pa.struct(fields)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("doc_key"), column], ["doc_id", "doc_key", "spans"])
+            whole = pc.equal(pc.list_value_length(batch.column("kept")), 0)
+            untouched = batch.filter(whole).select(["doc_id", "doc_key", "spans"])
+            yield untouched
+            # Only documents that hold an earliest occurrence themselves have something to spare.
+            rows = batch.filter(pc.invert(whole))
+            parts = []
+            for spans, stay in zip(rows.column("spans").to_pylist(), rows.column("kept").to_pylist()):
+                ends = [(x["start"], x["start"] + x["length"], x["first_doc_id"], x["first_start"]) for x in spans]
+                left = uncovered(ends, [(x["start"], x["end"]) for x in stay])
+                parts.append([dict(zip(SPAN_FIELDS, (start, end - start, *origin))) for start, end, *origin in left])
+            column = pa.array(parts, batch.column("spans").type)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("doc_key"), column], schema=untouched.schema)
 
     return by_document.mapInArrow(trim, f"doc_id bigint, doc_key bigint, spans {SPAN_TYPE}")
 
