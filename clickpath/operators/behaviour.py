@@ -1,4 +1,4 @@
-"""How tracker users behave over time: step funnels and retention.
+"""How tracker users behave over time: step funnels, retention and credited promotions.
 
 Event times have whole seconds, so a user has at most 86,400 different times a
 day.  Work on a single user is cut into days first: however large a share of all
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from clickpath.functions.times import DAY_FMT, DAY_RE, strict_date, strict_timestamp
 
 FUNNEL_STEPS = ("page_view", "加入购物车", "下单", "pay_success")  # viewed, put into the cart, ordered, paid
+PAYMENT = "pay_success"
+PROMOTIONS = ("click_banner", "push_open", "coupon_get", "share")
 DAY_SECONDS = 86_400
 
 
@@ -85,3 +87,41 @@ def retention(events: DataFrame) -> DataFrame:
     return counts.select(
         F.date_format("first", DAY_FMT).alias("first_day"), "days_after", "n_users", (F.col("n_users") / cohort).alias("share")
     )
+
+
+def credited_payments(events: DataFrame, payment: str = PAYMENT, promotions: tuple[str, ...] = PROMOTIONS) -> DataFrame:
+    """Every payment with the last promotion that its user responded to before, or at the same second.
+
+    ``events`` has ``outer_user_id, event_id, event_name, event_time`` (text), one row per event.  Returns
+    ``outer_user_id, event_id, event_time, promo_name, promo_time``; the last two are null without a
+    promotion.  Of several promotions at one time, the smallest name counts.  A payment looks for its
+    promotion within its own day, and otherwise takes the last one of the user's earlier days.
+    """
+    if payment in promotions:
+        raise ValueError("a payment can't be its own promotion")
+    moments = (
+        events.where(F.col("event_name").isin(payment, *promotions))
+        .withColumn("event_time", strict_timestamp(F.col("event_time")))
+        .where("event_time is not null")
+    )
+    promos = (
+        moments.where(F.col("event_name") != payment)
+        .groupBy("outer_user_id", "event_time")
+        .agg(F.min("event_name").alias("promo_name"))
+        .withColumn("promo", F.struct(F.col("event_time").alias("time"), F.col("promo_name").alias("name")))
+        .drop("promo_name")
+    )
+    payments = moments.where(F.col("event_name") == payment).drop("event_name")
+    both = payments.unionByName(promos, allowMissingColumns=True).withColumns(
+        {"day": F.to_date("event_time"), "is_payment": F.col("promo").isNull()}
+    )
+    so_far = Window.partitionBy("outer_user_id", "day").orderBy("event_time").rangeBetween(Window.unboundedPreceding, 0)
+    same_day = both.withColumn("promo", F.last("promo", ignorenulls=True).over(so_far)).where("is_payment")
+    # A row per user and day: the last promotion of the days before.
+    earlier = Window.partitionBy("outer_user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy("outer_user_id", "day").agg(F.max("promo").alias("latest"))
+    before = days.select("outer_user_id", "day", F.last("latest", ignorenulls=True).over(earlier).alias("before"))
+    promo = F.coalesce("promo", "before")
+    return same_day.join(before, ["outer_user_id", "day"]).select(
+        "outer_user_id", "event_id", "event_time", promo["name"].alias("promo_name"), promo["time"].alias("promo_time")
+    )

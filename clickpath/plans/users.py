@@ -1,4 +1,4 @@
-"""Jobs about users: funnels, retention, profiles, labelled activity and erasure.
+"""Jobs about users: funnels, retention, credited promotions, profiles, labelled activity and erasure.
 
 Each job takes the Spark session and the folder of exported tables.  The profile
 and erasure jobs also store their tables in the shared folder.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickpath.operators import behaviour as bh
 from clickpath.operators import erasure as er
 from clickpath.operators import profiles as pf
-from clickpath.operators.events import valid_events
+from clickpath.operators.events import distinct_valid_lines, valid_events
 from clickpath.plans.common import TRACKER_ID_KEY, folder, prepare, table
 from clickpath.plans.events import EVENT_FIELDS_SQL, STRICT_EVENT_TIME_SQL
 from clickpath.plans.identity import identities
@@ -35,6 +35,15 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return bh.retention(valid_events(table(spark, data_dir, "event_lines")))
 
 
+def attribute_payments(
+    spark: SparkSession, data_dir: str, payment: str = bh.PAYMENT, promotions: tuple[str, ...] = bh.PROMOTIONS
+) -> DataFrame:
+    """Credit every payment to the last promotion that its user responded to before paying."""
+    prepare(spark)
+    columns = ["outer_user_id", "event_id", "event_name", "event_time"]
+    return bh.credited_payments(distinct_valid_lines(table(spark, data_dir, "event_lines"), columns), payment, promotions)
+
+
 def build_user_profiles(spark: SparkSession, data_dir: str, key: str = TRACKER_ID_KEY) -> DataFrame:
     """One wide row per business user: tracker ids, activity, verified attributes and latest scores; stored."""
     ids = identities(spark, data_dir, key)
@@ -121,3 +130,13 @@ SELECT strftime(first, '%Y%m%d') AS first_day, days_after, n_users,
        n_users / max(CASE WHEN days_after = 0 THEN n_users END) OVER (PARTITION BY first) AS share
 FROM n
 """
+
+ATTRIBUTE_PAYMENTS_SQL = f"""
+WITH {EVENT_FIELDS_SQL},
+e AS (SELECT DISTINCT line, outer_user_id AS u, event_id, event_name AS name, {STRICT_EVENT_TIME_SQL} AS ts FROM ev),
+promo AS (SELECT u, ts, min(name) AS name FROM e
+          WHERE name IN ('click_banner', 'push_open', 'coupon_get', 'share') AND ts IS NOT NULL GROUP BY u, ts),
+pay AS (SELECT u, event_id, ts FROM e WHERE name = 'pay_success' AND ts IS NOT NULL)
+SELECT pay.u AS outer_user_id, pay.event_id, pay.ts AS event_time, promo.name AS promo_name, promo.ts AS promo_time
+FROM pay ASOF LEFT JOIN promo ON pay.u = promo.u AND pay.ts >= promo.ts
+"""

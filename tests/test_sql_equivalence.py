@@ -30,6 +30,7 @@ CASES = [
     (pe.session_summary, pe.SESSION_SUMMARY_SQL),
     (pu.purchase_funnel, pu.PURCHASE_FUNNEL_SQL),
     (pu.user_retention, pu.USER_RETENTION_SQL),
+    (pu.attribute_payments, pu.ATTRIBUTE_PAYMENTS_SQL),
     (pi.ingest_property_lines, pi.INGEST_PROPERTY_LINES_SQL),
     (ps.write_activity_keys, ps.WRITE_ACTIVITY_KEYS_SQL),
     (ps.activity_by_user_range, ps.ACTIVITY_BY_USER_RANGE_SQL),

@@ -189,3 +189,22 @@ def test_cut_elements_match_the_parser():
         text = json.dumps({"b": {"data": [1]}, "data": data, "z": data}, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 2]))
         left = json.loads(er.without_elements(text, gone))
         assert left == {"b": {"data": [1]}, "data": [x for i, x in enumerate(data) if i not in gone], "z": data}
+
+
+def test_payments_are_credited_to_the_last_promotion(spark):
+    # Made-up events: promotions at one time, on an earlier day, after the payment, and of another user.
+    rows = [
+        ("u", "1", "share", "2024-03-01 10:00:00"),
+        ("u", "2", "push_open", "2024-03-01 10:00:00"),
+        ("u", "3", "pay_success", "2024-03-01 10:00:00"),
+        ("u", "4", "pay_success", "2024-03-05 00:00:00"),
+        ("u", "5", "coupon_get", "2024-03-05 00:00:01"),
+        ("u", "6", "pay_success", "2024-03-01 09:59:59"),
+        ("v", "7", "pay_success", "2024-03-09 12:00:00"),
+        ("u", "8", "pay_success", "2024-02-30 12:00:00"),
+        (None, "9", "pay_success", None),
+    ]
+    events = spark.createDataFrame(rows, "outer_user_id string, event_id string, event_name string, event_time string")
+    got = {r.event_id: (r.promo_name, str(r.promo_time)) for r in bh.credited_payments(events).collect()}
+    first = ("push_open", "2024-03-01 10:00:00")
+    assert got == {"3": first, "4": first, "6": (None, "None"), "7": (None, "None")}
