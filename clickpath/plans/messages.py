@@ -15,7 +15,7 @@ from clickpath.operators import messages as ms
 from clickpath.plans.common import TRACKER_ID_KEY, folder, prepare, table
 from clickpath.plans.identity import identities
 from clickpath.sources.messages import MessageSource, message_stream, partition_offsets, read_messages
-from clickpath.sources.tables import MESSAGE_SCHEMA
+from clickpath.sources.tables import MESSAGE_SCHEMA, table_pattern
 from clickpath.streaming import activity as sa
 from clickpath.streaming import messages as sm
 from clickpath.streaming import offsets as so
@@ -32,7 +32,7 @@ COLLECT_TOPICS = "collect_batch,collect_event"
 
 def topic_source(data_dir: str, topics: str = "") -> MessageSource:
     """The message table of ``data_dir`` as a file-backed topic source."""
-    return MessageSource(kind="files", path=data_dir, glob="messages.parquet", topics=topics)
+    return MessageSource(kind="files", path=table_pattern(data_dir, "messages"), topics=topics)
 
 
 def _stream_job(spark: SparkSession, data_dir: str, job, purpose: str, topics: str = "") -> str:

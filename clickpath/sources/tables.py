@@ -45,6 +45,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """Table ``name`` as a path pattern for streams, which can't be given the path of a single file.
+
+    It matches the table whether it is one file or a folder of part files.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema, or a line table's raw text files."""
     try:

@@ -41,10 +41,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None where nothing was stored yet; other errors are raised."""
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was stored yet; other errors are raised.
+
+    With ``schema``, a table that exists but has no data file yet is an empty one.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in NOTHING_STORED:
             raise

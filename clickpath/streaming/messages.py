@@ -41,7 +41,7 @@ def _versions_writer(output: str) -> Callable[[DataFrame, int], None]:
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A job's stored output, or an empty table of ``schema`` when no batch had data."""
-    stored = read_if_present(spark, path)
+    stored = read_if_present(spark, path, schema)
     return spark.createDataFrame([], schema) if stored is None else stored
 
 

@@ -165,6 +165,24 @@ def test_archive_and_dedupe_across_restarts(spark, scratch):
     assert spark.read.parquet(dout).count() == 3
 
 
+def test_topic_stored_as_part_files_is_read_whole(spark, scratch):
+    from clickpath.plans import messages as pm
+
+    topic = Topic(f"{scratch}/messages.parquet")
+    stored = topic.append(['{"businessType":"a"}', None]) + topic.append(["broken {"])
+    archived = pm.archive_messages(spark, scratch).select("offset", "value").collect()
+    assert sorted(map(tuple, archived)) == [(r[2], r[5]) for r in stored]
+    assert pm.messages_from_offsets(spark, scratch, "collect_event", start=1).count() == 2
+    assert [tuple(r) for r in pm.count_message_types(spark, scratch).collect()] == [("a", 1)]
+
+
+def test_archive_of_a_topic_without_files_is_empty(spark, scratch):
+    from clickpath.plans import messages as pm
+
+    os.makedirs(f"{scratch}/messages.parquet")
+    assert pm.archive_messages(spark, scratch).count() == 0
+
+
 def test_stream_export_matches_batch_enrichment(spark, sf001, scratch):
     rows = brute.rows(sf001, "event_lines")
     src = f"{scratch}/lines"
