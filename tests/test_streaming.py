@@ -176,6 +176,16 @@ def test_topic_stored_as_part_files_is_read_whole(spark, scratch):
     assert [tuple(r) for r in pm.count_message_types(spark, scratch).collect()] == [("a", 1)]
 
 
+def test_copies_in_several_part_files_are_removed(spark, scratch):
+    from clickpath.plans import messages as pm
+
+    topic = Topic(f"{scratch}/messages.parquet")
+    stored = topic.append(['{"businessType":"a"}', None, "broken {"])
+    topic.append(None, records=stored[1:])
+    kept = pm.dedupe_messages(spark, scratch).select("offset", "value").collect()
+    assert sorted(map(tuple, kept)) == [(r[2], r[5]) for r in stored]
+
+
 def test_archive_of_a_topic_without_files_is_empty(spark, scratch):
     from clickpath.plans import messages as pm
 
