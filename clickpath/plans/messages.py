@@ -138,7 +138,7 @@ def stream_export_events(spark: SparkSession, data_dir: str, key: str = TRACKER_
     """Event lines enriched as they arrive, against the static identity table."""
     ids = identities(spark, data_dir, key)
     work = folder(spark, "stream_export")
-    lines = event_line_stream(spark, data_dir, glob="event_lines.parquet")
+    lines = event_line_stream(spark, table_pattern(data_dir, "event_lines"))
     sm.run_to_end(stream_enrich(lines, ids, f"{work}/checkpoint", f"{work}/out", AVAILABLE_NOW))
     return read_enriched(spark, f"{work}/out")
 

@@ -65,8 +65,10 @@ def stream_enrich(
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:
-    """All enriched events a :func:`stream_enrich` job has appended."""
-    return spark.read.parquet(f"{output}/enriched").select(*ENRICHED_COLUMNS)
+    """All enriched events a :func:`stream_enrich` job has appended; none where no lines have arrived."""
+    schema = ", ".join(f"{name} string" for name in ENRICHED_COLUMNS)
+    stored = read_if_present(spark, f"{output}/enriched", schema)
+    return (spark.createDataFrame([], schema) if stored is None else stored).select(*ENRICHED_COLUMNS)
 
 
 def published_path(state_dir: str, run_id: str) -> str:

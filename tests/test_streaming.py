@@ -213,6 +213,21 @@ def test_stream_export_matches_batch_enrichment(spark, sf001, scratch):
     assert rejected == sum(1 for r in rows if len(r["line"].split("\t")) < 9)
 
 
+def test_stream_export_reads_part_files(spark, scratch):
+    from clickpath.plans import messages as pm
+
+    # Made-up lines: two events in different part files, and no identity for their users.
+    os.makedirs(f"{scratch}/event_lines.parquet")
+    pq.write_table(pa.table({"src_file": ["p"], "line_no": [1], "line": ["too\tshort"]}), f"{scratch}/property_lines.parquet")
+    assert pm.stream_export_events(spark, scratch).count() == 0
+    for i in range(2):
+        line = "\t".join(["app", "d", f"u{i}", "s", "view", str(i), "ios", "2024-03-01 00:00:00", "20240301"])
+        part = pa.table({"src_file": ["e"], "line_no": [i + 1], "line": [line]})
+        pq.write_table(part, f"{scratch}/event_lines.parquet/part-{i}.parquet")
+    got = pm.stream_export_events(spark, scratch).select("outer_user_id", "event_id", "biz_user_id").collect()
+    assert sorted(map(tuple, got)) == [("u0", "0", None), ("u1", "1", None)]
+
+
 @pytest.mark.parametrize("bad", ["", "x"])
 def test_topic_list_deduplicates(bad):
     from clickpath.sources.messages import topic_list
