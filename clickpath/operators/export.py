@@ -113,7 +113,7 @@ def number_rows(
         records.repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
         .select(
-            "*",
+            *df.columns,
             F.spark_partition_id().alias("_pid"),
             F.monotonically_increasing_id().alias("_mid"),
         )
@@ -128,7 +128,7 @@ def number_rows(
     return (
         stored.join(F.broadcast(offsets), "_pid")
         .withColumn("pos", F.col("_offset") + local)
-        .drop("_pid", "_mid", "_offset", "_row")
+        .drop("_pid", "_mid", "_offset")
     )
 
 

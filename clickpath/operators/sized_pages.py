@@ -8,7 +8,8 @@ that began apart soon end at the same record.  Walking over these cases, one seg
 after the other, gives the size and the number of the page open at each segment's
 start, and with them all segments are cut at once.
 
-Only sizes go through these steps; the records are joined with their pages at the end.
+Only sizes go through these steps.  The records themselves are shuffled once, at the end:
+each goes to the segment in which its page starts, where the pages are put together.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.operators.export import BUSINESS_TYPE, ENRICHED_COLUMNS, MESSAGE_LIMIT_BYTES, PAGE_NO, wire_record
+from clickpath.sources.workspace import new_folder
 
 SEGMENT_ROWS = 1_000_000
 
 CASES = "segment bigint, above bigint, fill bigint, n_pages bigint"
+STARTS = "segment bigint, pos bigint, page bigint"
 
 
 def _page_ends(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,24 +96,39 @@ def paginate_by_size(
 
     def starts(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("pos")
-        return pd.DataFrame({"start": rows["pos"].to_numpy()[page_starts(rows["size"].to_numpy(), room, rows["filled"].iloc[0])]})
+        entry = rows.iloc[0]
+        begun = rows["pos"].to_numpy()[page_starts(rows["size"].to_numpy(), room, entry["filled"])]
+        return pd.DataFrame({"segment": entry["segment"], "pos": begun, "page": entry["pages_before"] + np.arange(len(begun))})
 
     # One entry for each segment; the first has no open page, which counts as a full one.
-    entries, filled, pages = [], room + 1, 0
+    entries, filled, pages, open_since = [], room + 1, 0, 0
     ordered = sizes.groupBy("segment").applyInPandas(cases, CASES).orderBy("segment", F.desc("above"))
     for number, options in groupby(ordered.toLocalIterator(), key=lambda case: case["segment"]):
-        entries.append((number, filled, pages))
+        entries.append((number, filled, pages, open_since))
         case = next(option for option in options if option["above"] < filled)
         filled = case["fill"] + (0 if case["n_pages"] else filled)
         pages += case["n_pages"]
-    known = F.broadcast(numbered.sparkSession.createDataFrame(entries, "segment bigint, filled bigint, pages_before bigint"))
-    begun = sizes.join(known, "segment").groupBy("segment").applyInPandas(starts, "start bigint")
-    so_far = Window.partitionBy("segment").orderBy("pos")
-    placed = (
+        open_since = number if case["n_pages"] else open_since
+    spark = numbered.sparkSession
+    known = spark.createDataFrame(entries, "segment bigint, filled bigint, pages_before bigint, open_since bigint")
+    stored = new_folder(spark, "page_starts")
+    sizes.join(F.broadcast(known), "segment").groupBy("segment").applyInPandas(starts, STARTS).write.parquet(stored)
+    begun = spark.read.schema(STARTS).parquet(stored)
+
+    # Records before the first page start of their segment belong to the page that was open.
+    first = begun.groupBy("segment").agg(F.min("pos").alias("first"))
+    home = F.when(F.col("pos") >= F.col("first"), F.col("segment")).otherwise(F.col("open_since")).alias("home")
+    records = (
         numbered.withColumn("segment", segment)
-        .join(begun, F.col("pos") == F.col("start"), "left")
-        .join(known, "segment")
-        .withColumn("page_index", F.col("pages_before") + F.count("start").over(so_far) - 1)
+        .join(F.broadcast(known.join(first, "segment", "left")), "segment")
+        .select(home, "pos", wire_record(ENRICHED_COLUMNS).alias("r"))
+    )
+    so_far = Window.partitionBy("home").orderBy("pos")
+    placed = (
+        records.unionByName(begun.withColumnRenamed("segment", "home"), allowMissingColumns=True)
+        .withColumn("page_index", F.max("page").over(so_far))
+        .where("r is not null")
     )
-    items = F.sort_array(F.collect_list(F.struct("pos", wire_record(ENRICHED_COLUMNS).alias("r"))))
-    return placed.groupBy("page_index").agg(items.alias("items")).select("page_index", F.transform("items", lambda x: x["r"]).alias("data"))
+    # With "home" among the keys, the rows stay where the window has put them.
+    pages_of = placed.groupBy("home", "page_index").agg(F.sort_array(F.collect_list(F.struct("pos", "r"))).alias("items"))
+    return pages_of.select("page_index", F.transform("items", lambda x: x["r"]).alias("data"))

@@ -137,7 +137,8 @@ def export_events_by_size(spark: SparkSession, data_dir: str, max_bytes: int = e
     """All valid events in envelopes filled up to the message size limit, published one message each."""
     work = folder(spark, "sized_export")
     env = build_envelopes(spark, enriched_events(spark, data_dir), work, max_bytes=max_bytes)
-    publish(env, MessageSink(kind="text", path=f"{work}/published"))
+    # The messages are most of what the job writes, and their records are much alike.
+    publish(env, MessageSink(kind="text", path=f"{work}/published", options={"compression": "gzip"}))
     return env.select("page_index", "n_records", F.octet_length("value").cast("bigint").alias("n_bytes"), "value")
 
 

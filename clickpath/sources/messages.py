@@ -174,7 +174,7 @@ def publish(values: DataFrame, sink: MessageSink) -> None:
             .save()
         )
         return
-    out.write.mode("errorifexists").text(sink.path)
+    out.write.mode("errorifexists").options(**sink.options).text(sink.path)
 
 
 def read_published(spark: SparkSession, sink: MessageSink) -> DataFrame:

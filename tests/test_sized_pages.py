@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import os
 import random
+import re
 
 import pytest
 
 from clickpath.operators import export as ex
 from clickpath.operators import sized_pages
 from clickpath.plans import export as px
+from clickpath.sources.messages import MessageSink, publish, read_published
 from tests import brute
 
 
@@ -59,6 +62,22 @@ def test_segments_change_nothing(spark, segment_rows, max_bytes):
     assert got == plain_pages(records, max_bytes)
 
 
+def test_records_are_shuffled_once(spark):
+    names = [f"string(id) AS {name}" for name in ex.ENRICHED_COLUMNS]
+    numbered = spark.range(300).selectExpr("id AS pos", *names)
+    paged = sized_pages.paginate_by_size(numbered, None, 2_000, segment_rows=100)
+    plan = paged._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert sorted(keys) == ["home", "segment"]  # by segment only the page starts are shuffled
+
+
+def test_compressed_messages_are_read_back(spark, scratch):
+    sink = MessageSink(kind="text", path=f"{scratch}/topic", options={"compression": "gzip"})
+    publish(spark.createDataFrame([('{"a":1}',), ("中",)], "value string"), sink)
+    assert sorted(r.value for r in read_published(spark, sink).collect()) == ['{"a":1}', "中"]
+    assert all(name.endswith(".gz") for name in os.listdir(sink.path) if name.startswith("part-"))
+
+
 def test_no_records_no_pages(spark):
     schema = ", ".join(["pos bigint", *[f"{name} string" for name in ex.ENRICHED_COLUMNS]])
     assert sized_pages.paginate_by_size(spark.createDataFrame([], schema), None).count() == 0
