@@ -16,9 +16,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -36,6 +35,8 @@ UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
 SENTENCE_END = re.compile(r"\n|[.!?]\s|[。！？]\s?")
 # Units that a task holds before it passes them on.
 HELD_UNITS = 1 << 16
+# Documents whose spans a task holds as Python objects at a time.
+HELD_DOCUMENTS = 1 << 8
 
 LINE_SCHEMA = "doc_id bigint, doc_key bigint, start bigint, length bigint, digest binary"
 
@@ -88,23 +89,27 @@ def hashed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     newline that ends the unit.  Case and white space don't matter to the digest.
     """
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def table(rows: list[tuple]) -> pd.DataFrame:
-            found = pd.DataFrame(rows, columns=["doc_id", "doc_key", "start", "length", "digest"])
-            return found.astype({"doc_id": "Int64"})
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64()] * 4 + [pa.binary()]
+        names = ["doc_id", "doc_key", "start", "length", "digest"]
 
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), types)], names)
+
+        rows = []
         for batch in batches:
-            rows = []
-            for doc_id, doc_key, text in batch.itertuples(index=False, name=None):
+            for row in zip(*batch.columns):
+                doc_id, doc_key, text = (value.as_py() for value in row)
                 for start, end, words in line_units(text or "", min_words):
                     digest = xxhash.xxh128_digest(words.encode("utf-8", "surrogatepass"))
                     rows.append((doc_id, doc_key, start, end - start, digest))
                     if len(rows) >= HELD_UNITS:
                         yield table(rows)
                         rows = []
+        if rows:
             yield table(rows)
 
-    return docs.select("doc_id", document_key().alias("doc_key"), "text").mapInPandas(split, LINE_SCHEMA)
+    return docs.select("doc_id", document_key().alias("doc_key"), "text").mapInArrow(split, LINE_SCHEMA)
 
 
 def uncovered(spans: list[tuple], kept: list[tuple[int, int]]) -> list[tuple]:
@@ -132,8 +137,11 @@ SPAN_FIELDS = ["start", "length", "first_doc_id", "first_start"]
 SPAN_TYPE = f"array<struct<{', '.join(f'{name}: bigint' for name in SPAN_FIELDS)}>>"
 
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, doc_key, spans``: what to remove from each document that repeats something, in order."""
+def shared_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, doc_key, spans, kept`` of each document that repeats something.
+
+    ``spans`` are its repeats and ``kept`` the earliest occurrences that it holds itself, both in order.
+    """
     lines = stored(hashed_lines(docs, min_words), "lines")
     place = F.struct("doc_id", "doc_key", "start")
     firsts = (
@@ -147,7 +155,7 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     kept = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     stays = place == F.col("first")
-    by_document = (
+    return (
         lines.join(stored(firsts, "first-lines"), "digest")
         .groupBy("doc_id", "doc_key")
         .agg(F.collect_set(F.when(~stays, removed)).alias("spans"), F.collect_set(F.when(stays, kept)).alias("kept"))
@@ -155,22 +163,43 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .withColumns({"spans": F.sort_array("spans"), "kept": F.sort_array("kept")})
     )
 
-    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole = pc.equal(pc.list_value_length(batch.column("kept")), 0)
-            untouched = batch.filter(whole).select(["doc_id", "doc_key", "spans"])
-            yield untouched
-            # Only documents that hold an earliest occurrence themselves have something to spare.
-            rows = batch.filter(pc.invert(whole))
+
+def span_tuples(column: pa.ListArray, *fields: str) -> Iterator[list[tuple]]:
+    """The given fields of the spans in each row of ``column``."""
+    flat = column.flatten()
+    spans = zip(*(flat.field(name).to_pylist() for name in fields))
+    return (list(islice(spans, n)) for n in pc.list_value_length(column).to_pylist())
+
+
+def own_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[tuple]]]]:
+    """A few documents of ``shared_spans`` at a time, with the parts (``start, end, *origin``) to remove from each."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, HELD_DOCUMENTS):
+            some = batch.slice(i, HELD_DOCUMENTS)
             parts = []
-            for spans, stay in zip(rows.column("spans").to_pylist(), rows.column("kept").to_pylist()):
-                ends = [(x["start"], x["start"] + x["length"], x["first_doc_id"], x["first_start"]) for x in spans]
-                left = uncovered(ends, [(x["start"], x["end"]) for x in stay])
-                parts.append([dict(zip(SPAN_FIELDS, (start, end - start, *origin))) for start, end, *origin in left])
-            column = pa.array(parts, batch.column("spans").type)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("doc_key"), column], schema=untouched.schema)
+            for spans, kept in zip(
+                span_tuples(some.column("spans"), *SPAN_FIELDS), span_tuples(some.column("kept"), "start", "end")
+            ):
+                ends = [(start, start + length, *origin) for start, length, *origin in spans]
+                parts.append(uncovered(ends, kept) if kept else ends)
+            yield some, parts
+
+
+def with_spans(some: pa.RecordBatch, name: str, spans: list[list[dict]], fields: list[str]) -> pa.RecordBatch:
+    """``doc_id, doc_key`` of ``some`` documents with their ``spans`` as column ``name``."""
+    column = pa.array(spans, pa.list_(pa.struct([(field, pa.int64()) for field in fields])))
+    return pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("doc_key"), column], ["doc_id", "doc_key", name])
+
+
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, doc_key, spans``: what to remove from each document that repeats something."""
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, parts in own_repeats(batches):
+            spans = [[dict(zip(SPAN_FIELDS, (a, b - a, *origin))) for a, b, *origin in row] for row in parts]
+            yield with_spans(some, "spans", spans, SPAN_FIELDS)
 
-    return by_document.mapInArrow(trim, f"doc_id bigint, doc_key bigint, spans {SPAN_TYPE}")
+    return shared_spans(docs, min_words).mapInArrow(trim, f"doc_id bigint, doc_key bigint, spans {SPAN_TYPE}")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -186,15 +215,21 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return repeated_spans(docs, min_words).select("doc_id", F.inline("spans"), "doc_key").distinct()
 
 
-def merged(starts, lengths) -> tuple[list[int], list[int]]:
-    """The given spans, which are in order, with those that touch or overlap made one."""
-    spans: list[list[int]] = []
-    for start, length in zip(starts, lengths):
-        if spans and start <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], start + length)
+def merged(spans: list[tuple]) -> list[dict[str, int]]:
+    """``start`` and ``length`` of the given spans (``start, end, ...``) in order, those that touch or overlap made one."""
+    ends: list[list[int]] = []
+    for start, end, *_ in sorted(spans, key=lambda span: span[0]):
+        if ends and start <= ends[-1][1]:
+            ends[-1][1] = max(ends[-1][1], end)
         else:
-            spans.append([start, start + length])
-    return [a for a, _ in spans], [b - a for a, b in spans]
+            ends.append([start, end])
+    return [{"start": start, "length": end - start} for start, end in ends]
+
+
+def merged_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, doc_key, removed`` for the documents of ``shared_spans``: what to cut, as spans that don't touch."""
+    for some, parts in own_repeats(batches):
+        yield with_spans(some, "removed", [merged(row) for row in parts], ["start", "length"])
 
 
 def cut(text: str | None, starts, lengths) -> str | None:
@@ -214,20 +249,18 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     ``removed`` lists the start and length of what was cut, as offsets in the
     original text; it is null where nothing was.
     """
-    spans = repeated_spans(docs, min_words).where(F.size("spans") > 0)
-    spans = spans.withColumn("removed", F.sort_array("spans"))
-
-    @F.pandas_udf("start array<bigint>, length array<bigint>")
-    def merge(starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([merged(*row) for row in zip(starts, lengths)], columns=["start", "length"])
-
-    @F.pandas_udf("string")
-    def shorten(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([cut(*row) for row in zip(texts, starts, lengths)], dtype=object)
-
-    once = merge("removed.start", "removed.length")
-    apart = F.arrays_zip(once["start"], once["length"]).cast("array<struct<start:bigint,length:bigint>>").alias("removed")
-    joined = attach(docs.drop("removed"), stored(spans.select("doc_id", "doc_key", apart), "removed-spans"), "left")
+    schema = "doc_id bigint, doc_key bigint, removed array<struct<start: bigint, length: bigint>>"
+    spans = shared_spans(docs, min_words).mapInArrow(merged_repeats, schema).where(F.size("removed") > 0)
+
+    @F.arrow_udf("string")
+    def shorten(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+        # Only texts that lose something become Python objects.
+        shared = starts.is_valid()
+        rows = zip(*(column.filter(shared) for column in (texts, starts, lengths)))
+        shorter = [cut(*(value.as_py() for value in row)) for row in rows]
+        return pc.replace_with_mask(texts, shared, pa.array(shorter, texts.type))
+
+    joined = attach(docs.drop("removed"), stored(spans, "removed-spans"), "left")
     return joined.withColumn("text", shorten("text", F.col("removed.start"), F.col("removed.length")))
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +136,28 @@ def test_every_repeated_unit_stands_whole_somewhere(spark):
     assert sum(len(r.text) for r in got.values()) < 0.5 * sum(map(len, texts))
 
 
+def test_spans_of_many_documents_are_merged_in_little_memory():
+    documents, each = 10_000, 20
+    starts = np.tile(np.arange(each) * 10, documents)
+    ends = np.arange(documents + 1, dtype=np.int32) * each
+    spans = pa.StructArray.from_arrays([starts, starts * 0 + 15, starts, starts], lines.SPAN_FIELDS)
+    kept = pa.StructArray.from_arrays([starts[::each] + 50, starts[::each] + 60], ["start", "end"])
+    ids = np.arange(documents)
+    columns = [ids, ids, pa.ListArray.from_arrays(ends, spans), pa.ListArray.from_arrays(ends // each, kept)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "doc_key", "spans", "kept"])
+    tracemalloc.start()
+    try:
+        found = 0
+        for part in lines.merged_repeats(iter([batch])):
+            assert part.column("removed")[0].as_py() == [{"start": 0, "length": 50}, {"start": 60, "length": 145}]
+            found += part.num_rows
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == documents
+    assert peak < 10 << 20
+
+
 def test_licenses_with_edits(spark):
     edited = MIT.replace("free of charge", "at no cost").replace("Software", "Program", 2)
     texts = [*ODD, f"é intro {edited} outro", "Released under the MIT licence", "x. Licensed under CC BY-NC 4.0. y"]
