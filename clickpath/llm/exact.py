@@ -37,15 +37,19 @@ def _mark(columns: tuple[str, ...]) -> tuple[Column, Column]:
     return F.shiftrightunsigned(place, 6).alias("mark_row"), place.bitwiseAND(63).cast("int").alias("bit")
 
 
-def repeated(texts: DataFrame, *columns: str) -> DataFrame:
-    """Marks (``mark_row, bits``) of the values that ``columns`` have in two rows or more."""
-    counts = texts.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-    marks = counts.where("n > 1").select(*_mark(columns))
+def marks_of(rows: DataFrame, *columns: str) -> DataFrame:
+    """Marks (``mark_row, bits``) of the values that ``columns`` have in ``rows``."""
+    marks = rows.select(*_mark(columns))
     return marks.groupBy("mark_row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
 
 
+def repeated(texts: DataFrame, *columns: str) -> DataFrame:
+    """Marks of the values that ``columns`` have in two rows or more."""
+    return marks_of(texts.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), *columns)
+
+
 def with_suspects(texts: DataFrame, marks: DataFrame, *columns: str) -> DataFrame:
-    """``texts`` with ``suspect``: whether the values of ``columns`` are marked as repeated."""
+    """``texts`` with ``suspect``: whether the values of ``columns`` are marked."""
     return (
         texts.select("*", *_mark(columns))
         .join(F.broadcast(marks), "mark_row", "left")

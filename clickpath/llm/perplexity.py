@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.common import corpus_table, stored
+from clickpath.llm.exact import marks_of, with_suspects
 from clickpath.llm.wordmodel import FOLDS, pair_counts, text_fold, with_word_surprise
 
 ORDER = 4
@@ -168,6 +169,19 @@ def with_surprise(docs: DataFrame, tables: list[np.ndarray]) -> DataFrame:
     return docs.withColumn("surprise", surprise("text", text_fold()))
 
 
+def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents whose id is in ``chosen``, a stored table that may be of any size.
+
+    Marks of fixed size drop nearly all other texts where they are read, so that
+    these are never shuffled; the join then drops the rest.
+    """
+    # Marks are told by a hash, in which an int differs from a bigint.
+    key = F.col("doc_id").cast("bigint").alias("doc_id")
+    marks = marks_of(chosen.select(key), "doc_id")
+    likely = with_suspects(docs.select(key, "text"), marks, "doc_id").where("suspect").drop("suspect")
+    return likely.join(chosen.hint("merge"), "doc_id", "left_semi")
+
+
 def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexities, thresholds and ``kept`` for every row of ``docs`` (``doc_id, text, lang``).
 
@@ -182,8 +196,7 @@ def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = stored(
         labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct(), "trusted-documents"
     )
-    # The labels grow with the documents, so they are merged at any size, never broadcast.
-    learned = docs.join(trusted.hint("merge"), "doc_id", "left_semi")
+    learned = stored(texts_of(docs, trusted), "trusted-texts")
     others = [learned.where(text_fold() != fold) for fold in range(FOLDS)]
     tables = [model_table(stored(sequence_counts(texts), "sequence-counts")) for texts in others]
     scored = with_surprise(docs.select("doc_id", "lang", "text"), tables)

@@ -253,6 +253,21 @@ def test_limit_is_the_quantile_of_trusted_documents(spark):
     assert [r.kept for r in rated if r.doc_id == 200] == [False]
 
 
+def test_only_trusted_texts_are_shuffled_and_only_once(spark, monkeypatch):
+    # Made-up texts; one id is missing, and one row comes twice.
+    rows = [(i, f"ba ti {i}", None, None, None) for i in [*range(40), 3, None]]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(None, 1, 0), *((i, i % 2, 0) for i in range(40))], "doc_id bigint, quality int, toxic int")
+    learned = []
+    monkeypatch.setattr(perplexity, "pair_counts", lambda texts: learned.append(texts) or wordmodel.pair_counts(texts))
+    perplexity.rate_by_perplexity(docs, labels)
+    assert sorted(r.doc_id for r in learned[0].collect()) == sorted([*range(1, 40, 2), 3])
+    assert "Join" not in learned[0]._jdf.queryExecution().toString()
+    chosen = stored(spark.range(5).withColumnRenamed("id", "doc_id"), "chosen")
+    plan = perplexity.texts_of(docs, chosen)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_word_probabilities_sum_to_one(spark):
     rng = random.Random(4)
     docs = documents(spark, [prose(rng, ["ba", "ti", "on", "re"], 80) for _ in range(60)])
