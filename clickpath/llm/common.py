@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ EMBEDDING_SCHEMA = "vec_id bigint, embedding array<float>"
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SCHEMAS = {"documents": DOCUMENT_SCHEMA, "labels": LABEL_SCHEMA, "embeddings": EMBEDDING_SCHEMA}
 
 
@@ -37,6 +42,40 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like ``stored``, whose tables are emptied at the end of the ``with`` block."""
+    made = []
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        made.append((path := new_folder(spark, purpose), df.schema))
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        for path, schema in made:
+            spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the ``with`` block, Spark deletes the shuffle files of each query as soon as it ends.
+
+    Otherwise they stay until the garbage collector of Spark's driver finds them unused.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 def document_key() -> Column:
     """A 64-bit hash of a row's ``doc_id`` and text.
 

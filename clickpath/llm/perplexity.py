@@ -23,9 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.common import corpus_table, stored
+from clickpath.llm.common import attach, corpus_table, shuffles_freed, stored
 from clickpath.llm.exact import marks_of, with_suspects
-from clickpath.llm.wordmodel import FOLDS, pair_counts, text_fold, with_word_surprise
+from clickpath.llm.wordmodel import FOLDS, pair_counts, text_fold, word_surprise
 
 ORDER = 4
 CLASS_BITS = 6
@@ -182,6 +182,17 @@ def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return likely.join(chosen.hint("merge"), "doc_id", "left_semi")
 
 
+def with_both_surprises(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``doc_id, lang, surprise, word_surprise`` of ``docs``, by models of the texts whose id is in ``trusted``."""
+    learned = stored(texts_of(docs, trusted), "trusted-texts")
+    # Words come first: the tables of characters take disk on every executor once they are shared.
+    by_words = word_surprise(docs, pair_counts(learned))
+    others = [learned.where(text_fold() != fold) for fold in range(FOLDS)]
+    tables = [model_table(stored(sequence_counts(texts), "sequence-counts")) for texts in others]
+    scored = with_surprise(docs.select("doc_id", "lang", "text"), tables)
+    return stored(attach(scored, by_words.hint("merge"), "left").drop("text"), "surprise")
+
+
 def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexities, thresholds and ``kept`` for every row of ``docs`` (``doc_id, text, lang``).
 
@@ -196,12 +207,8 @@ def rate_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = stored(
         labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct(), "trusted-documents"
     )
-    learned = stored(texts_of(docs, trusted), "trusted-texts")
-    others = [learned.where(text_fold() != fold) for fold in range(FOLDS)]
-    tables = [model_table(stored(sequence_counts(texts), "sequence-counts")) for texts in others]
-    scored = with_surprise(docs.select("doc_id", "lang", "text"), tables)
-    scored = with_word_surprise(scored, stored(pair_counts(learned), "pair-counts"))
-    scored = stored(scored.drop("text"), "surprise")
+    with shuffles_freed(docs.sparkSession):
+        scored = with_both_surprises(docs, trusted)
     sample = scored.where(F.col("surprise").isNotNull()).join(trusted, "doc_id", "left_semi")
     measures = ["surprise", "word_surprise"]
     high = [F.percentile_approx(m, QUANTILE).alias(f"{m}_limit") for m in measures]

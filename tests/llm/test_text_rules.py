@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickpath.llm import language, licenses, lines, outliers, perplexity, wordmodel
+from clickpath.llm import common, language, licenses, lines, outliers, perplexity, wordmodel
 from clickpath.llm.common import stored
 from clickpath.llm.license_texts import GNU_HEADER, LICENSES, MIT
 
@@ -281,6 +281,36 @@ def test_word_probabilities_sum_to_one(spark):
             assert np.isclose(seen.p.sum() + own.rest[first] * unseen, 1)
 
 
+def test_word_scores_follow_the_model_and_leave_only_scores_on_disk(spark, monkeypatch):
+    # Made-up prose; one id is missing, one row comes twice, and one id has more digits than a double holds.
+    rng = random.Random(8)
+    texts = [prose(rng, ["ba", "ti", "on"], 30) for _ in range(30)]
+    ids = [None, (1 << 53) + 1, *range(2, 30), 29]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in zip(ids, [*texts, texts[29]])], DOCS)
+    counts = wordmodel.pair_counts(docs.where("doc_id < 20"))
+    words, pairs, unknown = wordmodel.word_model(stored(counts, "all-counts"))
+    single = {(r.fold, r.word % 2**64): r for r in words.collect()}
+    double = {(r.fold, r.first % 2**64, r.second % 2**64): r.p for r in pairs.collect()}
+    numbers = wordmodel.WordNumbers()
+
+    def surprise(fold, text):
+        seen = [0, *map(int, wordmodel.text_words(text, numbers))]
+        lower = [(single[fold, b].p if (fold, b) in single else unknown[fold]) for b in seen[1:]]
+        # An unknown word leaves all of its share to the words alone.
+        rest = [(single[fold, a].rest if (fold, a) in single else 1.0) for a in seen[:-1]]
+        p = [double.get((fold, a, b), r * q) for a, b, r, q in zip(seen, seen[1:], rest, lower)]
+        return -np.mean(np.log(p))
+
+    made, new_folder = {}, common.new_folder
+    monkeypatch.setattr(common, "new_folder", lambda s, purpose: made.setdefault(new_folder(s, purpose), purpose) and [*made][-1])
+    got = {r.doc_id: r.word_surprise for r in wordmodel.word_surprise(docs, counts).collect()}
+    folds = docs.select("doc_id", "text", wordmodel.text_fold().alias("fold")).distinct().collect()
+    assert len(got) == 30 and {r.doc_id for r in folds} == set(got)
+    assert all(np.isclose(got[r.doc_id], surprise(r.fold, r.text)) for r in folds)
+    left = {purpose for path, purpose in made.items() if spark.read.schema("any int").parquet(path).count()}
+    assert left == {"text-scores"}
+
+
 def test_word_order_and_unknown_words_are_surprising(spark):
     # Made-up sentences in Latin and Cyrillic script, their words shuffled, and words of the same letters.
     rng = random.Random(5)
